@@ -17,6 +17,9 @@ HERE = Path(__file__).parent
 DEPENDS: dict[str, list[str]] = {
     "sale_lines_valid": [],
     "order_fact": ["sale_lines_valid"],
+    "monthly_snapshots": ["order_fact"],
+    "spend_by_bucket": ["order_fact", "monthly_snapshots"],
+    "shop_headcount": ["order_fact", "monthly_snapshots"],
 }
 
 
