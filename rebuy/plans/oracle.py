@@ -20,6 +20,14 @@ DEPENDS: dict[str, list[str]] = {
     "monthly_snapshots": ["order_fact"],
     "spend_by_bucket": ["order_fact", "monthly_snapshots"],
     "shop_headcount": ["order_fact", "monthly_snapshots"],
+    "device_history": [],
+    "decode_device_ids": [],
+    "classify_platforms": [],
+    "installed_base": [],
+    "release_updates_clean": ["device_history"],
+    "snapshot_serials": ["order_fact", "monthly_snapshots"],
+    "update_features": ["snapshot_serials", "release_updates_clean"],
+    "shop_loyalty": ["order_fact", "installed_base"],
 }
 
 
