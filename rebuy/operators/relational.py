@@ -103,7 +103,7 @@ def pivot_sum(df: DataFrame, keys: Sequence[str], name_col: str, value_col: str,
         return df.select(*keys).limit(0)
     wide = df.groupBy(*keys).pivot(name_col, list(names)).agg(F.sum(value_col))
     vtype = df.schema[value_col].dataType
-    return wide.select(*keys, *[F.coalesce(F.col(f"`{n}`"), F.lit(fill).cast(vtype)).alias(n) for n in names])
+    return wide.select(*keys, *[F.coalesce(F.col(f"`{n}`"), F.lit(fill)).cast(vtype).alias(n) for n in names])
 
 
 def require_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:

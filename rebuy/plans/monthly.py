@@ -87,10 +87,13 @@ def _latest_key(cols: list[str]) -> Column:
     return F.struct(neg_time.alias("neg_time"), *[F.col(c) for c in cols])
 
 
-def snapshot_rows(fact: DataFrame, as_of=DEFAULT_AS_OF, start=CALENDAR_START) -> DataFrame:
+def snapshot_rows(fact: DataFrame, as_of=DEFAULT_AS_OF, start=CALENDAR_START, since=None) -> DataFrame:
     """Snapshots without ids: partyid, date_predict, first_di_purchase, purchases to
-    date, labels and the latest purchase's attributes."""
+    date, labels and the latest purchase's attributes. ``since`` restricts the
+    snapshot months generated (history before it still counts)."""
     first_mi, last_mi = month_starts(start, as_of)
+    if since is not None:
+        first_mi = max(first_mi, month_starts(since, since)[0])
     buys = device_purchases(fact).select("partyid", *LATEST_ATTRS)
     # Month from which a purchase counts as "to date" (any time on day D counts).
     count_from = dates.month_index(dates.first_month_start_on_or_after(F.col("completedate")))
@@ -130,9 +133,10 @@ def snapshot_rows(fact: DataFrame, as_of=DEFAULT_AS_OF, start=CALENDAR_START) ->
         *[F.col(f"win.{a}").alias(a) for a in LATEST_ATTRS])
 
 
-def monthly_snapshots(fact: DataFrame, as_of=DEFAULT_AS_OF, start=CALENDAR_START, idx_offset: int = 0) -> DataFrame:
+def monthly_snapshots(fact: DataFrame, as_of=DEFAULT_AS_OF, start=CALENDAR_START, idx_offset: int = 0,
+                      since=None) -> DataFrame:
     """Snapshots with ``idx`` dense in (date_predict, partyid) order above ``idx_offset``."""
-    rows = snapshot_rows(fact, as_of, start)
+    rows = snapshot_rows(fact, as_of, start, since)
     numbered = dense_ids(rows, [F.col("date_predict"), F.col("partyid")], name="idx", offset=idx_offset)
     return numbered.select(
         "idx", "partyid", "bpn", "guid", "shoppartyid", "shopguid", "date_predict", "first_di_purchase",
@@ -242,9 +246,9 @@ def with_loyalty(snapshots: DataFrame, loyalty: DataFrame) -> DataFrame:
 
 
 def monthly_tables(fact: DataFrame, loyalty: DataFrame, as_of=DEFAULT_AS_OF, start=CALENDAR_START,
-                   idx_offset: int = 0) -> tuple[DataFrame, DataFrame, DataFrame]:
+                   idx_offset: int = 0, since=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Training, spend (wide) and headcount tables over one materialised set of snapshots."""
-    snaps = materialize(monthly_snapshots(fact, as_of, start, idx_offset))
+    snaps = materialize(monthly_snapshots(fact, as_of, start, idx_offset, since))
     training = with_loyalty(snaps, loyalty)
     spend = spend_matrix(spend_by_bucket(snaps, fact))
     headcount = shop_headcount(snaps, fact)

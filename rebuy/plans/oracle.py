@@ -28,8 +28,69 @@ DEPENDS: dict[str, list[str]] = {
     "snapshot_serials": ["order_fact", "monthly_snapshots"],
     "update_features": ["snapshot_serials", "release_updates_clean"],
     "shop_loyalty": ["order_fact", "installed_base"],
+    "device_sales_monthly": ["order_fact"],
+    "franchise_revenue_yearly": ["order_fact"],
+    "shop_activity_summary": ["order_fact"],
+    "customer_tenure": ["order_fact"],
+    "tied_purchase_groups": ["order_fact"],
+    "serial_match_rates": ["order_fact", "device_history", "installed_base"],
+    "label_distribution": ["order_fact", "monthly_snapshots"],
+    "repurchase_rate_by_model": ["order_fact", "monthly_snapshots"],
+    "release_adoption": ["device_history", "release_updates_clean"],
+    "device_update_timeline": ["device_history", "release_updates_clean"],
+    "installed_base_by_model": ["installed_base"],
 }
 
+# Query name -> (fragment, final SELECT over the fragment, or None for the fragment itself).
+QUERIES: dict[str, tuple[str, str | None]] = {
+    "sale_lines_valid": ("sale_lines_valid", None),
+    "order_fact_build": ("order_fact", None),
+    "resolve_parties": ("order_fact", "SELECT idx, bpn, guid, shopguid, partyid, shoppartyid FROM order_fact"),
+    "clean_serials": ("clean_serials", None),
+    "customer_roles": ("customer_roles", None),
+    "age_at_order": ("age_at_order", None),
+    "product_code_parts": ("product_code_parts", None),
+    "first_purchase_year": ("first_purchase_year", None),
+    "month_calendar": ("month_calendar", None),
+    "monthly_snapshots": ("monthly_snapshots", None),
+    "snapshot_spine": ("monthly_snapshots",
+                       "SELECT idx, partyid, date_predict, first_di_purchase FROM monthly_snapshots"),
+    "horizon_labels": ("monthly_snapshots",
+                       "SELECT idx, partyid, date_predict, di_purchased, label1, label2, label3 FROM monthly_snapshots"),
+    "spend_by_bucket": ("spend_by_bucket", None),
+    "shop_headcount": ("shop_headcount", None),
+    "label_distribution": ("label_distribution", None),
+    "repurchase_rate_by_model": ("repurchase_rate_by_model", None),
+    "tied_purchase_groups": ("tied_purchase_groups", None),
+    "decode_device_ids": ("decode_device_ids", None),
+    "device_history_reload": ("device_history", None),
+    "classify_platforms": ("classify_platforms", None),
+    "installed_base_reload": ("installed_base", None),
+    "shop_loyalty_reload": ("shop_loyalty", None),
+    "release_updates_clean": ("release_updates_clean", None),
+    "snapshot_serials": ("snapshot_serials", None),
+    "update_features": ("update_features", None),
+    "device_sales_monthly": ("device_sales_monthly", None),
+    "franchise_revenue_yearly": ("franchise_revenue_yearly", None),
+    "shop_activity_summary": ("shop_activity_summary", None),
+    "customer_tenure": ("customer_tenure", None),
+    "serial_match_rates": ("serial_match_rates", None),
+    "release_adoption": ("release_adoption", None),
+    "device_update_timeline": ("device_update_timeline", None),
+    "installed_base_by_model": ("installed_base_by_model", None),
+    "late_status_reports": ("late_status_reports", None),
+    "identity_conflicts": ("identity_conflicts", None),
+    "orphan_order_lines": ("orphan_order_lines", None),
+    "source_quality_report": ("source_quality_report", None),
+    "sources_load_validated": ("sources_load_validated", None),
+}
+
+
+def query_sql(query: str) -> str:
+    """Reference SQL of a registered query."""
+    frag, final = QUERIES[query]
+    return compose(frag, final)
+
 
 @cache
 def fragment(name: str) -> str:
