@@ -13,6 +13,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rebuy.session import shared_dir
+
 ROW_POS = "__row_pos"
 PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -30,10 +32,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage,
-    so later stages (and retried tasks after a lost executor) read the stored
-    rows instead of recomputing, and every consumer sees the same rows."""
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once as Parquet in a fresh folder under the shared checkpoint
+    folder and read it back: lineage is cut, later stages (and retried tasks after
+    a lost executor) read the stored rows instead of recomputing, and every
+    consumer sees the same rows."""
+    spark = df.sparkSession
+    path = shared_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def dense_ids(df: DataFrame, order: Sequence[str | Column], name: str = "idx", offset: int | Column = 0,

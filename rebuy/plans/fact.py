@@ -101,7 +101,8 @@ def sale_lines_valid(src: Sources, since: str = EARLIEST, keep_quantity: bool =
 def fact_key_columns(lines: DataFrame) -> DataFrame:
     """Derive the 25 descriptive fact columns from valid sale lines."""
     c = F.col
-    serial_cols = serials.serial_columns(c("serialnumber"))
+    lines = serials.with_serial_columns(lines)
+    serial_cols = {k: c(k) for k in ("serialnumber_raw", "serialnumber_cut", "serialnumber_adj")}
     parts = codes.product_code_parts(c("line"))
     derived = {
         "bpn": c("bpn"),

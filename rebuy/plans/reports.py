@@ -32,8 +32,7 @@ def _money(col) -> F.Column:
 # ---- cleaning jobs over raw extracts ---------------------------------------
 
 def clean_serials(details: DataFrame) -> DataFrame:
-    cols = serials.serial_columns(F.col("serialnumber"))
-    return details.select("clientguid", "serialnumber", *[v.alias(k) for k, v in cols.items()])
+    return serials.with_serial_columns(details.select("clientguid", "serialnumber"))
 
 
 def customer_roles(accounts: DataFrame) -> DataFrame:
