@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rebuy.plans import devices, fact as fact_plan, loyalty as loyalty_plan, monthly, pipelines, reports, yearly
-from rebuy.plans import validation
+from rebuy.plans import model, validation
 from rebuy.session import shared_dir
 from rebuy.sources.raw import load_sources
 from rebuy.sources.store import TableStore
@@ -262,6 +262,11 @@ def yearly_examples(spark: SparkSession, folder: str) -> DataFrame:
     return yearly.yearly_training(yearly.yearly_candidates(f), f, loyal)
 
 
+def yearly_label_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    f = _fact(spark, folder)
+    return reports.yearly_label_distribution(yearly.yearly_examples(yearly.yearly_candidates(f), f))
+
+
 def yearly_spend_matrix(spark: SparkSession, folder: str) -> DataFrame:
     f = _fact(spark, folder)
     return yearly.yearly_spend(yearly.yearly_candidates(f), f)
@@ -281,6 +286,21 @@ def yearly_features_build(spark: SparkSession, folder: str, root: str | None = N
     return yearly.build_yearly(_store(spark, root), f, loyal)
 
 
+# ---- repurchase model --------------------------------------------------------
+
+def repurchase_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on earlier monthly snapshots, hold out the following year, score all."""
+    src = load_sources(spark, folder)
+    f = fact_plan.order_fact(src)
+    loyal = loyalty_plan.shop_loyalty(f, devices.installed_base(src.opportunity_list))
+    training, spend, headcount = monthly.monthly_tables(f, loyal)
+    feats = devices.update_features(devices.snapshot_serials(training, f),
+                                    devices.release_updates(devices.device_history(src.device_status)))
+    training = pipelines.update_training_features(training, feats)
+    table, columns = model.feature_table(training, spend, headcount)
+    return model.train_and_score(table, columns)
+
+
 # ---- the daily run -------------------------------------------------------------
 
 def daily_refresh_run(spark: SparkSession, folder: str, root: str | None = None,

@@ -39,6 +39,8 @@ DEPENDS: dict[str, list[str]] = {
     "release_adoption": ["device_history", "release_updates_clean"],
     "device_update_timeline": ["device_history", "release_updates_clean"],
     "installed_base_by_model": ["installed_base"],
+    "upgrade_positives": ["order_fact"],
+    "carried_negatives": ["order_fact"],
 }
 
 # Query name -> (fragment, final SELECT over the fragment, or None for the fragment itself).
@@ -83,6 +85,8 @@ QUERIES: dict[str, tuple[str, str | None]] = {
     "orphan_order_lines": ("orphan_order_lines", None),
     "source_quality_report": ("source_quality_report", None),
     "sources_load_validated": ("sources_load_validated", None),
+    "upgrade_positives": ("upgrade_positives", None),
+    "carried_negatives": ("carried_negatives", None),
 }
 
 

@@ -129,6 +129,13 @@ def label_distribution(snapshots: DataFrame) -> DataFrame:
                  *[F.count(F.when(F.col(f"label{i}") == 1, 1)).alias(f"pos{i}") for i in (1, 2, 3)]))
 
 
+def yearly_label_distribution(examples: DataFrame) -> DataFrame:
+    """Positives and negatives per example year."""
+    return (examples.groupBy("year_predict")
+            .agg(F.count("*").alias("examples"), F.count(F.when(F.col("label") == 1, 1)).alias("positives"),
+                 F.count(F.when(F.col("label") == 0, 1)).alias("negatives")))
+
+
 def repurchase_rate_by_model(snapshots: DataFrame) -> DataFrame:
     band = F.least(F.floor(F.col("gap_day") / AGE_BAND_YEARS), F.lit(MAX_AGE_BAND)).cast("int")
     return (snapshots.groupBy("base_model", band.alias("age_band"))

@@ -141,3 +141,37 @@ def test_yearly_labels_worked_cases(spark):
                    dict(completedate=dt.datetime(2013, 5, 1), **dev),
                    dict(completedate=dt.datetime(2016, 5, 1), **dev),
                    dict(completedate=dt.datetime(2015, 5, 1))]) == [(2015, 0), (2016, 0), (2017, 0)]
+
+
+def test_carried_negatives_equal_year_by_year_loop(spark):
+    """The closed form against the loop it replaces: each year's fresh negatives
+    plus everyone negative in an earlier year."""
+    import random
+
+    rnd = random.Random(11)
+    rows = []
+    for party in range(1, 40):
+        for _ in range(rnd.randint(1, 8)):
+            year = rnd.randint(2012, 2019)
+            rows.append(dict(partyid=party, base_model=rnd.choice([None, None, "ZEUS"]),
+                             completedate=dt.datetime(year, rnd.randint(1, 12), rnd.randint(1, 28), rnd.randint(0, 23))))
+    f = fact_rows(spark, rows)
+    got = sorted((r.partyid, r.year_predict, r.rn) for r in yearly.carried_negatives(f, as_of="2020-03-01").collect())
+
+    first = {}
+    for r in rows:
+        if r["base_model"]:
+            first[r["partyid"]] = min(first.get(r["partyid"], r["completedate"]), r["completedate"])
+    carried, expected = set(), []
+    for year in range(2014, 2020):
+        fresh = set()
+        for p, f0 in first.items():
+            after = [r for r in rows if r["partyid"] == p and r["completedate"].year == year and r["completedate"] > f0]
+            if after and not any(r["base_model"] for r in after):
+                fresh.add(p)
+        carried |= fresh
+        expected += [(p, year) for p in carried]
+    ordinal = {}
+    for p, y in sorted(expected):
+        ordinal[(p, y)] = ordinal.get((p, y - 1), 0) + 1
+    assert got == sorted((p, y, ordinal[(p, y)]) for p, y in expected)
