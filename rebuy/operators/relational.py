@@ -126,3 +126,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right, cond, how).select(
         *[F.coalesce(left[k], right[k]).alias(k) if how in ("full", "outer") else left[k] for k in keys],
         *[left[c] for c in left.columns if c not in keys], *[right[c] for c in others])
+
+
+def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
+    """Rows a SQL ``DELETE ... WHERE predicate`` would keep: a NULL predicate keeps the row."""
+    return df.where(~F.coalesce(predicate, F.lit(False)))
+
+
+def update_from(target: DataFrame, source: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """``UPDATE target SET columns = source.columns FROM source WHERE key matches``:
+    matched rows take the source's values, NULLs included; other rows and columns
+    stay. A key repeated in the source has no single winner and raises."""
+    require_unique(source, [key], "update source")
+    src = source.select(F.col(key).alias("__key"), F.lit(True).alias("__hit"),
+                        *[F.col(c).alias(f"__new_{c}") for c in columns])
+    joined = target.join(src, target[key] == src["__key"], "left")
+    return joined.select(*[F.when(F.col("__hit"), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c)
+                           if c in columns else F.col(c) for c in target.columns])

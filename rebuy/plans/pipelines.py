@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuy.operators.relational import materialize, require_unique
+from rebuy.operators.relational import delete_where, materialize, require_unique, update_from
 from rebuy.plans import devices, fact as fact_plan, loyalty as loyalty_plan, monthly
 from rebuy.sources.raw import Sources
 from rebuy.sources.store import TableStore
@@ -111,7 +111,7 @@ def rollback_snapshots(store: TableStore, cutoff) -> int:
     """Delete training rows from ``cutoff`` on (NULL dates stay), then spend and
     headcount rows above the largest surviving id. Returns that id (0 if none)."""
     cut = F.lit(_date(cutoff).isoformat()).cast("date")
-    kept = store.rewrite(TRAINING, store.read(TRAINING).where(~F.coalesce(F.col("date_predict") >= cut, F.lit(False))))
+    kept = store.rewrite(TRAINING, delete_where(store.read(TRAINING), F.col("date_predict") >= cut))
     mark = _max_idx(kept)
     for name in (SPEND, HEADCOUNT):
         if store.exists(name):
@@ -170,13 +170,7 @@ def refresh_monthly(store: TableStore, fact: DataFrame, loyalty: DataFrame, as_o
 def update_training_features(training: DataFrame, features: DataFrame) -> DataFrame:
     """Replace the five update columns of rows whose idx has a features row (NULLs
     included); other rows and columns are unchanged."""
-    require_unique(features, ["idx"], "update feature")
-    cols = list(monthly.UPDATE_FEATURE_COLUMNS)
-    src = features.select(F.col("idx").alias("__idx"), F.lit(True).alias("__hit"),
-                          *[F.col(c).alias(f"__{c}") for c in cols])
-    joined = training.join(src, training["idx"] == src["__idx"], "left")
-    return joined.select(*[F.when(F.col("__hit"), F.col(f"__{c}")).otherwise(F.col(c)).alias(c) if c in cols
-                           else F.col(c) for c in training.columns])
+    return update_from(training, features, "idx", list(monthly.UPDATE_FEATURE_COLUMNS))
 
 
 def backfill_update_features(store: TableStore, fact: DataFrame, history: DataFrame) -> DataFrame:

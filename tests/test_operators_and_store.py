@@ -109,3 +109,16 @@ def test_refresh_equals_full_build_for_redone_months(spark, store):
     refreshed = pipelines.refresh_monthly(store, f, loyal, "2020-06-15")
     full = monthly.with_loyalty(monthly.monthly_snapshots(f, as_of="2020-06-15"), loyal)
     assert sorted(tuple(r) for r in refreshed.collect()) == sorted(tuple(r) for r in full.collect())
+
+
+def test_delete_where_keeps_unknown_and_update_from_overwrites_with_nulls(spark):
+    from rebuy.operators.relational import delete_where, update_from
+
+    t = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, None, 30)], "k long, s string, v int")
+    kept = delete_where(t, F.col("s") == "a").collect()
+    assert sorted(r.k for r in kept) == [2, 3]
+    src = spark.createDataFrame([(2, None), (3, 33)], "k long, v int")
+    got = sorted(tuple(r) for r in update_from(t, src, "k", ["v"]).collect())
+    assert got == [(1, "a", 10), (2, "b", None), (3, None, 33)]
+    with pytest.raises(ValueError):
+        update_from(t, src.unionByName(src), "k", ["v"])
