@@ -151,6 +151,11 @@ def shop_loyalty_reload(spark: SparkSession, folder: str, root: str | None = Non
     return pipelines.reload_shop_loyalty(_store(spark, root), f, devices.installed_base(src.opportunity_list))
 
 
+def shop_loyalty_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    src = load_sources(spark, folder)
+    return loyalty_plan.shop_loyalty_by_year(fact_plan.order_fact(src), devices.installed_base(src.opportunity_list))
+
+
 def release_updates_clean(spark: SparkSession, folder: str) -> DataFrame:
     return devices.release_updates(devices.device_history(load_sources(spark, folder).device_status))
 

@@ -41,3 +41,34 @@ def shop_loyalty(fact: DataFrame, base: DataFrame, year: int = DEFAULT_YEAR) ->
             .select("shoppartyid", "di_cnt", "tech_cnt", F.col("rn").cast("int"), "total_shops",
                     F.when(F.col("rn") * LOYAL_DEN >= F.col("total_shops") * LOYAL_NUM, 1).otherwise(0)
                     .cast("int").alias("loyalty")))
+
+
+def shop_loyalty_by_year(fact: DataFrame, base: DataFrame, first_year: int = 2015,
+                         last_year: int = DEFAULT_YEAR) -> DataFrame:
+    """Loyalty flags for every year from ``first_year`` to ``last_year`` in one pass,
+    so past snapshots can use the flag of their own year. Each device line meets
+    only the years its party was active before (at most one per year), and shops
+    are ranked within (year, technician count) with the same global-id ordinal."""
+    active = (fact.where(F.col("callday").between(ACTIVE_CALLDAY_MIN, ACTIVE_CALLDAY_MAX)
+                         & F.col("partyid").isNotNull() & F.col("year").isNotNull())
+              .select("partyid", (F.col("year") + 1).alias("loyalty_year"))
+              .where(F.col("loyalty_year").between(first_year, last_year)).distinct())
+    upgraded = (base.where(F.col("serialnumber").isNotNull() & F.col("upgradedate").isNotNull())
+                .groupBy(F.col("serialnumber").alias("serialnumber_fuzzy"))
+                .agg(F.max(F.year("upgradedate")).alias("last_upgrade_year")))
+    lines = (fact.where((F.col("short") == DEVICE_FAMILY) & F.col("major").isin(*DEVICE_MAJORS)
+                        & F.col("partyid").isNotNull() & F.col("shoppartyid").isNotNull())
+             .select("partyid", "shoppartyid", "serialnumber_fuzzy")
+             .join(upgraded, ["serialnumber_fuzzy"], "inner")
+             .join(active, ["partyid"], "inner")
+             .where(F.col("last_upgrade_year") >= F.col("loyalty_year") - 1))
+    per_shop = (lines.groupBy("loyalty_year", "shoppartyid")
+                .agg(F.count_distinct("serialnumber_fuzzy").alias("di_cnt"),
+                     F.count_distinct("partyid").alias("tech_cnt")))
+    ranked = ordinal_within(per_shop, ["loyalty_year", "tech_cnt"], ["di_cnt", "shoppartyid"], name="rn")
+    totals = per_shop.groupBy("loyalty_year", "tech_cnt").agg(F.count("*").alias("total_shops"))
+    return (ranked.join(totals, ["loyalty_year", "tech_cnt"], "inner")
+            .select(F.col("loyalty_year").cast("int"), "shoppartyid", "di_cnt", "tech_cnt", F.col("rn").cast("int"),
+                    "total_shops",
+                    F.when(F.col("rn") * LOYAL_DEN >= F.col("total_shops") * LOYAL_NUM, 1).otherwise(0)
+                    .cast("int").alias("loyalty")))

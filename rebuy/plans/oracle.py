@@ -41,6 +41,7 @@ DEPENDS: dict[str, list[str]] = {
     "installed_base_by_model": ["installed_base"],
     "upgrade_positives": ["order_fact"],
     "carried_negatives": ["order_fact"],
+    "shop_loyalty_by_year": ["order_fact", "installed_base"],
 }
 
 # Query name -> (fragment, final SELECT over the fragment, or None for the fragment itself).
@@ -87,6 +88,7 @@ QUERIES: dict[str, tuple[str, str | None]] = {
     "sources_load_validated": ("sources_load_validated", None),
     "upgrade_positives": ("upgrade_positives", None),
     "carried_negatives": ("carried_negatives", None),
+    "shop_loyalty_by_year": ("shop_loyalty_by_year", None),
 }
 
 
