@@ -31,12 +31,6 @@ def first_month_start_after(ts: Column) -> Column:
     return F.add_months(F.trunc(F.to_date(ts), "month"), 1)
 
 
-def months_until(ts: Column, d: Column) -> Column:
-    """Whole months from month start ``d`` to ``ts``, counting a partial month:
-    the calendar-month difference, plus one when the day of month is after the 1st."""
-    return (F.year(ts) - F.year(d)) * 12 + F.month(ts) - F.month(d) + F.when(F.dayofmonth(ts) > 1, 1).otherwise(0)
-
-
 def yyyymmdd(d: Column) -> Column:
     return F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)
 
@@ -50,10 +44,6 @@ def age_at(at: Column, birth_text: Column, custtype: Column, person_code: int =
     return F.when(custtype == person_code, person_age).otherwise(-1).cast("int")
 
 
-def quarter_of(ts: Column) -> Column:
-    return F.quarter(ts)
-
-
 def epoch_ms_year(ms: Column) -> Column:
     """Calendar year (UTC) of an epoch-milliseconds instant."""
     return F.year(F.date_from_unix_date(F.floor(ms / 86_400_000).cast("int")))

@@ -1,5 +1,6 @@
 """Reusable relational building blocks: size-checked broadcasts, dense ordered
-ids, ordinals within groups, pivots, latest-per-group and null-safe keyed joins.
+ids, ordinals within groups, pivots, latest-per-group, and SQL-style delete and
+update as rewrites.
 
 All of them are compositions of DataFrame operators; none brings a group or a
 table to one task or to the driver. What the driver sees is bounded metadata
@@ -119,15 +120,6 @@ def require_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
         raise ValueError(f"duplicate {what} key {[dup[0][k] for k in keys]}")
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating NULL = NULL as a match; keeps one copy of each key."""
-    cond = [left[k].eqNullSafe(right[k]) for k in keys]
-    others = [c for c in right.columns if c not in keys]
-    return left.join(right, cond, how).select(
-        *[F.coalesce(left[k], right[k]).alias(k) if how in ("full", "outer") else left[k] for k in keys],
-        *[left[c] for c in left.columns if c not in keys], *[right[c] for c in others])
-
-
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Rows a SQL ``DELETE ... WHERE predicate`` would keep: a NULL predicate keeps the row."""
     return df.where(~F.coalesce(predicate, F.lit(False)))
