@@ -191,7 +191,11 @@ def spend_column_name(short: Column, major: Column, bucket: Column) -> Column:
 
 
 def spend_matrix(spend_long: DataFrame, names: list[str] | None = None) -> DataFrame:
-    """Wide spend: idx, partyid, then one column per family_major_bucket (sorted), 0 when absent."""
+    """Wide spend: idx, partyid, then one column per family_major_bucket (sorted), 0 when absent.
+    When the column names must be discovered, the long table is stored once so
+    discovery and the pivot read it instead of recomputing the lookback."""
+    if names is None:
+        spend_long = materialize(spend_long)
     named = spend_long.withColumn("name", spend_column_name(F.col("short"), F.col("major"), F.col("bucket")))
     return pivot_sum(named, ["idx", "partyid"], "name", "spend", names=names, fill=0)
 
