@@ -42,6 +42,9 @@ DEPENDS: dict[str, list[str]] = {
     "upgrade_positives": ["order_fact"],
     "carried_negatives": ["order_fact"],
     "shop_loyalty_by_year": ["order_fact", "installed_base"],
+    "yearly_examples": ["order_fact", "installed_base", "shop_loyalty", "carried_negatives"],
+    "yearly_shop_headcount": ["order_fact", "installed_base", "shop_loyalty", "carried_negatives",
+                              "yearly_examples"],
 }
 
 # Query name -> (fragment, final SELECT over the fragment, or None for the fragment itself).
@@ -89,6 +92,8 @@ QUERIES: dict[str, tuple[str, str | None]] = {
     "upgrade_positives": ("upgrade_positives", None),
     "carried_negatives": ("carried_negatives", None),
     "shop_loyalty_by_year": ("shop_loyalty_by_year", None),
+    "yearly_examples": ("yearly_examples", None),
+    "yearly_shop_headcount": ("yearly_shop_headcount", None),
 }
 
 
