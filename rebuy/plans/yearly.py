@@ -158,8 +158,6 @@ def yearly_spend(candidates: DataFrame, fact: DataFrame, names=None) -> DataFram
     keyed = (candidates.where(F.col("partyid").isNotNull()).select("partyid", "rn", "label", "date_predict")
              .join(per_year, ["partyid", "date_predict"], "inner")
              .withColumn("name", spend_column_name(F.col("short"), F.col("major"), F.col("bucket"))))
-    if names is None:
-        keyed = materialize(keyed)
     return pivot_sum(keyed, ["partyid", "rn", "label"], "name", "spend", names=names, fill=0)
 
 
