@@ -175,3 +175,43 @@ def test_carried_negatives_equal_year_by_year_loop(spark):
     for p, y in sorted(expected):
         ordinal[(p, y)] = ordinal.get((p, y - 1), 0) + 1
     assert got == sorted((p, y, ordinal[(p, y)]) for p, y in expected)
+
+
+def _brute_snapshots(buys, as_of):
+    """Snapshots straight from the definitions, one (party, month) at a time."""
+    out = {}
+    last = dt.date(as_of.year, as_of.month, 1)
+    by_party = {}
+    for b in buys:
+        by_party.setdefault(b["partyid"], []).append(b)
+    for party, rows in by_party.items():
+        first = min(r["completedate"] for r in rows)
+        d = dt.date(2013, 1, 1)
+        while d <= last:
+            if dt.datetime.combine(d, dt.time()) > first:
+                def m(t):
+                    return (t.year - d.year) * 12 + t.month - d.month + (1 if t.day > 1 else 0)
+                before = [r for r in rows if r["completedate"] < dt.datetime.combine(d, dt.time())]
+                latest = max(before, key=lambda r: (r["completedate"], [-ord(c) for c in r["item_sku"]]))
+                out[(party, d)] = (sum(1 for r in rows if m(r["completedate"]) <= 0),
+                                   tuple(int(any(0 < m(r["completedate"]) <= k for r in rows)) for k in (3, 6, 12)),
+                                   latest["item_sku"], (d - latest["completedate"].date()).days)
+            d = dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
+    return out
+
+
+def test_snapshots_match_brute_force_with_a_hot_party(spark):
+    import random
+
+    rnd = random.Random(21)
+    buys = []
+    for i in range(240):
+        party = 1 if i % 2 == 0 else rnd.randint(2, 9)
+        day = rnd.choice([1, 1, 2, 15, 28])
+        hour = rnd.choice([0, 0, 9, 23])
+        t = dt.datetime(rnd.randint(2013, 2020), rnd.randint(1, 12), day, hour)
+        buys.append(dict(partyid=party, base_model="ZEUS", completedate=t, item_sku=f"K{rnd.randint(10, 99)}", tier=1))
+    f = fact_rows(spark, buys)
+    got = {(r.partyid, r.date_predict): (r.di_purchased, (r.label1, r.label2, r.label3), r.item_sku, r.gap_day)
+           for r in monthly.monthly_snapshots(f, as_of="2021-03-10").collect()}
+    assert got == _brute_snapshots(buys, dt.date(2021, 3, 10))
