@@ -44,6 +44,15 @@ def age_at(at: Column, birth_text: Column, custtype: Column, person_code: int =
     return F.when(custtype == person_code, person_age).otherwise(-1).cast("int")
 
 
+def micros_since_epoch(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, independent of
+    the session time zone (no daylight-saving gaps or overlaps)."""
+    seconds = F.date_part(F.lit("SECOND"), ts)  # seconds with their fraction
+    return (F.unix_date(F.to_date(ts)).cast("long") * 86_400_000_000
+            + F.hour(ts).cast("long") * 3_600_000_000 + F.minute(ts).cast("long") * 60_000_000
+            + (seconds * 1_000_000).cast("long"))
+
+
 def epoch_ms_year(ms: Column) -> Column:
     """Calendar year (UTC) of an epoch-milliseconds instant."""
     return F.year(F.date_from_unix_date(F.floor(ms / 86_400_000).cast("int")))

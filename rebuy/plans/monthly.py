@@ -83,7 +83,7 @@ def device_purchases(fact: DataFrame) -> DataFrame:
 def _latest_key(cols: list[str]) -> Column:
     """Struct whose minimum is the latest purchase, ties going to the smallest
     attributes in ``cols`` order (NULLs first)."""
-    neg_time = -F.unix_micros(F.col("completedate").cast("timestamp"))
+    neg_time = -dates.micros_since_epoch(F.col("completedate"))
     return F.struct(neg_time.alias("neg_time"), *[F.col(c) for c in cols])
 
 

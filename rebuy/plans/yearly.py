@@ -84,7 +84,7 @@ def yearly_candidates(fact: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def _latest_key() -> F.Column:
-    neg_time = -F.unix_micros(F.col("completedate").cast("timestamp"))
+    neg_time = -dates.micros_since_epoch(F.col("completedate"))
     return F.struct(neg_time.alias("neg_time"), *[F.col(c) for c in PRIOR_ATTRS])
 
 

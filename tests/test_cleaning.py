@@ -83,3 +83,17 @@ def test_codes(spark):
     got = df.select(codes.line_type_name(F.col("linetypeid")), codes.country_of_company(F.col("company")),
                     codes.shop_type_or_none(F.col("type"))).collect()
     assert [tuple(r) for r in got] == [("SALE", "Canada", "none"), ("TRADEIN", "U.K.", "Tire"), (None, None, "x")]
+
+
+def test_epoch_micros_ignore_the_session_time_zone(spark):
+    """02:30 on a spring-forward day does not exist in New York; zone-less
+    timestamps must still order by their own fields."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.sql("SELECT TIMESTAMP_NTZ '2021-03-14 02:30:00' AS t "
+                       "UNION ALL SELECT TIMESTAMP_NTZ '2021-03-14 03:30:00.250001'")
+        got = [r.m for r in df.select(dates.micros_since_epoch(F.col("t")).alias("m")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [1615689000000000, 1615692600250001]
