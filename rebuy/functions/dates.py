@@ -68,9 +68,13 @@ def recency_bucket(gap: Column, width: int = BUCKET_DAYS) -> Column:
 
 def parse_update_time(text: Column) -> Column:
     """First 19 characters as ``YYYY-MM-DD HH:MM:SS``, with 'T' or a blank between
-    date and time; NULL if unreadable."""
+    date and time; NULL if unreadable. Built from the text's own fields, so the
+    session time zone plays no part."""
     head = F.substring(text, 1, 19)
-    return F.coalesce(
-        F.try_to_timestamp(head, F.lit("yyyy-MM-dd HH:mm:ss")),
-        F.try_to_timestamp(head, F.lit("yyyy-MM-dd'T'HH:mm:ss")),
-    ).cast("timestamp_ntz")
+    shaped = head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}$")
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(head, start, length).cast("int")
+
+    return F.when(shaped, F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                                   part(18, 2)))
