@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rebuy.operators.relational import delete_where, materialize, require_unique, update_from
 from rebuy.plans import devices, fact as fact_plan, loyalty as loyalty_plan, monthly
 from rebuy.sources.raw import Sources
-from rebuy.sources.store import TableStore
+from rebuy.sources.store import TableStore, partition_value
 
 FACT = "order_fact"
 CORRECTIONS = "serial_corrections"
@@ -64,8 +64,23 @@ def apply_serial_corrections(fact: DataFrame, corrections: DataFrame) -> DataFra
 
 
 def correct_serials(store: TableStore, corrections: DataFrame) -> DataFrame:
-    """Rewrite the fact with corrected serials (fails, writing nothing, on duplicate ids)."""
-    return store.rewrite(FACT, apply_serial_corrections(store.read(FACT), corrections))
+    """Set the fact's final serials from the corrections, rewriting only the month
+    partitions where some row's serial changes (none when the corrections were
+    already applied). Fails, writing nothing, on duplicate ids."""
+    current = store.read(FACT)
+    fixed = apply_serial_corrections(current, corrections)
+    key = store.partition_by(FACT)
+    if key is None:
+        return store.rewrite(FACT, fixed)
+    old = current.select(F.col("idx").alias("__idx"), F.col("serialnumber_fuzzy").alias("__old"),
+                         partition_value(current, key).alias("__month"))
+    changed = (fixed.select("idx", "serialnumber_fuzzy").join(old, F.col("idx") == F.col("__idx"))
+               .where(~F.col("serialnumber_fuzzy").eqNullSafe(F.col("__old"))))
+    months = sorted(r[0] for r in changed.select("__month").distinct().collect())
+    if not months:
+        return current
+    in_months = partition_value(fixed, key).isin(months)
+    return store.replace_partitions(FACT, fixed.where(in_months), months)
 
 
 def refresh_order_fact(store: TableStore, src: Sources, as_of) -> DataFrame:

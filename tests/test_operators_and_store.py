@@ -122,3 +122,16 @@ def test_delete_where_keeps_unknown_and_update_from_overwrites_with_nulls(spark)
     assert got == [(1, "a", 10), (2, "b", None), (3, None, 33)]
     with pytest.raises(ValueError):
         update_from(t, src.unionByName(src), "k", ["v"])
+
+
+def test_corrections_rewrite_only_changed_months(spark, store):
+    rows = [(i, dt.datetime(2023, m, 5), f"S{i}", f"S{i}") for i, m in enumerate((10, 10, 11, 12), start=1)]
+    schema = "idx long, completedate timestamp_ntz, serialnumber_adj string, serialnumber_fuzzy string"
+    store.overwrite(pipelines.FACT, spark.createDataFrame(rows, schema), partition_by="completedate")
+    fixes = spark.createDataFrame([(3, "NEW3"), (4, None)], "idx long, serialnumber_guess string")
+    out = pipelines.correct_serials(store, fixes)
+    assert sorted((r.idx, r.serialnumber_fuzzy) for r in out.collect()) == [(1, "S1"), (2, "S2"), (3, "NEW3"),
+                                                                           (4, "S4")]
+    version = store.version(pipelines.FACT)
+    pipelines.correct_serials(store, fixes)
+    assert store.version(pipelines.FACT) == version
