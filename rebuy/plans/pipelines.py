@@ -63,24 +63,34 @@ def apply_serial_corrections(fact: DataFrame, corrections: DataFrame) -> DataFra
                            if c == "serialnumber_fuzzy" else F.col(c) for c in fact.columns])
 
 
+def publish_changed_months(store: TableStore, name: str, current: DataFrame, updated: DataFrame,
+                           columns: list[str], key: str = "idx") -> DataFrame:
+    """Publish ``updated`` (same rows and keys as ``current``, some ``columns``
+    changed) by replacing only the month partitions holding a changed row;
+    nothing is written when no value changed. Tables without partitions are
+    rewritten whole."""
+    part_col = store.partition_by(name)
+    if part_col is None:
+        return store.rewrite(name, updated)
+    old = current.select(F.col(key).alias("__key"), partition_value(current, part_col).alias("__month"),
+                         *[F.col(c).alias(f"__old_{c}") for c in columns])
+    differs = F.lit(False)
+    for c in columns:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"__old_{c}"))
+    changed = updated.select(key, *columns).join(old, F.col(key) == F.col("__key")).where(differs)
+    months = sorted(r[0] for r in changed.select("__month").distinct().collect())
+    if not months:
+        return current
+    return store.replace_partitions(name, updated.where(partition_value(updated, part_col).isin(months)), months)
+
+
 def correct_serials(store: TableStore, corrections: DataFrame) -> DataFrame:
     """Set the fact's final serials from the corrections, rewriting only the month
     partitions where some row's serial changes (none when the corrections were
     already applied). Fails, writing nothing, on duplicate ids."""
     current = store.read(FACT)
-    fixed = apply_serial_corrections(current, corrections)
-    key = store.partition_by(FACT)
-    if key is None:
-        return store.rewrite(FACT, fixed)
-    old = current.select(F.col("idx").alias("__idx"), F.col("serialnumber_fuzzy").alias("__old"),
-                         partition_value(current, key).alias("__month"))
-    changed = (fixed.select("idx", "serialnumber_fuzzy").join(old, F.col("idx") == F.col("__idx"))
-               .where(~F.col("serialnumber_fuzzy").eqNullSafe(F.col("__old"))))
-    months = sorted(r[0] for r in changed.select("__month").distinct().collect())
-    if not months:
-        return current
-    in_months = partition_value(fixed, key).isin(months)
-    return store.replace_partitions(FACT, fixed.where(in_months), months)
+    return publish_changed_months(store, FACT, current, apply_serial_corrections(current, corrections),
+                                  ["serialnumber_fuzzy"])
 
 
 def refresh_order_fact(store: TableStore, src: Sources, as_of) -> DataFrame:
@@ -119,14 +129,18 @@ def build_monthly(store: TableStore, fact: DataFrame, loyalty: DataFrame, as_of=
     training, spend, headcount = monthly.monthly_tables(fact, loyalty, as_of, start)
     store.overwrite(SPEND, spend)
     store.overwrite(HEADCOUNT, headcount)
-    return store.overwrite(TRAINING, training)
+    return store.overwrite(TRAINING, training, partition_by="date_predict")
 
 
 def rollback_snapshots(store: TableStore, cutoff) -> int:
     """Delete training rows from ``cutoff`` on (NULL dates stay), then spend and
     headcount rows above the largest surviving id. Returns that id (0 if none)."""
-    cut = F.lit(_date(cutoff).isoformat()).cast("date")
-    kept = store.rewrite(TRAINING, delete_where(store.read(TRAINING), F.col("date_predict") >= cut))
+    cut = _date(cutoff).replace(day=1)
+    if store.partition_by(TRAINING) == "date_predict" and cut == _date(cutoff):
+        kept = store.drop_partitions_from(TRAINING, cut.isoformat())
+    else:
+        kept = store.rewrite(TRAINING, delete_where(store.read(TRAINING),
+                                                    F.col("date_predict") >= F.lit(cut.isoformat()).cast("date")))
     mark = _max_idx(kept)
     for name in (SPEND, HEADCOUNT):
         if store.exists(name):
@@ -177,7 +191,9 @@ def refresh_monthly(store: TableStore, fact: DataFrame, loyalty: DataFrame, as_o
         store.append(HEADCOUNT, headcount)
     else:
         store.overwrite(HEADCOUNT, headcount)
-    return store.append(TRAINING, training)
+    if store.exists(TRAINING):
+        return store.append(TRAINING, training)
+    return store.overwrite(TRAINING, training, partition_by="date_predict")
 
 
 # ---- update features -------------------------------------------------------
@@ -195,7 +211,8 @@ def backfill_update_features(store: TableStore, fact: DataFrame, history: DataFr
                                                    devices.release_updates(history)))
     require_unique(features, ["idx"], "update feature")
     store.overwrite(UPDATES, features)
-    return store.rewrite(TRAINING, update_training_features(training, features))
+    return publish_changed_months(store, TRAINING, training, update_training_features(training, features),
+                                  list(monthly.UPDATE_FEATURE_COLUMNS))
 
 
 # ---- the daily run ---------------------------------------------------------
