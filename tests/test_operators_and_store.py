@@ -135,3 +135,21 @@ def test_corrections_rewrite_only_changed_months(spark, store):
     version = store.version(pipelines.FACT)
     pipelines.correct_serials(store, fixes)
     assert store.version(pipelines.FACT) == version
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from rebuy.plans import fact
+    from rebuy.sources.raw import load_sources
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            f = fact.order_fact(load_sources(spark, sf001))
+            snaps = monthly.monthly_snapshots(f)
+            results.append((sorted((tuple(r) for r in f.collect()), key=repr),
+                            sorted((tuple(r) for r in snaps.collect()), key=repr)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
