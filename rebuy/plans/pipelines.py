@@ -127,8 +127,8 @@ def build_monthly(store: TableStore, fact: DataFrame, loyalty: DataFrame, as_of=
                   start=monthly.CALENDAR_START) -> DataFrame:
     """Rebuild training, spend and headcount over one materialised set of snapshots."""
     training, spend, headcount = monthly.monthly_tables(fact, loyalty, as_of, start)
-    store.overwrite(SPEND, spend)
-    store.overwrite(HEADCOUNT, headcount)
+    store.overwrite(SPEND, spend, key_range="idx")
+    store.overwrite(HEADCOUNT, headcount, key_range="idx")
     return store.overwrite(TRAINING, training, partition_by="date_predict")
 
 
@@ -144,7 +144,7 @@ def rollback_snapshots(store: TableStore, cutoff) -> int:
     mark = _max_idx(kept)
     for name in (SPEND, HEADCOUNT):
         if store.exists(name):
-            store.rewrite(name, store.read(name).where(F.col("idx") <= mark))
+            store.delete_above(name, "idx", mark)
     return mark
 
 
@@ -154,14 +154,14 @@ def append_evolving(store: TableStore, name: str, batch: DataFrame, keys=SPEND_K
     the table: both sides are padded, unioned by name, ordered keys first then
     sorted names, and the table is replaced."""
     if not store.exists(name):
-        return store.overwrite(name, batch)
+        return store.overwrite(name, batch, key_range=keys[0])
     schema = store.schema(name)
     stored_cols = schema.fieldNames()
     new_cols = [c for c in batch.columns if c not in stored_cols]
     if not new_cols:
         padded = batch.select(*[F.col(f.name) if f.name in batch.columns else F.lit(fill).cast(f.dataType).alias(f.name)
                                 for f in schema.fields])
-        return store.append(name, padded)
+        return store.append(name, padded, key_range=keys[0])
     stored = store.read(name)
     types = {f.name: f.dataType for f in schema.fields}
     types.update({f.name: f.dataType for f in batch.schema.fields if f.name not in types})
@@ -188,9 +188,9 @@ def refresh_monthly(store: TableStore, fact: DataFrame, loyalty: DataFrame, as_o
     training, spend, headcount = monthly.monthly_tables(fact, loyalty, as_of, idx_offset=mark, since=cutoff)
     append_evolving(store, SPEND, spend)
     if store.exists(HEADCOUNT):
-        store.append(HEADCOUNT, headcount)
+        store.append(HEADCOUNT, headcount, key_range="idx")
     else:
-        store.overwrite(HEADCOUNT, headcount)
+        store.overwrite(HEADCOUNT, headcount, key_range="idx")
     if store.exists(TRAINING):
         return store.append(TRAINING, training)
     return store.overwrite(TRAINING, training, partition_by="date_predict")

@@ -153,3 +153,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_delete_above_drops_parts_by_recorded_range(spark, store):
+    schema = "idx long, v string"
+    store.overwrite("s", spark.createDataFrame([(1, "a"), (5, "b")], schema), key_range="idx")
+    store.append("s", spark.createDataFrame([(6, "c"), (7, "d")], schema), key_range="idx")
+    store.append("s", spark.createDataFrame([], schema), key_range="idx")
+    out = store.delete_above("s", "idx", 5)
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (5, "b")]
+    out = store.delete_above("s", "idx", 3)
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a")]
