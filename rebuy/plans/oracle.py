@@ -43,6 +43,9 @@ DEPENDS: dict[str, list[str]] = {
     "carried_negatives": ["order_fact"],
     "shop_loyalty_by_year": ["order_fact", "installed_base"],
     "yearly_examples": ["order_fact", "installed_base", "shop_loyalty", "carried_negatives"],
+    "coverage_audit": ["order_fact", "monthly_snapshots", "installed_base", "shop_loyalty", "device_history",
+                       "release_updates_clean", "snapshot_serials", "update_features"],
+    "monthly_training": ["order_fact", "monthly_snapshots", "installed_base", "shop_loyalty"],
     "yearly_shop_headcount": ["order_fact", "installed_base", "shop_loyalty", "carried_negatives",
                               "yearly_examples"],
 }
@@ -93,6 +96,18 @@ QUERIES: dict[str, tuple[str, str | None]] = {
     "carried_negatives": ("carried_negatives", None),
     "shop_loyalty_by_year": ("shop_loyalty_by_year", None),
     "yearly_examples": ("yearly_examples", None),
+    "coverage_audit": ("coverage_audit", None),
+    "monthly_features_build": ("monthly_training", None),
+    "update_features_backfill": ("update_features", """
+SELECT s.idx, s.partyid, s.date_predict, u.serialnumber_fuzzy, u.update_count, u.last_update_distance,
+       u.update_frequency, u.has_serial
+FROM monthly_snapshots s JOIN update_features u ON u.idx = s.idx
+"""),
+    "yearly_label_distribution": ("yearly_examples", """
+SELECT year_predict, count(*) AS examples, count(*) FILTER (WHERE label = 1) AS positives,
+       count(*) FILTER (WHERE label = 0) AS negatives
+FROM yearly_examples GROUP BY year_predict
+"""),
     "yearly_shop_headcount": ("yearly_shop_headcount", None),
 }
 
