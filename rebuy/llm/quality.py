@@ -2,7 +2,8 @@
 
 Shallow decision trees are grown over statistics of the whole text; every path from
 a root becomes a conjunctive rule ("few distinct words and many capitals"); a
-logistic regression with an L1 penalty keeps the few rules that matter; and the
+logistic regression with an L1 penalty, on counts of the combinations of rules that fire,
+keeps the few rules that matter; and the
 result is compiled into one Spark column expression, so scoring needs no model
 objects and no Python.
 
@@ -16,9 +17,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -130,11 +130,26 @@ def fit_rules(training: DataFrame, label: str = "label", trees: int = 20, depth:
     rules = list(dict.fromkeys(r for tree in forest.trees for r in tree_rules(tree._java_obj.rootNode())))
     if not rules:
         return RuleEnsemble((), float(np.log(ones / (rows - ones))))
-    fires = array_to_vector(F.array(*[r.column().cast("double") for r in rules]))
-    table = materialize(training.select(F.col(label).cast("double").alias("label"), fires.alias("fires")))
-    lasso = LogisticRegression(featuresCol="fires", labelCol="label", elasticNetParam=1.0, regParam=penalty, maxIter=50).fit(table)
-    weights = zip(rules, lasso.coefficients.toArray().tolist(), strict=True)
-    return RuleEnsemble(tuple((r, w) for r, w in weights if w), float(lasso.intercept))
+    fires = F.array(*[r.column().cast("int") for r in rules])
+    cases = training.select(fires.alias("fires"), F.col(label).cast("double").alias("label")).groupBy("fires").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("ones")).collect()
+    weights, intercept = lasso_logistic(*[np.array([c[i] for c in cases], dtype=float) for i in range(3)], penalty)
+    return RuleEnsemble(tuple((r, w) for r, w in zip(rules, weights.tolist(), strict=True) if w), intercept)
+
+
+def lasso_logistic(x: np.ndarray, rows: np.ndarray, ones: np.ndarray, penalty: float, steps: int = 3000) -> tuple[np.ndarray, float]:
+    """L1-penalised logistic regression on cases with ``rows`` rows and ``ones`` labels of 1 each,
+    by accelerated proximal gradient steps; returns weights and intercept."""
+    total = rows.sum()
+    x = np.hstack([x, np.ones((len(x), 1))])
+    size = 4 / np.linalg.eigvalsh((x * (rows / total)[:, None]).T @ x)[-1]
+    w = ahead = np.zeros(x.shape[1])
+    for k in range(steps):
+        slope = x.T @ (rows / (1 + np.exp(-x @ ahead)) - ones) / total
+        new = ahead - size * slope
+        new[:-1] = np.sign(new[:-1]) * np.maximum(np.abs(new[:-1]) - size * penalty, 0)
+        w, ahead = new, new + k / (k + 3) * (new - w)
+    return w[:-1], float(w[-1])
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
