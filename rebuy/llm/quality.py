@@ -118,7 +118,7 @@ def tree_rules(node, path: tuple = ()) -> list[Rule]:
 
 
 def fit_rules(training: DataFrame, label: str = "label", trees: int = 20, depth: int = 3,
-              penalty: float = 0.002, seed: int = 7) -> RuleEnsemble:
+              penalty: float = 0.0005, seed: int = 7) -> RuleEnsemble:
     """Fit on rows with ``STATISTICS`` and a 0/1 ``label``."""
     ones, rows = training.agg(F.sum(F.col(label).cast("double")), F.count(F.lit(1))).first()
     if not rows or ones in (0, rows):
