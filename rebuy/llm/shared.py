@@ -57,6 +57,16 @@ def unplanes(raw: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(raw, dtype=np.uint8).reshape(size, -1).T.copy().view(kind).reshape(-1)
 
 
+def packed(hashes: np.ndarray, *notes: np.ndarray) -> list[bytes]:
+    """Sorted hashes as steps, and a 32-bit number or more for each, ready to be compressed."""
+    return [planes(np.diff(hashes, prepend=np.uint64(0))), *map(planes, notes)]
+
+
+def unpacked(hashes: bytes, *notes: bytes) -> list[np.ndarray]:
+    """What ``packed`` was given."""
+    return [np.cumsum(unplanes(hashes, np.uint64), dtype=np.uint64), *[unplanes(n, np.uint32) for n in notes]]
+
+
 def counted(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """For each hash, the summed weights of all equal ones."""
     _, where = np.unique(hashes, return_inverse=True)
@@ -73,15 +83,14 @@ def block_messages(owners: Owners, block: int, buckets: int) -> Iterator[tuple[i
     first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, dtype=np.int64)
     times = np.diff(np.append(first, len(hashes)))
     common = np.repeat(times > 1, times)
-    yield -1 - block, block, pickle.dumps(("own", owners.columns, hashes[common], owner[common]))
+    yield -1 - block, block, pickle.dumps(("own", owners.columns, *packed(hashes[common], owner[common])))
     # An element of one owner carries the owner (even), one of several its count (odd).
     note = np.where(times > 1, 2 * times + 1, 2 * owner[first].astype(np.int64)).astype(np.uint32)
     distinct = hashes[first]
     bucket = ((distinct >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])) if len(distinct) else ()
     for a, b in zip(edges[:-1], edges[1:], strict=True):
-        steps = np.diff(distinct[a:b], prepend=np.uint64(0))
-        yield int(bucket[a]), block, pickle.dumps(("ask", planes(steps), planes(note[a:b])))
+        yield int(bucket[a]), block, pickle.dumps(("ask", *packed(distinct[a:b], note[a:b])))
 
 
 def count_bucket(table: pa.Table) -> pa.Table:
@@ -89,8 +98,7 @@ def count_bucket(table: pa.Table) -> pa.Table:
     content = [pickle.loads(x) for x in table["content"].to_pylist()]
     if content[0][0] == "own":
         return table.select(["block", "content"])
-    hashes = [np.cumsum(unplanes(steps, np.uint64), dtype=np.uint64) for _, steps, _ in content]
-    notes = [unplanes(note, np.uint32) for _, _, note in content]
+    hashes, notes = zip(*[unpacked(*c[1:]) for c in content], strict=True)
     flat = np.concatenate(notes).astype(np.int64)
     total = counted(np.concatenate(hashes), np.where(flat % 2 == 1, flat // 2, 1))
     answers, at = [], 0
@@ -98,17 +106,19 @@ def count_bucket(table: pa.Table) -> pa.Table:
         times = total[at:at + len(own)]
         at += len(own)
         shared = times > 1
-        answers.append(pickle.dumps(("answer", own[shared], note[shared], np.minimum(times[shared], 2**32 - 1).astype(np.uint32))))
+        most = np.minimum(times[shared], 2**32 - 1).astype(np.uint32)
+        answers.append(pickle.dumps(("answer", *packed(own[shared], note[shared], most))))
     return pa.table({"block": table["block"], "content": pa.array(answers, type=pa.binary())})
 
 
 def join_block(table: pa.Table, names: list[str], least_shared: float) -> pa.Table:
     """One row per owner of a block, with its shared elements from rare to frequent."""
     content = [pickle.loads(x) for x in table["content"].to_pylist()]
-    (_, columns, common, common_owner), = [c for c in content if c[0] == "own"]
-    answers = [c for c in content if c[0] == "answer"]
-    join = lambda i, kind: np.concatenate([np.zeros(0, dtype=kind), *[c[i] for c in answers]])
-    hashes, note, times = join(1, np.uint64), join(2, np.uint32), join(3, np.uint32)
+    (_, columns, *own), = [c for c in content if c[0] == "own"]
+    common, common_owner = unpacked(*own)
+    answers = [unpacked(*c[1:]) for c in content if c[0] == "answer"]
+    join = lambda i, kind: np.concatenate([np.zeros(0, dtype=kind), *[a[i] for a in answers]])
+    hashes, note, times = join(0, np.uint64), join(1, np.uint32), join(2, np.uint32)
     single = note % 2 == 0
     several = np.argsort(hashes[~single])
     of_common = times[~single][several][np.searchsorted(hashes[~single][several], common)] if len(common) else common.astype(np.uint32)
