@@ -41,6 +41,12 @@ def text_lines(texts: Texts, least: int) -> tuple[Words, np.ndarray]:
     return found, np.flatnonzero(found.ends - found.starts >= least)
 
 
+def per_text(found: Words, chosen: np.ndarray, **columns: pa.Array) -> pa.Array:
+    """A list of (columns) structs for every text, one struct for each chosen line."""
+    offsets = pa.array(np.searchsorted(chosen, found.bounds).astype(np.int32))
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(columns.values()), names=list(columns)))
+
+
 def letter_pairs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64 parities of letter pairs: each edit changes at most four."""
     pair = data[:-1].astype(np.uint64) * np.uint64(257) + data[1:]
@@ -72,7 +78,7 @@ def line_owners(_: np.ndarray, texts: Texts) -> Owners:
     starts, ends = found.starts[chosen], found.ends[chosen]
     keys = segment_keys(texts.data, starts, ends)
     return Owners({"line": found.hashes[chosen], "size": ends - starts, "pairs": letter_pairs(texts.data, starts, ends)},
-                  [np.unique(k) for k in keys])
+                  list(keys))
 
 
 def within_edits(a: bytes, b: bytes, most: int = EDITS) -> bool:
@@ -112,13 +118,15 @@ def near_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                                 .select(F.col("line").alias("a"), "b").distinct())
     wanted = bounded_broadcast(materialize(pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct()), MOST_SENT)
 
-    def content(texts: Texts) -> dict[str, list]:
+    def content(texts: Texts) -> dict[str, pa.Array]:
         found, chosen = text_lines(texts, NEAR_BYTES)
-        owner = np.searchsorted(found.bounds, chosen, side="right") - 1
-        out: list[list] = [[] for _ in range(len(texts))]
-        for i, k in zip(owner.tolist(), chosen.tolist(), strict=True):
-            out[i].append({"line": int(found.hashes[k].view(np.int64)), "content": texts.data[found.starts[k]:found.ends[k]].tobytes().decode()})
-        return {"lines": out}
+        edge = np.zeros(len(texts.data) + 1, dtype=np.int8)
+        edge[found.starts[chosen]] += 1
+        edge[found.ends[chosen]] -= 1
+        data = texts.data[np.cumsum(edge[:-1], dtype=np.int8) > 0]
+        at = np.concatenate([[0], np.cumsum((found.ends - found.starts)[chosen])]).astype(np.int32)
+        content = pa.StringArray.from_buffers(len(chosen), pa.py_buffer(at), pa.py_buffer(data))
+        return {"lines": per_text(found, chosen, line=pa.array(found.hashes[chosen].view(np.int64)), content=content)}
 
     fields = ArrayType(StructType([StructField("line", LongType()), StructField("content", StringType())]))
     every = add_from_text(docs.select(named(text).alias("text")), "text", StructType([StructField("lines", fields)]), content).drop("text")
@@ -139,15 +147,12 @@ def near_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, gone): the numbers, from 0, of each document's lines that repeat an earlier line."""
-    def numbered(texts: Texts) -> dict[str, list]:
+    def numbered(texts: Texts) -> dict[str, pa.Array]:
         found, chosen = text_lines(texts, LEAST_BYTES)
         ends = np.concatenate([[0], np.cumsum(texts.data == 0x0A)])
         owner = np.searchsorted(found.bounds, chosen, side="right") - 1
         number = ends[found.starts[chosen]] - ends[texts.starts[owner]]
-        out: list[list] = [[] for _ in range(len(texts))]
-        for i, n, line in zip(owner.tolist(), number.tolist(), found.hashes[chosen].view(np.int64).tolist(), strict=True):
-            out[i].append({"number": n, "line": line})
-        return {"lines": out}
+        return {"lines": per_text(found, chosen, number=pa.array(number.astype(np.int32)), line=pa.array(found.hashes[chosen].view(np.int64)))}
 
     fields = ArrayType(StructType([StructField("number", IntegerType()), StructField("line", LongType())]))
     rows = docs.select(named(doc_id).alias("doc_id"), named(text).alias("text"))

@@ -35,6 +35,9 @@ from rebuy.operators.relational import bounded_broadcast, materialize
 SHINGLE_WORDS = 5
 #: Rounds of comparing with the centre before the remaining pairs are compared directly.
 CENTRE_ROUNDS = 2
+#: Parities of a set's hashes, kept as 64-bit numbers.
+PARITY_WORDS = 8
+PARITIES = [f"parity{k}" for k in range(PARITY_WORDS)]
 
 
 def shingle_sets(ids: np.ndarray, texts: Texts, n: int = SHINGLE_WORDS) -> Owners:
@@ -42,6 +45,7 @@ def shingle_sets(ids: np.ndarray, texts: Texts, n: int = SHINGLE_WORDS) -> Owner
     found = words(texts)
     grams = ngrams(found.hashes, n)
     sets, sizes, keys = [], np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts), dtype=np.uint64)
+    parity = np.zeros((len(texts), 64 * PARITY_WORDS), dtype=np.uint8)
     seen: set[int] = set()
     for i in range(len(texts)):
         own = found.of(i)
@@ -49,9 +53,12 @@ def shingle_sets(ids: np.ndarray, texts: Texts, n: int = SHINGLE_WORDS) -> Owner
         shingles = np.unique(grams[own.start:own.stop - n + 1]) if count >= n else ngrams(found.hashes[own], count) if count else grams[:0]
         sizes[i] = len(shingles)
         keys[i] = mix(np.sum(mix(shingles ^ np.uint64(0x5BD1E995)), dtype=np.uint64)[None] + np.uint64(len(shingles)))[0]
+        parity[i] = np.bincount((shingles >> np.uint64(8)) % np.uint64(64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
         sets.append(grams[:0] if int(keys[i]) in seen else shingles)
         seen.add(int(keys[i]))
-    return Owners({"doc_id": ids.astype(np.int64), "key": keys, "size": sizes}, sets)
+    bits = np.packbits(parity, axis=1).view(np.uint64).reshape(len(texts), PARITY_WORDS)
+    return Owners({"doc_id": ids.astype(np.int64), "key": keys, "size": sizes}
+                  | {name: np.ascontiguousarray(bits[:, k]) for k, name in enumerate(PARITIES)}, sets)
 
 
 def may_link(percent: int) -> Column:
@@ -61,6 +68,12 @@ def may_link(percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * left >= percent * (n + m))
 
 
+def parities_allow(percent: int) -> Column:
+    """Each element that only one of two sets has flips one parity, so sets that link differ in few."""
+    flipped = F.aggregate(F.zip_with("parities", "other_parities", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, b: a + b)
+    return (100 + percent) * flipped <= (100 - percent) * (F.col("n") + F.col("m"))
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (a, b) pairs whose sets overlap enough."""
     one = sets.select(F.col("key").alias("a"), F.col("n").alias("an"), F.col("shared").alias("a_set"))
@@ -71,7 +84,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def link_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
-    """(node, component) of all sets (key, n, shared) that link with another one."""
+    """(node, component) of all sets (key, n, shared, parities) that link with another one."""
     # Sets that can link have at least one length partition in common.
     partition = F.floor(F.log("n") / math.log(100 / percent) + 1e-9)
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
@@ -91,20 +104,25 @@ def link_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
         known = (postings.join(components.withColumnRenamed("node", "key"), "key", "left")
                          .withColumn("component", F.coalesce("component", "key")))
         open_groups = (known.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                                 F.min(F.struct((F.col("alone") / F.col("n")).alias("share"), F.xxhash64("key", F.lit(step)).alias("any"),
+                                                 F.min(F.struct((F.lit(0.0) if step else F.col("alone") / F.col("n")).alias("share"),
+                                                                F.xxhash64("key", F.lit(step)).alias("any"),
                                                                 "key", F.col("n").alias("m"), F.col("at").alias("other_at"), "component")).alias("centre"))
                             .where("low < high").select("gram", "centre"))
         known = materialize(known.join(open_groups, "gram"))
+        if known.isEmpty():
+            break
         apart = known.where(F.col("component") != F.col("centre.component"))
         if step < CENTRE_ROUNDS:
             met = apart.select("key", "n", "at", F.col("centre.key").alias("other"), "centre.m", "centre.other_at")
             met = met.where(may_link(percent))
         else:
-            others = known.select("gram", F.col("key").alias("other"), F.col("n").alias("m"), F.col("at").alias("other_at"),
+            known = known.join(sets.select("key", "parities").dropDuplicates(["key"]), "key")
+            apart = known.where(F.col("component") != F.col("centre.component"))
+            others = known.select(F.col("parities").alias("other_parities"), F.col("gram").alias("other_gram"), F.col("key").alias("other"), F.col("n").alias("m"), F.col("at").alias("other_at"),
                                   F.col("component").alias("other_component"), F.col("centre.component").alias("main"))
             new = (F.col("component") != F.col("other_component")) & (
                 (F.col("other_component") == F.col("main")) | (F.col("key") < F.col("other")))
-            met = apart.drop("centre").join(others, (apart["gram"] == others["gram"]) & new & may_link(percent))
+            met = apart.drop("centre").join(others, (F.col("gram") == F.col("other_gram")) & new & may_link(percent) & parities_allow(percent))
         pairs = met.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
         found = materialize(verified(pairs, sets, percent))
         edges = found if edges is None else edges.union(found)
@@ -114,8 +132,8 @@ def link_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
 
 def components_by_id(docs: DataFrame, doc_id: str, text: str, percent: int) -> DataFrame:
     """``near_duplicates`` with ``NO_ID`` for null ids."""
-    rows = materialize(shared_elements(docs, doc_id, text, shingle_sets, ["doc_id", "key", "size"], 0.2, percent / 100))
-    sets = rows.where(F.size("shared") > 0).select("key", F.col("size").alias("n"), "shared")
+    rows = materialize(shared_elements(docs, doc_id, text, shingle_sets, ["doc_id", "key", "size", *PARITIES], 0.2, percent / 100))
+    sets = rows.where(F.size("shared") > 0).select("key", F.col("size").alias("n"), "shared", F.array(*PARITIES).alias("parities"))
     linked = link_sets(sets, percent).withColumnRenamed("node", "key")
     documents = rows.select("doc_id", "key", "size")
     classes = documents.where("size > 0").groupBy("key").agg(F.min("doc_id").alias("first"))

@@ -40,6 +40,10 @@ STATISTICS = ("log_words", "word_length", "long_word", "distinct_words", "top_wo
               "distinct_lines", "line_words", *(f"{name}_share" for name in SHARES))
 FIELDS = StructType([StructField(name, DoubleType()) for name in STATISTICS])
 
+_KINDS = len(SHARES) + 1
+_KIND = np.zeros(256, dtype=np.int64)
+for _k, _members in enumerate(SHARES.values(), 1):
+    _KIND[list(_members)] = _k
 _LINES = np.ones(256, dtype=bool)
 _LINES[0x0A] = False
 
@@ -47,18 +51,18 @@ _LINES[0x0A] = False
 def text_statistics(texts: Texts) -> dict[str, np.ndarray]:
     """Lengths, shares of kinds of characters, and how much words and lines repeat."""
     out = {name: np.zeros(len(texts)) for name in STATISTICS}
-    size = np.maximum(texts.ends - texts.starts, 1)
-    for name, members in SHARES.items():
-        table = np.zeros(256, dtype=np.int64)
-        table[list(members)] = 1
-        count = np.concatenate([[0], np.cumsum(table[texts.data])])
-        out[f"{name}_share"] = (count[texts.ends] - count[texts.starts]) / size
+    size = texts.ends - texts.starts
+    kind = np.repeat(np.arange(len(texts)) * _KINDS, size) + _KIND[texts.data]
+    count = np.bincount(kind, minlength=len(texts) * _KINDS).reshape(-1, _KINDS)
+    for k, name in enumerate(SHARES, 1):
+        out[f"{name}_share"] = count[:, k] / np.maximum(size, 1)
     found, lines = words(texts), words(texts, _LINES)
+    lengths = found.ends - found.starts
     for i in range(len(texts)):
         own = found.hashes[found.of(i)]
         if not len(own):
             continue
-        length = (found.ends - found.starts)[found.of(i)]
+        length = lengths[found.of(i)]
         _, times = np.unique(own, return_counts=True)
         triples = ngrams(own, 3)
         own_lines = lines.hashes[lines.of(i)]

@@ -154,5 +154,6 @@ def alike_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """(doc_id, component_id) of all documents with a near duplicate: compared within length
     partitions, from rare signatures to frequent ones, as far as the likeness can still be reached."""
     rows = shared_elements(docs, doc_id, text, signature_sets, ["doc_id", "key", "size"], 0.05, percent / 100)
-    linked = link_sets(rows.where(F.size("shared") > 0).select("key", F.col("size").alias("n"), "shared"), percent)
+    linked = link_sets(rows.where(F.size("shared") > 0).select("key", F.col("size").alias("n"), "shared",
+                                                                 F.array().cast("array<bigint>").alias("parities")), percent)
     return linked.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))

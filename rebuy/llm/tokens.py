@@ -34,11 +34,19 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
 
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64."""
-    out = np.full(max(n, 1), base, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)[:n]
+    """base**0 .. base**(n-1) modulo 2**64; the longest table so far is kept."""
+    known = _POWERS.get(int(base))
+    if known is None or len(known) < n:
+        known = np.full(max(n, BLOCK_BYTES + 1), base, dtype=np.uint64)
+        known[0] = 1
+        known = np.multiply.accumulate(known)
+        if len(known) <= 2 * BLOCK_BYTES:
+            _POWERS[int(base)] = known
+    return known[:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
