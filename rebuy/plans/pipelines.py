@@ -135,8 +135,8 @@ def build_monthly(store: TableStore, fact: DataFrame, loyalty: DataFrame, as_of=
 def rollback_snapshots(store: TableStore, cutoff) -> int:
     """Delete training rows from ``cutoff`` on (NULL dates stay), then spend and
     headcount rows above the largest surviving id. Returns that id (0 if none)."""
-    cut = _date(cutoff).replace(day=1)
-    if store.partition_by(TRAINING) == "date_predict" and cut == _date(cutoff):
+    cut = _date(cutoff)
+    if store.partition_by(TRAINING) == "date_predict" and cut.day == 1:
         kept = store.drop_partitions_from(TRAINING, cut.isoformat())
     else:
         kept = store.rewrite(TRAINING, delete_where(store.read(TRAINING),
@@ -175,17 +175,22 @@ def append_evolving(store: TableStore, name: str, batch: DataFrame, keys=SPEND_K
 
 
 def refresh_monthly(store: TableStore, fact: DataFrame, loyalty: DataFrame, as_of, months: int = 2) -> DataFrame:
-    """Redo the last ``months`` months of snapshots: roll back from the cutoff,
-    then append new training, spend (widening if needed) and headcount rows whose
+    """Redo the last ``months`` months of snapshots: compute them, roll
+    back from the cutoff, and append new training, spend (widening if needed) and headcount rows whose
     ids continue above the surviving maximum. Rerunning repairs a partial run."""
     cutoff = _date(as_of).replace(day=1)
     for _ in range(months - 1):
         cutoff = previous_month_start(cutoff)
-    if not store.exists(TRAINING):
-        mark = 0
-    else:
-        mark = rollback_snapshots(store, cutoff)
-    training, spend, headcount = monthly.monthly_tables(fact, loyalty, as_of, idx_offset=mark, since=cutoff)
+    mark = 0
+    if store.exists(TRAINING):
+        mark = _max_idx(delete_where(store.read(TRAINING), F.col("date_predict") >= F.lit(cutoff.isoformat()).cast("date")))
+    training, spend, headcount = (materialize(t) for t in monthly.monthly_tables(fact, loyalty, as_of, idx_offset=mark, since=cutoff))
+    if store.exists(TRAINING):
+        rollback_snapshots(store, cutoff)
+    else:  # an earlier first run may have stopped before it published any snapshots
+        for name in (SPEND, HEADCOUNT):
+            if store.exists(name):
+                store.delete_above(name, "idx", 0)
     append_evolving(store, SPEND, spend)
     if store.exists(HEADCOUNT):
         store.append(HEADCOUNT, headcount, key_range="idx")

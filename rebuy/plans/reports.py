@@ -111,11 +111,13 @@ def _flag_member(df: DataFrame, col: str, members: DataFrame, flag: str) -> Data
 
 
 def serial_match_rates(fact: DataFrame, history: DataFrame, base: DataFrame) -> DataFrame:
-    lines = fact.where(F.col("base_model").isNotNull()).select("year", "serialnumber_fuzzy")
+    """Per year of the fact, device lines and how many of their serials are known elsewhere."""
+    device = F.col("base_model").isNotNull()
+    lines = fact.select("year", device.alias("__device"), F.when(device, F.col("serialnumber_fuzzy")).alias("serialnumber_fuzzy"))
     lines = _flag_member(lines, "serialnumber_fuzzy", history.select("serialnumber"), "__h")
     lines = _flag_member(lines, "serialnumber_fuzzy", base.select("serialnumber"), "__b")
     return (lines.groupBy("year")
-            .agg(F.count("*").alias("device_lines"),
+            .agg(F.count_if("__device").alias("device_lines"),
                  F.count("serialnumber_fuzzy").alias("with_serial"),
                  F.sum("__h").cast("bigint").alias("in_history"),
                  F.sum("__b").cast("bigint").alias("in_base")))
@@ -137,7 +139,7 @@ def yearly_label_distribution(examples: DataFrame) -> DataFrame:
 
 
 def repurchase_rate_by_model(snapshots: DataFrame) -> DataFrame:
-    band = F.least(F.floor(F.col("gap_day") / AGE_BAND_YEARS), F.lit(MAX_AGE_BAND)).cast("int")
+    band = F.when(F.col("gap_day").isNotNull(), F.least(F.floor(F.col("gap_day") / AGE_BAND_YEARS), F.lit(MAX_AGE_BAND)).cast("int"))
     return (snapshots.groupBy("base_model", band.alias("age_band"))
             .agg(F.count("*").alias("snapshots"), F.count(F.when(F.col("label3") == 1, 1)).alias("rebuy_12"))
             .withColumn("rate", (F.col("rebuy_12") / F.col("snapshots")).cast("double")))

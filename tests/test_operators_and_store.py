@@ -164,3 +164,18 @@ def test_delete_above_drops_parts_by_recorded_range(spark, store):
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (5, "b")]
     out = store.delete_above("s", "idx", 3)
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a")]
+
+
+def test_interleaved_writers_cannot_drop_each_other(spark, store):
+    store.overwrite("t", spark.createDataFrame([(1,)], "x int"))
+    base = store._manifest("t")
+    store.append("t", spark.createDataFrame([(2,)], "x int"))
+    with pytest.raises(RuntimeError):
+        store._publish("t", store.schema("t"), base["parts"], None, base["version"])
+    assert sorted(r.x for r in store.read("t").collect()) == [1, 2]
+
+
+def test_mid_month_rollback_keeps_earlier_snapshots(spark, store):
+    rows = spark.sql("SELECT 1L idx, DATE'2020-12-01' date_predict UNION ALL SELECT 2L, DATE'2021-01-01'")
+    store.overwrite(pipelines.TRAINING, rows, partition_by="date_predict")
+    assert pipelines.rollback_snapshots(store, "2020-12-15") == 1
