@@ -70,7 +70,8 @@ def may_link(percent: int) -> Column:
 
 def parities_allow(percent: int) -> Column:
     """Each element that only one of two sets has flips one parity, so sets that link differ in few."""
-    flipped = F.aggregate(F.zip_with("parities", "other_parities", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, b: a + b)
+    differ = [F.bit_count(F.get("parities", F.lit(k)).bitwiseXOR(F.get("other_parities", F.lit(k)))) for k in range(PARITY_WORDS)]
+    flipped = sum((F.coalesce(d, F.lit(0)) for d in differ), F.lit(0))
     return (100 + percent) * flipped <= (100 - percent) * (F.col("n") + F.col("m"))
 
 
