@@ -98,8 +98,8 @@ def sale_lines_valid(src: Sources, since: str = EARLIEST, keep_quantity: bool =
     return lines.select(*cols)
 
 
-def fact_key_columns(lines: DataFrame) -> DataFrame:
-    """Derive the 25 descriptive fact columns from valid sale lines."""
+def fact_key_columns(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Derive the 25 descriptive fact columns from valid sale lines; columns in ``keep`` stay."""
     c = F.col
     lines = serials.with_serial_columns(lines)
     serial_cols = {k: c(k) for k in ("serialnumber_raw", "serialnumber_cut", "serialnumber_adj")}
@@ -127,7 +127,7 @@ def fact_key_columns(lines: DataFrame) -> DataFrame:
         "tier": c("tier"),
         "country": codes.country_of_company(c("company")),
     }
-    return lines.select(*[derived[k].alias(k) for k in FACT_KEY_COLUMNS])
+    return lines.select(*[derived[k].alias(k) for k in FACT_KEY_COLUMNS], *keep)
 
 
 def first_purchase_year(purchase_log: DataFrame) -> DataFrame:
@@ -162,3 +162,33 @@ def order_fact(src: Sources, since: str = EARLIEST, idx_offset: int = 0) -> Data
     order = [F.col(k).asc_nulls_first() for k in FACT_KEY_COLUMNS + ["partyid", "shoppartyid"]]
     numbered = dense_ids(resolved, order, name="idx", offset=idx_offset)
     return numbered.withColumn("serialnumber_fuzzy", F.col("serialnumber_adj")).select(*FACT_COLUMNS)
+
+
+def corrected_serials(src: Sources, corrections: DataFrame, since: str = EARLIEST) -> DataFrame:
+    """What the corrections of order lines say about each fact row made from those lines:
+    (fact_row, guess, contradictory), with the row's 25 descriptive columns as ``fact_row``.
+
+    The newest corrections to any of a row's lines count. ``guess`` is NULL where they
+    withdraw a serial or contradict each other; a correction without a date is the oldest.
+    """
+    by_line = corrections.select(F.col("client_key").alias("bpn"), F.col("orderdetailid").alias("line_guid"),
+                                 "serialnumber_guess", "correcteddate").distinct()
+    lines = sale_lines_valid(src, since).join(by_line, ["bpn", "line_guid"])
+    guess = F.col("serialnumber_guess")
+    by_date = (fact_key_columns(lines, ("serialnumber_guess", "correcteddate"))
+               .groupBy(F.struct(*FACT_KEY_COLUMNS).alias("fact_row"), "correcteddate")
+               .agg(F.min(guess).alias("low"), F.max(guess).alias("high"), F.bool_or(guess.isNull()).alias("withdrawn")))
+    newest = by_date.groupBy("fact_row").agg(F.max(F.struct("correcteddate", "low", "high", "withdrawn")).alias("newest"))
+    differ = F.coalesce((F.col("newest.low") != F.col("newest.high")) | F.col("newest.withdrawn"), F.lit(False))
+    return newest.select("fact_row", F.when(~differ, F.col("newest.low")).alias("guess"),
+                         (differ & F.col("newest.low").isNotNull()).alias("contradictory"))
+
+
+def with_corrected_serials(fact: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The fact with ``serialnumber_fuzzy`` as ``corrected_serials`` says, or the cleaned serial
+    where that gives none; rows whose lines were never corrected keep theirs."""
+    fixes = corrected.select("fact_row", F.col("guess").alias("__guess"))
+    joined = fact.join(fixes, F.struct(*FACT_KEY_COLUMNS) == F.col("fact_row"), "left")
+    final = F.when(F.col("fact_row").isNull(), F.col("serialnumber_fuzzy")).otherwise(
+        F.coalesce("__guess", "serialnumber_adj"))
+    return joined.select(*[final.alias(c) if c == "serialnumber_fuzzy" else F.col(c) for c in fact.columns])

@@ -49,8 +49,31 @@ def _max_idx(df: DataFrame) -> int:
 # ---- order fact ------------------------------------------------------------
 
 def build_order_fact(store: TableStore, src: Sources, since: str = fact_plan.EARLIEST) -> DataFrame:
-    """Write the fact, partitioned by completion month."""
-    return store.overwrite(FACT, fact_plan.order_fact(src, since), partition_by="completedate")
+    """Write the fact, partitioned by completion month, with stored serial corrections applied."""
+    return store.overwrite(FACT, _corrected(store, src, fact_plan.order_fact(src, since), since), partition_by="completedate")
+
+
+def _corrected(store: TableStore, src: Sources, fact: DataFrame, since: str = fact_plan.EARLIEST) -> DataFrame:
+    """``fact`` with the stored corrections to its order lines from ``since`` on."""
+    if not store.exists(CORRECTIONS):
+        return fact
+    return fact_plan.with_corrected_serials(fact, fact_plan.corrected_serials(src, store.read(CORRECTIONS), since))
+
+
+def load_serial_corrections(store: TableStore, src: Sources, corrections: DataFrame) -> DataFrame:
+    """Store newly delivered corrections of order lines and apply all stored ones to the fact.
+
+    Corrections name order lines, not fact ids, so later refreshes put them on the same
+    lines again, and one that came before its line waits for it. Loading a delivery twice
+    changes nothing. ``fact.corrected_serials`` reports corrections that contradict each other.
+    """
+    delivered = corrections.select("orderdetailid", "client_key", "serialnumber_guess", "correcteddate").distinct()
+    if store.exists(CORRECTIONS):
+        store.append(CORRECTIONS, delivered.subtract(store.read(CORRECTIONS)))
+    else:
+        store.overwrite(CORRECTIONS, delivered)
+    current = store.read(FACT)
+    return publish_changed_months(store, FACT, current, materialize(_corrected(store, src, current)), ["serialnumber_fuzzy"])
 
 
 def apply_serial_corrections(fact: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -96,14 +119,12 @@ def correct_serials(store: TableStore, corrections: DataFrame) -> DataFrame:
 def refresh_order_fact(store: TableStore, src: Sources, as_of) -> DataFrame:
     """Reload the fact from the previous month's start: the months from the cutoff
     are replaced by a fresh build in one publish; ids continue above the largest
-    surviving id; stored corrections are re-applied to the reloaded rows."""
+    surviving id; stored corrections are re-applied to the lines they name."""
     cutoff = previous_month_start(as_of)
     old = store.read(FACT)
     mark = _max_idx(old.where(F.col("completedate") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")))
     fresh = fact_plan.order_fact(src, since=cutoff.isoformat(), idx_offset=mark)
-    if store.exists(CORRECTIONS):
-        fresh = apply_serial_corrections(fresh, store.read(CORRECTIONS))
-    return store.replace_partitions_from(FACT, fresh, cutoff.isoformat())
+    return store.replace_partitions_from(FACT, _corrected(store, src, fresh, cutoff.isoformat()), cutoff.isoformat())
 
 
 # ---- device and shop tables ------------------------------------------------
@@ -228,8 +249,6 @@ def daily_refresh(store: TableStore, src: Sources, as_of) -> DataFrame:
         refresh_order_fact(store, src, as_of)
     else:
         build_order_fact(store, src)
-    if store.exists(CORRECTIONS):
-        correct_serials(store, store.read(CORRECTIONS))
     fact = store.read(FACT)
     history = reload_device_history(store, src)
     base = reload_installed_base(store, src)

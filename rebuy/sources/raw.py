@@ -65,6 +65,9 @@ SCHEMAS: dict[str, T.StructType] = {
 
 SOURCE_TABLES = tuple(SCHEMAS)
 
+#: Corrected device serials, delivered now and then beside the extracts.
+SERIAL_CORRECTIONS = _schema(("orderdetailid", S), ("client_key", S), ("serialnumber_guess", S), ("correcteddate", TS))
+
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw extract ``<folder>/<name>.parquet`` with its declared schema."""
