@@ -13,11 +13,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round links every node's larger neighbours, then its smaller ones, to the
     smallest neighbour it knows, until only stars are left: a logarithmic number of
-    rounds, with work in proportion to the edges, however large a component is.
+    rounds, with work in proportion to the edges, however large a component is. Edges
+    that are stars already, such as components found earlier, need no round.
     """
     links = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
-    before = None
-    while True:
+    while not only_stars(links):
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")).withColumnRenamed("a", "node")
         larger = both.join(lowest, F.col("a") == F.col("node")).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -25,8 +25,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         smaller = larger.join(smallest, F.col("a") == F.col("node")).select("a", "b", "low")
         links = materialize(smaller.select("a", F.col("low").alias("b")).union(smaller.select(F.col("b").alias("a"), F.col("low").alias("b")))
                                    .where("a > b").distinct())
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            nodes = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-            return nodes.union(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        before = state
+    nodes = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return nodes.union(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def only_stars(links: DataFrame) -> bool:
+    """Whether every larger node ``a`` links to one smaller node ``b`` that links to none below it."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down + up > 1 and down > 0").count() == 0

@@ -100,7 +100,7 @@ def link_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
         (100 + percent) * (F.col("n") - F.col("at")) >= percent * (F.col("n") + nearest)).drop("members", "shortest"))
     active = postings.select("key").distinct()
     sets = materialize(sets.join(active, "key", "left_semi"))
-    edges, components = None, postings.select(F.col("key").alias("node"), F.col("key").alias("component")).limit(0)
+    components = postings.select(F.col("key").alias("node"), F.col("key").alias("component")).limit(0)
     for step in range(CENTRE_ROUNDS + 1):
         known = (postings.join(components.withColumnRenamed("node", "key"), "key", "left")
                          .withColumn("component", F.coalesce("component", "key")))
@@ -126,8 +126,7 @@ def link_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
             met = apart.drop("centre").join(others, (F.col("gram") == F.col("other_gram")) & new & may_link(percent) & parities_allow(percent))
         pairs = met.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
         found = materialize(verified(pairs, sets, percent))
-        edges = found if edges is None else edges.union(found)
-        components = connected_components(edges)
+        components = connected_components(found.union(components))
     return components
 
 
