@@ -9,7 +9,8 @@ id, then line) stays and later ones go.
 
 Edits count UTF-8 bytes. Lines under ``LEAST_BYTES`` are too short to call a copy and
 stay; from ``NEAR_BYTES`` on, near copies count. Null texts stay null, texts whose lines
-all go become empty, and repeated documents lose their repeated lines like any others.
+all go become empty, and repeated documents lose their repeated lines like any others. Rows
+that agree in id and text are one document, and keep the same lines.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from rebuy.llm.columns import add_from_text, named
 from rebuy.llm.shared import MOST_SENT, Owners, shared_elements
-from rebuy.llm.tokens import Texts, Words, mix, prefix_hashes, span_hashes, words
+from rebuy.llm.tokens import Texts, Words, blocks, mix, span_hashes, words
 from rebuy.operators.relational import bounded_broadcast, materialize
 
 EDITS = 2
@@ -33,6 +35,8 @@ NEAR_BYTES = 40
 
 _LINE = np.ones(256, dtype=bool)
 _LINE[0x0A] = False
+#: One of 64 bits for every pair of bytes.
+_PAIR_BIT = np.uint64(1) << (mix(np.arange(1 << 16, dtype=np.uint64)) >> np.uint64(58))
 
 
 def text_lines(texts: Texts, least: int) -> tuple[Words, np.ndarray]:
@@ -49,16 +53,16 @@ def per_text(found: Words, chosen: np.ndarray, **columns: pa.Array) -> pa.Array:
 
 def letter_pairs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64 parities of letter pairs: each edit changes at most four."""
-    pair = data[:-1].astype(np.uint64) * np.uint64(257) + data[1:]
-    bits = np.uint64(1) << (mix(pair) >> np.uint64(58))
-    total = np.concatenate([np.zeros(1, dtype=np.uint64), np.bitwise_xor.accumulate(bits)])
+    total = np.zeros(max(len(data), 1), dtype=np.uint64)
+    np.bitwise_xor.accumulate(_PAIR_BIT[data[:-1].astype(np.uint16) << 8 | data[1:]], out=total[1:])
     return total[ends - 1] ^ total[starts]
 
 
-def segment_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int = EDITS) -> np.ndarray:
+def segment_keys(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int = EDITS) -> np.ndarray:
     """For each line, the hashes of all substrings that could be a segment of a line up to
-    ``edits`` shorter or equally long; its own segments are among them."""
-    prefix, length, keys = prefix_hashes(data), ends - starts, []
+    ``edits`` shorter or equally long; its own segments are among them. ``prefix`` has the
+    prefix hashes of the block that holds the lines."""
+    length, keys = ends - starts, []
     for shorter in range(edits + 1):
         other = length - shorter
         for i in range(edits + 1):
@@ -76,7 +80,7 @@ def line_owners(_: np.ndarray, texts: Texts) -> Owners:
     _, first = np.unique(found.hashes[chosen], return_index=True)
     chosen = chosen[first]
     starts, ends = found.starts[chosen], found.ends[chosen]
-    keys = segment_keys(texts.data, starts, ends)
+    keys = segment_keys(found.prefix, starts, ends)
     return Owners({"line": found.hashes[chosen], "size": ends - starts, "pairs": letter_pairs(texts.data, starts, ends)},
                   list(keys))
 
@@ -106,8 +110,13 @@ def within_edits(a: bytes, b: bytes, most: int = EDITS) -> bool:
     return bool(reached[most] >> (len(a) - len(b) + most) & 1)
 
 
-def near_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Pairs (a, b) of different lines within ``EDITS`` edits, by line hash."""
+def row_key(doc_id: str, text: str) -> Column:
+    """A document by id and text, so that rows which repeat an id, or have none, stay apart."""
+    return F.xxhash64(named(doc_id), named(text))
+
+
+def near_lines(docs: DataFrame, doc_id: str, text: str, firsts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different lines within ``EDITS`` edits, by line hash; ``firsts`` tells where each line stands."""
     lines = shared_elements(docs, doc_id, text, line_owners, ["line", "size", "pairs"], 0.05)
     postings = materialize(lines.where(F.size("shared") > 0).select("line", "size", "pairs", F.explode("shared").alias("segment")).distinct())
     other = postings.select(F.col("segment").alias("other_segment"), F.col("line").alias("b"), F.col("size").alias("other_size"),
@@ -117,21 +126,11 @@ def near_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     pairs = materialize(postings.join(other, (F.col("segment") == F.col("other_segment")) & close)
                                 .select(F.col("line").alias("a"), "b").distinct())
     wanted = bounded_broadcast(materialize(pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct()), MOST_SENT)
-
-    def content(texts: Texts) -> dict[str, pa.Array]:
-        found, chosen = text_lines(texts, NEAR_BYTES)
-        edge = np.zeros(len(texts.data) + 1, dtype=np.int8)
-        edge[found.starts[chosen]] += 1
-        edge[found.ends[chosen]] -= 1
-        data = texts.data[np.cumsum(edge[:-1], dtype=np.int8) > 0]
-        at = np.concatenate([[0], np.cumsum((found.ends - found.starts)[chosen])]).astype(np.int32)
-        content = pa.StringArray.from_buffers(len(chosen), pa.py_buffer(at), pa.py_buffer(data))
-        return {"lines": per_text(found, chosen, line=pa.array(found.hashes[chosen].view(np.int64)), content=content)}
-
-    fields = ArrayType(StructType([StructField("line", LongType()), StructField("content", StringType())]))
-    every = add_from_text(docs.select(named(text).alias("text")), "text", StructType([StructField("lines", fields)]), content).drop("text")
-    texts = (every.select(F.explode("lines").alias("l")).select("l.line", "l.content")
-                  .join(wanted, F.col("line") == F.col("wanted"), "left_semi").groupBy("line").agg(F.first("content").alias("content")))
+    places = materialize(firsts.join(wanted, F.col("line") == F.col("wanted"), "left_semi").select("line", "first.row", "first.number"))
+    holders = bounded_broadcast(places.select("row").distinct(), MOST_SENT)
+    texts = (docs.select(row_key(doc_id, text).alias("row"), named(text).alias("text")).join(holders, "row", "left_semi")
+                 .select("row", F.posexplode(F.split("text", "\n", -1)).alias("number", "content"))
+                 .join(bounded_broadcast(places, MOST_SENT), ["row", "number"]).select("line", "content").dropDuplicates(["line"]))
     texts = materialize(texts)
     both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("content").alias("one")), "a")
                  .join(texts.select(F.col("line").alias("b"), F.col("content").alias("two")), "b").select("a", "b", "one", "two"))
@@ -146,7 +145,7 @@ def near_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, gone): the numbers, from 0, of each document's lines that repeat an earlier line."""
+    """(row, gone): the numbers, from 0, of each document's lines that repeat an earlier line, by ``row_key``."""
     def numbered(texts: Texts) -> dict[str, pa.Array]:
         found, chosen = text_lines(texts, LEAST_BYTES)
         ends = np.concatenate([[0], np.cumsum(texts.data == 0x0A)])
@@ -155,31 +154,72 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         return {"lines": per_text(found, chosen, number=pa.array(number.astype(np.int32)), line=pa.array(found.hashes[chosen].view(np.int64)))}
 
     fields = ArrayType(StructType([StructField("number", IntegerType()), StructField("line", LongType())]))
-    rows = docs.select(named(doc_id).alias("doc_id"), named(text).alias("text"))
+    rows = docs.select(named(doc_id).alias("doc_id"), row_key(doc_id, text).alias("row"), named(text).alias("text"))
     found = add_from_text(rows, "text", StructType([StructField("lines", fields)]), numbered).drop("text")
-    found = materialize(found.select("doc_id", F.explode("lines").alias("l")).select("doc_id", "l.number", "l.line"))
-    firsts = materialize(found.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count(F.lit(1)).alias("times")))
-    near = near_lines(docs, doc_id, text)
+    found = materialize(found.select("doc_id", "row", F.explode("lines").alias("l")).select("doc_id", "row", "l.number", "l.line"))
+    firsts = materialize(found.groupBy("line").agg(F.min(F.struct("doc_id", "row", "number")).alias("first"), F.count(F.lit(1)).alias("times")))
+    near = near_lines(docs, doc_id, text, firsts)
     place = firsts.select(F.col("line").alias("a"), F.col("first").alias("a_first"))
     late = (near.join(place, "a").join(place.toDF("b", "b_first"), "b")
                 .select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("line"), F.lit(True).alias("late")).distinct())
     judged = firsts.join(late, "line", "left").where("times > 1 or late").select("line", "first", "late")
-    gone = found.join(judged, "line").where(F.coalesce("late", F.lit(False)) | (F.struct("doc_id", "number") != F.col("first")))
-    return gone.groupBy("doc_id").agg(F.collect_set("number").alias("gone"))
+    # Sent to every task, a line that stands in many documents needs no task of its own.
+    judged = bounded_broadcast(materialize(judged), MOST_SENT)
+    gone = found.join(judged, "line").where(F.coalesce("late", F.lit(False)) | ~F.struct("doc_id", "row", "number").eqNullSafe(F.col("first")))
+    return gone.groupBy("row").agg(F.collect_set("number").alias("gone"))
+
+
+def without_lines(texts: Texts, owner: np.ndarray, number: np.ndarray) -> pa.Array:
+    """The texts without line ``number`` of text ``owner``, for all such pairs."""
+    breaks = np.flatnonzero(texts.data == 0x0A)
+    first = np.searchsorted(breaks, texts.starts) + np.arange(len(texts))
+    starts, ends = np.sort(np.concatenate([texts.starts, breaks + 1])), np.sort(np.concatenate([breaks, texts.ends]))
+    kept = np.ones(len(starts), dtype=bool)
+    kept[first[owner] + number] = False
+    text = np.repeat(np.arange(len(texts)), np.diff(first, append=len(starts)))
+    rank = np.cumsum(kept)
+    # Every line but the first that stays in its text keeps the break before it.
+    starts = starts - (rank - (rank - kept)[first][text] > 1)
+    kept &= starts < ends
+    edge = np.zeros(len(texts.data) + 1, dtype=np.int8)
+    edge[starts[kept]] += 1
+    edge[ends[kept]] -= 1
+    size = np.bincount(text[kept], weights=(ends - starts)[kept], minlength=len(texts)).astype(np.int64)
+    offsets = np.concatenate([[0], np.cumsum(size)])
+    data = texts.data[np.cumsum(edge[:-1], dtype=np.int8) > 0]
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``; all other columns stay as they are."""
-    gone = bounded_broadcast(materialize(repeated_lines(docs, doc_id, text).withColumnRenamed("doc_id", "__id")), MOST_SENT)
-    lines = F.split(named(text), "\n", -1)
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("gone", i)), "\n")
-    joined = docs.drop("gone").join(gone, named(doc_id) == F.col("__id"), "left")
-    return joined.select(*[F.when(F.col("gone").isNull(), named(c)).otherwise(kept).alias(c) if c == text else named(c) for c in docs.columns])
+    gone = bounded_broadcast(materialize(repeated_lines(docs, doc_id, text)), MOST_SENT)
+    at, plain = docs.columns.index(text), [f"c{i}" for i in range(len(docs.columns))]
+    rows = docs.select(*[named(c).alias(p) for c, p in zip(docs.columns, plain, strict=True)], row_key(doc_id, text).alias("row"))
+    rows = rows.join(gone, "row", "left").select(*plain, "gone")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            old, numbers = batch.column(at), batch.column(len(plain))
+            parts = [old.slice(0, 0)]
+            for block in blocks(old):
+                part, lists = (c.slice(block.first, len(block)) for c in (old, numbers))
+                if lists.null_count < len(lists):
+                    times = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+                    new = without_lines(block, np.repeat(np.arange(len(block)), times), lists.flatten().to_numpy(zero_copy_only=False))
+                    part = pc.if_else(lists.is_valid(), new.cast(old.type), part)
+                parts.append(part)
+            columns = batch.columns[:len(plain)]
+            columns[at] = pa.concat_arrays(parts)
+            yield pa.RecordBatch.from_arrays(columns, names=plain)
+
+    return rows.mapInArrow(cut, rows.drop("gone").schema).toDF(*docs.columns)
 
 
 def line_report(docs: DataFrame) -> DataFrame:
     """Per document: its lines, how many of them repeat an earlier one, and the text without those."""
-    count = lambda c: F.when(F.length(c) > 0, F.size(F.split(c, "\n", -1))).otherwise(0).cast("long")
-    rows = docs.select("doc_id", "text", F.coalesce(count(F.col("text")), F.lit(0)).alias("n_lines"))
-    left = drop_repeated_lines(rows)
-    return left.select("doc_id", "n_lines", (F.col("n_lines") - F.coalesce(count(F.col("text")), F.lit(0))).alias("n_removed"), "text")
+    def count(text: Column) -> Column:
+        breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))
+        return F.when(F.octet_length(text) > 0, breaks + 1).otherwise(0).cast("long")
+
+    left = drop_repeated_lines(docs.select("doc_id", "text", count(F.col("text")).alias("n_lines")))
+    return left.select("doc_id", "n_lines", (F.col("n_lines") - count(F.col("text"))).alias("n_removed"), "text")

@@ -86,12 +86,14 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Texts]:
 
 @dataclass
 class Words:
-    """Words of a block of texts: byte spans, hashes, and where each text's words begin."""
+    """Words of a block of texts: byte spans, hashes, where each text's words begin, and the
+    block's ``prefix_hashes``."""
 
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
     bounds: np.ndarray
+    prefix: np.ndarray
 
     def of(self, i: int) -> slice:
         return slice(int(self.bounds[i]), int(self.bounds[i + 1]))
@@ -120,8 +122,9 @@ def words(texts: Texts, alphabet: np.ndarray = SPACED, lower: bool = True) -> Wo
     begins[texts.starts[full]] = inside[1:-1][texts.starts[full]]
     stops[texts.ends[full] - 1] = inside[1:-1][texts.ends[full] - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    hashes = span_hashes(prefix_hashes(data), starts, ends)
-    return Words(starts, ends, hashes, np.append(np.searchsorted(starts, texts.starts), len(starts)))
+    prefix = prefix_hashes(data)
+    bounds = np.append(np.searchsorted(starts, texts.starts), len(starts))
+    return Words(starts, ends, span_hashes(prefix, starts, ends), bounds, prefix)
 
 
 def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
