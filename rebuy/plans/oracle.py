@@ -16,7 +16,9 @@ HERE = Path(__file__).parent
 # Fragment -> fragments it reads, in dependency order.
 DEPENDS: dict[str, list[str]] = {
     "sale_lines_valid": [],
-    "order_fact": ["sale_lines_valid"],
+    "serial_forms": [],
+    "clean_serials": ["serial_forms"],
+    "order_fact": ["sale_lines_valid", "serial_forms"],
     "monthly_snapshots": ["order_fact"],
     "spend_by_bucket": ["order_fact", "monthly_snapshots"],
     "shop_headcount": ["order_fact", "monthly_snapshots"],
