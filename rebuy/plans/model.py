@@ -2,9 +2,10 @@
 
 Features are the training table's numeric columns, the wide spend columns and
 the shop headcount buckets, joined on the snapshot id (missing spend and
-headcount are 0). Snapshots are split by date: earlier ones train the model,
-the following year is held out to measure it, and the latest ones -- whose
-12-month labels are not complete yet -- are only scored. Training is Spark ML
+headcount are 0). Snapshots are split by date: one year is held out to measure
+the model, and those whose 12-month labels end before that year train it. The
+year between, whose labels look into the held-out one, and the latest snapshots,
+whose labels are not complete yet, are only scored. Training is Spark ML
 logistic regression, so it runs distributed over the snapshots.
 """
 
@@ -15,12 +16,15 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TRAIN_END = "2021-01-01"
+from rebuy.operators.relational import materialize
+
+TEST_START = "2021-01-01"
 TEST_END = "2022-01-01"
 LABEL = "label3"
+LABEL_MONTHS = 12
 TRAINING_FEATURES = ["gap_day", "tier", "di_purchased", "loyalty", "item_price", "update_count",
                      "last_update_distance", "update_frequency", "has_serial"]
 HEADCOUNT_FEATURES = ["tech_0", "tech_1", "tech_2", "tech_3"]
@@ -37,13 +41,18 @@ def feature_table(training: DataFrame, spend: DataFrame, headcount: DataFrame) -
     return joined.na.fill(0.0, subset=spend_cols + HEADCOUNT_FEATURES), features
 
 
-def train_and_score(features: DataFrame, columns: list[str], train_end: str = TRAIN_END,
+def split_by_date(day: Column, test_start: str, test_end: str) -> Column:
+    """'train' if the label's months end by ``test_start``, 'test' in the held-out time, else 'score'."""
+    start, end = (F.lit(d).cast("date") for d in (test_start, test_end))
+    return (F.when(F.add_months(day, LABEL_MONTHS) <= start, "train")
+             .when((day >= start) & (day < end), "test").otherwise("score"))
+
+
+def train_and_score(features: DataFrame, columns: list[str], test_start: str = TEST_START,
                     test_end: str = TEST_END) -> DataFrame:
-    """Fit on snapshots before ``train_end``; score all snapshots; report the
-    held-out AUC of ``[train_end, test_end)`` on every row."""
-    split = (F.when(F.col("date_predict") < F.lit(train_end).cast("date"), "train")
-             .when(F.col("date_predict") < F.lit(test_end).cast("date"), "test").otherwise("score"))
-    data = features.withColumn("split", split)
+    """Fit on snapshots whose labels are known by ``test_start``; score all snapshots;
+    report the held-out AUC of ``[test_start, test_end)`` on every row."""
+    data = materialize(features.withColumn("split", split_by_date(F.col("date_predict"), test_start, test_end)))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=columns, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
