@@ -44,7 +44,8 @@ def upgrade_positives(fact: DataFrame, first_year: int = FIRST_YEAR, with_ids: b
     devs = fact.where(F.col("base_model").isNotNull())
     numbered = ordinal_within(devs, ["partyid"], [F.col("completedate").asc_nulls_last(),
                                                   F.col("item_sku").asc_nulls_last(),
-                                                  F.col("serialnumber_fuzzy").asc_nulls_last()], name="rn")
+                                                  F.col("serialnumber_fuzzy").asc_nulls_last(),
+                                                  *[F.col(c).asc_nulls_last() for c in ID_COLS]], name="rn")
     kept = numbered.where((F.col("rn") >= 2) & (F.year("completedate") >= first_year))
     year = F.year("completedate")
     cols = ["partyid", "rn", "completedate", year.alias("year_predict"),
