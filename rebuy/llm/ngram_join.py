@@ -154,7 +154,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id, with all
-    its columns. Rows that repeat an id are one document."""
-    found = components_by_id(docs, doc_id, text, percent).where("doc_id != component_id")
-    gone = bounded_broadcast(materialize(found.select(F.col("doc_id").alias("__gone"))), MOST_SENT)
-    return docs.join(gone, named(doc_id) == F.col("__gone"), "left_anti")
+    its columns. Rows that repeat an id or have none are documents of their own."""
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()))
+    later = materialize(components_by_id(rows, "__row", text, percent).where("doc_id != component_id")
+                        .select(F.col("doc_id").alias("member"), "component_id"))
+    members = later.union(later.select("component_id", "component_id").distinct())
+    ids = rows.select("__row", named(doc_id).alias("id"))
+    members = materialize(ids.join(bounded_broadcast(members, MOST_SENT), F.col("__row") == F.col("member")).select("component_id", "id", "member"))
+    kept = members.groupBy("component_id").agg(F.min(F.struct("id", "member")).alias("kept"))
+    gone = members.join(bounded_broadcast(kept, MOST_SENT), "component_id").where("member != kept.member")
+    gone = bounded_broadcast(materialize(gone.select(F.col("member").alias("__gone"))), MOST_SENT)
+    return rows.join(gone, F.col("__row") == F.col("__gone"), "left_anti").drop("__row")
