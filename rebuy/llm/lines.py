@@ -1,37 +1,54 @@
 """Remove lines that repeat, exactly or within a few edits, anywhere in the corpus.
 
-Two lines within ``EDITS`` edits of each other share a piece unchanged: cut into
-``EDITS + 1`` segments, at least one segment of the one stands in the other, at nearly
-the same place. Every line therefore looks up its substrings where segments of a line of
-similar length could lie; lines that share a segment and differ in few letter pairs are
-compared by a banded bit-parallel edit distance. The earliest of such lines (by document
-id, then line) stays and later ones go.
-
-Edits count UTF-8 bytes. Lines under ``LEAST_BYTES`` are too short to call a copy and
-stay; from ``NEAR_BYTES`` on, near copies count. Null texts stay null, texts whose lines
+How many edits count as few grows with the line: one or two bytes, or one word in about
+``RUN_WORDS``. Two lines within k edits of each other share a piece unchanged, which finds them:
+
+- Bytes: cut into k + 1 segments, at least one segment of the one line stands in the other,
+  at nearly the same place. Every line looks up its substrings where segments of a line of
+  similar length could lie.
+- Words: k edits leave a run of ``RUN_WORDS`` words as it was. Every line keeps the smallest
+  hash of short word groups in each such run, so that lines with a common run have one in common.
+
+Lines that share a piece and differ in few letter pairs or words are compared by their edit
+distance. The earliest of such lines (by document id, then line) stays and later ones go. Each
+line is first compared with the earliest one that shares a piece; only those that stay are
+compared with all others.
+
+Byte edits count UTF-8 bytes. Lines under ``LEAST_BYTES`` are often equal by chance, so they go
+only if ``SHORT_DOCUMENTS`` documents have them. Empty lines stay. Null texts stay null, texts whose lines
 all go become empty, and repeated documents lose their repeated lines like any others. Rows
 that agree in id and text are one document, and keep the same lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from rebuy.llm.columns import add_from_text, named
 from rebuy.llm.shared import MOST_SENT, Owners, shared_elements
-from rebuy.llm.tokens import Texts, Words, blocks, mix, span_hashes, words
+from rebuy.llm.tokens import Texts, Words, blocks, mix, ngrams, span_hashes, words
 from rebuy.operators.relational import bounded_broadcast, materialize
 
 EDITS = 2
 LEAST_BYTES = 20
+#: Shorter lines may differ by one byte, others by ``EDITS``.
 NEAR_BYTES = 40
+#: So many documents make a line under ``LEAST_BYTES`` a repeated one.
+SHORT_DOCUMENTS = 10
+#: A line of n times as many words may differ by n - 1 words.
+RUN_WORDS = 10
+#: Words that are hashed together to find common runs.
+GROUP_WORDS = 5
+#: Parities of a line's words, kept as 64-bit numbers.
+PARITIES = [f"parity{k}" for k in range(4)]
+SHAPE = ["line", "size", "pairs", "words", *PARITIES]
 
 _LINE = np.ones(256, dtype=bool)
 _LINE[0x0A] = False
@@ -58,56 +75,93 @@ def letter_pairs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return total[ends - 1] ^ total[starts]
 
 
-def segment_keys(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int = EDITS) -> np.ndarray:
-    """For each line, the hashes of all substrings that could be a segment of a line up to
-    ``edits`` shorter or equally long; its own segments are among them. ``prefix`` has the
-    prefix hashes of the block that holds the lines."""
-    length, keys = ends - starts, []
-    for shorter in range(edits + 1):
-        other = length - shorter
-        for i in range(edits + 1):
-            begin, size = i * other // (edits + 1), (i + 1) * other // (edits + 1) - i * other // (edits + 1)
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                at = starts + np.clip(begin + shift, 0, length - size)
-                place = mix((other * (edits + 1) + i).astype(np.uint64))
-                keys.append(mix(span_hashes(prefix, at, at + size) ^ place))
-    return np.stack(keys, axis=1) if len(starts) else np.zeros((0, 1), dtype=np.uint64)
+def segment_keys(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each line, the hashes of all substrings that could be a segment of a line that is a few
+    bytes shorter or equally long, and which of them count; its own segments are among them.
+    ``prefix`` has the prefix hashes of the block that holds the lines."""
+    length, keys, valid = ends - starts, [], []
+    for edits, least, most in ((1, LEAST_BYTES, NEAR_BYTES), (EDITS, NEAR_BYTES, np.inf)):
+        for shorter in range(edits + 1):
+            other = length - shorter
+            for i in range(edits + 1):
+                begin, size = i * other // (edits + 1), (i + 1) * other // (edits + 1) - i * other // (edits + 1)
+                for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
+                    at = starts + np.clip(begin + shift, 0, length - size)
+                    place = mix((other * (EDITS + 1) + i).astype(np.uint64))
+                    keys.append(mix(span_hashes(prefix, at, at + size) ^ place))
+                    valid.append((least <= other) & (other < most))
+    return np.stack(keys, axis=1), np.stack(valid, axis=1)
+
+
+def run_keys(hashes: np.ndarray) -> np.ndarray:
+    """For each word, the smallest hash of the word groups in the run that begins there."""
+    groups = ngrams(hashes, GROUP_WORDS)
+    n = max(len(hashes) - RUN_WORDS + 1, 0)
+    return np.min([groups[k:k + n] for k in range(RUN_WORDS - GROUP_WORDS + 1)], axis=0) if n else groups[:0]
 
 
 def line_owners(_: np.ndarray, texts: Texts) -> Owners:
-    """The distinct longer lines of a block with their segment keys."""
-    found, chosen = text_lines(texts, NEAR_BYTES)
+    """The distinct longer lines of a block with the keys of their segments and word runs."""
+    found, chosen = text_lines(texts, LEAST_BYTES)
     _, first = np.unique(found.hashes[chosen], return_index=True)
     chosen = chosen[first]
     starts, ends = found.starts[chosen], found.ends[chosen]
-    keys = segment_keys(found.prefix, starts, ends)
-    return Owners({"line": found.hashes[chosen], "size": ends - starts, "pairs": letter_pairs(texts.data, starts, ends)},
-                  list(keys))
-
-
-def within_edits(a: bytes, b: bytes, most: int = EDITS) -> bool:
+    single = words(texts, lower=False)
+    begin, end = np.searchsorted(single.starts, starts), np.searchsorted(single.starts, ends)
+    runs, bit = run_keys(single.hashes), (single.hashes >> np.uint64(8)) % np.uint64(64 * len(PARITIES))
+    parity = np.zeros((len(chosen), 64 * len(PARITIES)), dtype=np.uint8)
+    elements = [key[valid] for key, valid in zip(*segment_keys(found.prefix, starts, ends), strict=True)]
+    for i in np.flatnonzero(end - begin >= 2 * RUN_WORDS):
+        parity[i] = np.bincount(bit[begin[i]:end[i]].astype(np.int64), minlength=parity.shape[1]) & 1
+        elements[i] = np.concatenate([elements[i], runs[begin[i]:end[i] - RUN_WORDS + 1]])
+    bits = np.packbits(parity, axis=1).view(np.uint64).reshape(len(chosen), len(PARITIES))
+    return Owners({"line": found.hashes[chosen], "size": ends - starts, "pairs": letter_pairs(texts.data, starts, ends), "words": end - begin}
+                  | {name: np.ascontiguousarray(bits[:, k]) for k, name in enumerate(PARITIES)}, [np.unique(e) for e in elements])
+
+
+def within_edits(a: Sequence, b: Sequence, most: int = EDITS) -> bool:
     """Whether ``a`` becomes ``b`` by at most ``most`` insertions, deletions and substitutions.
 
-    Bit t of ``reached[e]`` says that the first j + t - most bytes of ``a`` match the first j of
-    ``b`` with e edits; only the band of 2 * most + 1 diagonals is kept.
+    Bit i of ``up`` and ``down`` says whether the distance grows or falls from the first i items
+    of ``a`` to the first i + 1, for the items of ``b`` read so far.
     """
     if abs(len(a) - len(b)) > most:
         return False
-    band = (1 << (2 * most + 1)) - 1
-    reached = [((1 << (e + 1)) - 1) << most & band for e in range(most + 1)]
-    padded = b"\0" * most + a + b"\0" * (2 * most + 1)
-    for j, byte in enumerate(b):
-        same = 0
-        for t in range(2 * most + 1):
-            if padded[j + t] == byte and most <= j + t < most + len(a):
-                same |= 1 << t
-        new = [reached[0] & same]
-        for e in range(1, most + 1):
-            new.append((reached[e] & same | reached[e - 1] | reached[e - 1] >> 1 | new[e - 1] << 1) & band)
-        reached = new
-        if not reached[most]:
-            return False
-    return bool(reached[most] >> (len(a) - len(b) + most) & 1)
+    if not a or not b:
+        return True
+    places: dict = {}
+    for i, item in enumerate(a):
+        places[item] = places.get(item, 0) | 1 << i
+    full, last = (1 << len(a)) - 1, len(a) - 1
+    up, down, edits = full, 0, len(a)
+    for item in b:
+        same = places.get(item, 0)
+        level = (((same & up) + up) ^ up) | same
+        more, less = down | ~(level | up) & full, up & level
+        edits += (more >> last & 1) - (less >> last & 1)
+        more, less = (more << 1 | 1) & full, less << 1 & full
+        up, down = less | ~(same | down | more) & full, more & (same | down)
+    return edits <= most
+
+
+def nearly_equal(a: str, b: str) -> bool:
+    """Whether two lines differ by few bytes or few words for their length."""
+    one, two = a.encode(), b.encode()
+    if within_edits(one, two, EDITS if min(len(one), len(two)) >= NEAR_BYTES else 1):
+        return True
+    one, two = one.split(), two.split()
+    most = min(len(one), len(two)) // RUN_WORDS - 1
+    return most > 0 and within_edits(one, two, most)
+
+
+def may_be_near() -> Column:
+    """Filter on a line and ``other``: each edit changes lengths and parities by little."""
+    of = lambda name: F.col(f"other.{name}")
+    differ = lambda name: F.bit_count(F.col(name).bitwiseXOR(of(name)))
+    edits = F.when(F.least("size", of("size")) < NEAR_BYTES, 1).otherwise(EDITS)
+    changed = F.floor(F.least("words", of("words")) / RUN_WORDS) - 1
+    return (((F.abs(F.col("size") - of("size")) <= edits) & (differ("pairs") <= 4 * edits))
+            | ((changed > 0) & (F.abs(F.col("words") - of("words")) <= changed) & (sum(map(differ, PARITIES), F.lit(0)) <= 2 * changed)))
 
 
 def row_key(doc_id: str, text: str) -> Column:
@@ -116,15 +170,24 @@ def row_key(doc_id: str, text: str) -> Column:
 
 
 def near_lines(docs: DataFrame, doc_id: str, text: str, firsts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different lines within ``EDITS`` edits, by line hash; ``firsts`` tells where each line stands."""
-    lines = shared_elements(docs, doc_id, text, line_owners, ["line", "size", "pairs"], 0.05)
-    postings = materialize(lines.where(F.size("shared") > 0).select("line", "size", "pairs", F.explode("shared").alias("segment")).distinct())
-    other = postings.select(F.col("segment").alias("other_segment"), F.col("line").alias("b"), F.col("size").alias("other_size"),
-                            F.col("pairs").alias("other_pairs"))
-    close = ((F.col("line") < F.col("b")) & (F.abs(F.col("size") - F.col("other_size")) <= EDITS)
-             & (F.bit_count(F.col("pairs").bitwiseXOR(F.col("other_pairs"))) <= 4 * EDITS))
-    pairs = materialize(postings.join(other, (F.col("segment") == F.col("other_segment")) & close)
-                                .select(F.col("line").alias("a"), "b").distinct())
+    """The lines (line) that nearly equal an earlier one, by hash; ``firsts`` tells where each line stands first."""
+    lines = shared_elements(docs, doc_id, text, line_owners, SHAPE, 0.1).where(F.size("shared") > 0).dropDuplicates(["line"])
+    postings = materialize(lines.join(firsts.select("line", "first"), "line").select("first", *SHAPE, F.explode("shared").alias("segment")))
+    shape = F.struct("first", *SHAPE)
+    earliest = postings.groupBy("segment").agg(F.min(shape).alias("other"), F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    pair = [F.col("line").alias("a"), F.col("other.line").alias("b")]
+    earlier = (F.col("other.first") < F.col("first")) & may_be_near()
+    tried = materialize(postings.join(earliest, "segment").where(earlier).select(*pair).distinct())
+    late = materialize(verified(docs, doc_id, text, firsts, tried))
+    others = postings.select(F.col("segment").alias("other_segment"), shape.alias("other"))
+    left = postings.join(bounded_broadcast(late, MOST_SENT), "line", "left_anti")
+    pairs = left.join(others, (F.col("segment") == F.col("other_segment")) & earlier).select(*pair).distinct()
+    pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti"))
+    return late if pairs.isEmpty() else late.union(verified(docs, doc_id, text, firsts, pairs)).distinct()
+
+
+def verified(docs: DataFrame, doc_id: str, text: str, firsts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The lines ``a`` of the pairs (a, b) that nearly equal their ``b``, as (line)."""
     wanted = bounded_broadcast(materialize(pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct()), MOST_SENT)
     places = materialize(firsts.join(wanted, F.col("line") == F.col("wanted"), "left_semi").select("line", "first.row", "first.number"))
     holders = bounded_broadcast(places.select("row").distinct(), MOST_SENT)
@@ -133,36 +196,40 @@ def near_lines(docs: DataFrame, doc_id: str, text: str, firsts: DataFrame) -> Da
                  .join(bounded_broadcast(places, MOST_SENT), ["row", "number"]).select("line", "content").dropDuplicates(["line"]))
     texts = materialize(texts)
     both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("content").alias("one")), "a")
-                 .join(texts.select(F.col("line").alias("b"), F.col("content").alias("two")), "b").select("a", "b", "one", "two"))
+                 .join(texts.select(F.col("line").alias("b"), F.col("content").alias("two")), "b").select("a", "one", "two"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, two = (batch.column(i).to_pylist() for i in (2, 3))
-            near = [within_edits(x.encode(), y.encode()) for x, y in zip(one, two, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(near, type=pa.bool_()))
+            one, two = (batch.column(i).to_pylist() for i in (1, 2))
+            near = [nearly_equal(x, y) for x, y in zip(one, two, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(near, type=pa.bool_()))], names=["line"])
 
-    return both.mapInArrow(verify, "a long, b long")
+    return both.mapInArrow(verify, "line long").distinct()
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(row, gone): the numbers, from 0, of each document's lines that repeat an earlier line, by ``row_key``."""
     def numbered(texts: Texts) -> dict[str, pa.Array]:
-        found, chosen = text_lines(texts, LEAST_BYTES)
+        found, chosen = text_lines(texts, 1)
         ends = np.concatenate([[0], np.cumsum(texts.data == 0x0A)])
         owner = np.searchsorted(found.bounds, chosen, side="right") - 1
         number = ends[found.starts[chosen]] - ends[texts.starts[owner]]
-        return {"lines": per_text(found, chosen, number=pa.array(number.astype(np.int32)), line=pa.array(found.hashes[chosen].view(np.int64)))}
-
-    fields = ArrayType(StructType([StructField("number", IntegerType()), StructField("line", LongType())]))
+        new = np.zeros(len(chosen), dtype=bool)
+        new[np.unique(mix(found.hashes[chosen] + mix(owner.astype(np.uint64))), return_index=True)[1]] = True
+        short = found.ends[chosen] - found.starts[chosen] < LEAST_BYTES
+        return {"lines": per_text(found, chosen, number=pa.array(number.astype(np.int32)), line=pa.array(found.hashes[chosen].view(np.int64)),
+                                  new=pa.array(new), short=pa.array(short))}
+
+    fields = ArrayType(StructType([StructField("number", IntegerType()), StructField("line", LongType()),
+                                   StructField("new", BooleanType()), StructField("short", BooleanType())]))
     rows = docs.select(named(doc_id).alias("doc_id"), row_key(doc_id, text).alias("row"), named(text).alias("text"))
     found = add_from_text(rows, "text", StructType([StructField("lines", fields)]), numbered).drop("text")
-    found = materialize(found.select("doc_id", "row", F.explode("lines").alias("l")).select("doc_id", "row", "l.number", "l.line"))
-    firsts = materialize(found.groupBy("line").agg(F.min(F.struct("doc_id", "row", "number")).alias("first"), F.count(F.lit(1)).alias("times")))
-    near = near_lines(docs, doc_id, text, firsts)
-    place = firsts.select(F.col("line").alias("a"), F.col("first").alias("a_first"))
-    late = (near.join(place, "a").join(place.toDF("b", "b_first"), "b")
-                .select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("line"), F.lit(True).alias("late")).distinct())
-    judged = firsts.join(late, "line", "left").where("times > 1 or late").select("line", "first", "late")
+    found = materialize(found.select("doc_id", "row", F.explode("lines").alias("l")).select("doc_id", "row", "l.*"))
+    firsts = materialize(found.groupBy("line").agg(F.min(F.struct("doc_id", "row", "number")).alias("first"), F.count(F.lit(1)).alias("times"),
+                                                   F.count_if("new").alias("documents"), F.max("short").alias("short")))
+    late = near_lines(docs, doc_id, text, firsts).withColumn("late", F.lit(True))
+    repeated = F.when(F.col("short"), F.col("documents") >= SHORT_DOCUMENTS).otherwise(F.col("times") > 1)
+    judged = firsts.join(late, "line", "left").where(repeated | F.col("late")).select("line", "first", "late")
     # Sent to every task, a line that stands in many documents needs no task of its own.
     judged = bounded_broadcast(materialize(judged), MOST_SENT)
     gone = found.join(judged, "line").where(F.coalesce("late", F.lit(False)) | ~F.struct("doc_id", "row", "number").eqNullSafe(F.col("first")))
