@@ -2,12 +2,14 @@
 
 Patterns find assignments (``token = ...``), access keys and long hex strings, and
 other long mixed tokens as candidates. Every candidate value is hashed and counted
-over the whole corpus by distinct documents' repositories and owners. A value under
-many owners is a copied example; one under a single owner looks live. Other tokens
-are reported only when they look live, so the corpus decides what the patterns can't.
+over the whole corpus by the repositories and owners of distinct texts. A value in
+many repositories or under many owners is a copied example; one in few places looks
+live. Exact copies of a text count as one place, since copying a document says nothing
+about the credential in it. Other tokens are reported only when they look live, so the
+corpus decides what the patterns can't.
 
 All work is column expressions. Texts are read once and never shuffled; what moves is
-a row per candidate, pre-aggregated by (value, owner) before owners are counted.
+a row per candidate, pre-aggregated by (value, text) and (value, owner) before owners are counted.
 Null texts are empty, a null owner or repository counts as one of its own, and
 repeated document ids keep a row each.
 """
@@ -24,12 +26,13 @@ from rebuy.operators.relational import materialize
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12)
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-#: Long tokens with a digit that start where no token character stands before.
-MIXED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{20,}"
+#: Long tokens that start where no token character stands before.
+MIXED = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 BASE = ("assign", "access", "hex")
 KINDS = (*BASE, "owned")
-#: From so many owners on, a value is a widely copied example.
-COPIED_OWNERS = 2
+#: From so many repositories or so many owners on, a value is a widely copied example.
+COPIED_REPOSITORIES = 10
+COPIED_OWNERS = 5
 
 
 def mixed_enough(value: Column) -> Column:
@@ -46,27 +49,29 @@ def candidates(text: Column) -> Column:
 
 
 def value_owners(found: DataFrame) -> DataFrame:
-    """Per hashed value: distinct repositories and owners that hold it."""
-    held = found.select(F.explode(F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["value"])))).alias("hash"),
+    """Per hashed value: distinct repositories and owners that hold it, with one of each for equal texts."""
+    held = found.select(F.explode(F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["value"])))).alias("hash"), "copy",
                         F.coalesce(F.xxhash64("owner"), F.lit(0)).alias("owner"),
                         F.coalesce(F.xxhash64("repository"), F.lit(0)).alias("repository"))
-    pairs = held.groupBy("hash", "owner", "repository").agg(F.count(F.lit(1)).alias("documents"))
+    texts = held.groupBy("hash", "copy").agg(F.min(F.struct("owner", "repository")).alias("held"))
+    pairs = texts.select("hash", "held.*").distinct()
     owners = pairs.groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
     return owners.groupBy("hash").agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"))
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repository: str = "doc_id",
-                 owner: str = "source", copied_owners: int = COPIED_OWNERS) -> DataFrame:
+                 owner: str = "source", copied_repositories: int = COPIED_REPOSITORIES,
+                 copied_owners: int = COPIED_OWNERS) -> DataFrame:
     """One row per document: ``doc_id`` and ``spans``, an array of (start, kind, end,
     hash, repositories, owners, live), with only live-looking values of kind ``owned``."""
     rows = docs.select(named(doc_id).alias("doc_id"), named(repository).alias("repository"),
                        named(owner).alias("owner"), F.coalesce(named(text), F.lit("")).alias("text"))
-    found = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner",
+    found = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", F.xxhash64("text").alias("copy"),
                                     candidates(F.col("text")).alias("spans")))
     spans = (found.where(F.size("spans") > 0).select("row", F.explode("spans").alias("s"))
                   .select("row", "s.start", "s.kind", "s.end", F.xxhash64("s.value").alias("hash")))
     judged = (spans.join(value_owners(found), "hash")
-                   .withColumn("live", F.col("owners") < copied_owners)
+                   .withColumn("live", (F.col("repositories") < copied_repositories) & (F.col("owners") < copied_owners))
                    .where(F.col("live") | (F.col("kind") != "owned")))
     taken = F.collect_list(F.struct("start", "kind", "end", "hash", "repositories", "owners", "live"))
     by_row = judged.groupBy("row").agg(taken.alias("spans"))
