@@ -111,7 +111,7 @@ def count_bucket(table: pa.Table) -> pa.Table:
     return pa.table({"block": table["block"], "content": pa.array(answers, type=pa.binary())})
 
 
-def join_block(table: pa.Table, names: list[str], least_shared: float) -> pa.Table:
+def join_block(table: pa.Table, names: list[str], least_shared: float, least_owners: int) -> pa.Table:
     """One row per owner of a block, with its shared elements from rare to frequent."""
     content = [pickle.loads(x) for x in table["content"].to_pylist()]
     (_, columns, *own), = [c for c in content if c[0] == "own"]
@@ -124,7 +124,11 @@ def join_block(table: pa.Table, names: list[str], least_shared: float) -> pa.Tab
     of_common = times[~single][several][np.searchsorted(hashes[~single][several], common)] if len(common) else common.astype(np.uint32)
     element = np.concatenate([hashes[single], common])
     owner = np.concatenate([note[single] // 2, common_owner]).astype(np.int64)
-    order = np.lexsort((element, np.concatenate([times[single], of_common]), owner))
+    held_by = np.concatenate([times[single], of_common])
+    if least_owners > 2:
+        often = held_by >= least_owners
+        element, owner, held_by = element[often], owner[often], held_by[often]
+    order = np.lexsort((element, held_by, owner))
     n = len(columns[names[0]])
     held = np.bincount(owner, minlength=n)
     keep = held >= np.maximum(1, least_shared * columns["size"])
@@ -135,9 +139,9 @@ def join_block(table: pa.Table, names: list[str], least_shared: float) -> pa.Tab
 
 
 def shared_elements(docs: DataFrame, doc_id: str, text: str, find: Callable[[np.ndarray, Texts], Owners],
-                    names: list[str], per_byte: float, least_shared: float = 0.0) -> DataFrame:
+                    names: list[str], per_byte: float, least_shared: float = 0.0, least_owners: int = 2) -> DataFrame:
     """Rows of all owners: the 64-bit columns ``names`` (with ``size``, the number of
-    elements) and ``shared``, the elements that other owners have too, rarest first.
+    elements) and ``shared``, the elements that ``least_owners`` owners or more have, rarest first.
 
     ``find`` gets a block's document ids (``NO_ID`` for null) and texts. ``per_byte`` is about how many
     elements a byte of text gives. Owners that share less than ``least_shared`` of their
@@ -161,4 +165,4 @@ def shared_elements(docs: DataFrame, doc_id: str, text: str, find: Callable[[np.
     asked = rows.mapInArrow(send, "bucket long, block long, content binary")
     answered = asked.groupBy("bucket").applyInArrow(count_bucket, "block long, content binary")
     fields = StructType([*[StructField(c, LongType()) for c in names], StructField("shared", ArrayType(LongType()))])
-    return answered.groupBy("block").applyInArrow(lambda table: join_block(table, names, least_shared), fields)
+    return answered.groupBy("block").applyInArrow(lambda table: join_block(table, names, least_shared, least_owners), fields)
