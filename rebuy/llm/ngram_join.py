@@ -133,7 +133,7 @@ def link_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
 def components_by_id(docs: DataFrame, doc_id: str, text: str, percent: int) -> DataFrame:
     """``near_duplicates`` with ``NO_ID`` for null ids."""
     rows = materialize(shared_elements(docs, doc_id, text, shingle_sets, ["doc_id", "key", "size", *PARITIES], 0.2, percent / 100))
-    sets = rows.where(F.size("shared") > 0).select("key", F.col("size").alias("n"), "shared", F.array(*PARITIES).alias("parities"))
+    sets = rows.where(F.size("shared") > 0).select("key", F.col("size").alias("n"), "shared", F.array(*PARITIES).alias("parities")).dropDuplicates(["key"])
     linked = link_sets(sets, percent).withColumnRenamed("node", "key")
     documents = rows.select("doc_id", "key", "size")
     classes = documents.where("size > 0").groupBy("key").agg(F.min("doc_id").alias("first"))
