@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuy.llm import chat, decontamination, html, lines, mixing, ngram_join, pii, quality, secrets, spotsigs
+from rebuy.llm import chat, decontamination, html, lines, manifest, mixing, ngram_join, pii, quality, secrets, spotsigs
+from rebuy.llm.hard_negatives import hard_negatives as mine_negatives
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +66,15 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
                         decontamination.is_contaminated().alias("contaminated"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle proof for every document, checked against texts of which a fifth was tampered with."""
+    return manifest.tampering_report(table(spark, folder, "documents"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """The hardest negatives of every hundredth embedding, with a seventh of the labels moved on by one."""
+    vectors = table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_negatives(vectors.withColumn("label", moved), F.col("id") % 100 == 0)
