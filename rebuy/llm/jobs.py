@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuy.llm import chat, decontamination, html, lines, manifest, mixing, ngram_join, pii, quality, secrets, spotsigs
+from rebuy.llm import chat, decontamination, html, language, lines, manifest, mixing, ngram_join, pii, quality, secrets, spotsigs
 from rebuy.llm.hard_negatives import hard_negatives as mine_negatives
 
 
@@ -73,6 +73,11 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.tampering_report(table(spark, folder, "documents"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from the labelled ones."""
+    return language.language_report(table(spark, folder, "documents"))
+
+
 def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """The hardest negatives of every hundredth embedding, with a seventh of the labels moved on by one."""
     vectors = table(spark, folder, "embeddings")
