@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rebuy.operators.relational import materialize
 from rebuy.plans import devices, fact as fact_plan, loyalty as loyalty_plan, monthly, pipelines, reports, yearly
 from rebuy.plans import model, validation
 from rebuy.session import shared_dir
@@ -25,6 +26,11 @@ def _fact(spark, folder):
     return fact_plan.order_fact(load_sources(spark, folder))
 
 
+def _fact_rows(spark, folder):
+    """The fact without ids, for reports that read it once: nothing is sorted or staged."""
+    return fact_plan.fact_rows(load_sources(spark, folder))
+
+
 def _snapshots(spark, folder, as_of=monthly.DEFAULT_AS_OF):
     f = _fact(spark, folder)
     return f, monthly.monthly_snapshots(f, as_of)
@@ -229,22 +235,22 @@ def coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def device_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Device lines, buyers and revenue per month, model and country."""
-    return reports.device_sales_monthly(_fact(spark, folder))
+    return reports.device_sales_monthly(_fact_rows(spark, folder))
 
 
 def franchise_revenue_yearly(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, revenue, discounts, trade-ins and customers per franchise and year."""
-    return reports.franchise_revenue_yearly(_fact(spark, folder))
+    return reports.franchise_revenue_yearly(_fact_rows(spark, folder))
 
 
 def shop_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Buyers, lines, devices and spend per shop over the 365 days before the run date."""
-    return reports.shop_activity_summary(_fact(spark, folder))
+    return reports.shop_activity_summary(_fact_rows(spark, folder))
 
 
 def customer_tenure(spark: SparkSession, folder: str) -> DataFrame:
     """First and last order, lines, devices and active years per party."""
-    return reports.customer_tenure(_fact(spark, folder))
+    return reports.customer_tenure(_fact_rows(spark, folder))
 
 
 def serial_match_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,6 +301,22 @@ def sources_load_validated(spark: SparkSession, folder: str, root: str | None =
     return validation.load_validated(_store(spark, root), load_sources(spark, folder))
 
 
+def cash_customer_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales on cash and walk-in placeholder customers per franchise, which the strict address filter would drop."""
+    return reports.cash_customer_sales(fact_plan.sale_lines_valid(load_sources(spark, folder), keep=("placeholder",)))
+
+
+def device_replacement_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """How long owners keep each device model before they buy another device."""
+    return reports.device_replacement_curves(_fact_rows(spark, folder))
+
+
+def serial_corrections_propose(spark: SparkSession, folder: str) -> DataFrame:
+    """A correction for each mistyped device serial that nearly equals one known device of its franchise."""
+    src = load_sources(spark, folder)
+    return devices.propose_serials(materialize(fact_plan.fact_rows(src)), materialize(devices.device_history(src.device_status)))
+
+
 # ---- yearly examples ---------------------------------------------------------
 
 def upgrade_positives(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,6 +365,37 @@ def yearly_features_build(spark: SparkSession, folder: str, root: str | None = N
     return yearly.build_yearly(_store(spark, root), f, loyal)
 
 
+def _yearly_with_updates(spark: SparkSession, folder: str, root: str | None) -> tuple[DataFrame, DataFrame]:
+    """The stored yearly training table with its update features filled in, and the loyalty it was built with."""
+    src = load_sources(spark, folder)
+    store = _store(spark, root)
+    f = fact_plan.order_fact(src)
+    loyal = materialize(loyalty_plan.shop_loyalty(f, devices.installed_base(src.opportunity_list)))
+    yearly.build_yearly(store, f, loyal)
+    history = devices.device_history(src.device_status)
+    return pipelines.backfill_update_features(store, f, history, yearly.TRAINING, yearly.UPDATES), loyal
+
+
+def yearly_update_features_backfill(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write software-update features into the yearly training table; returns its keys and feature columns."""
+    training, _ = _yearly_with_updates(spark, folder, root)
+    return training.select("partyid", "year_predict", "date_predict", *monthly.UPDATE_FEATURE_COLUMNS)
+
+
+def yearly_coverage_audit(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Yearly examples whose shop, loyalty, serial or update lookups missed, per label."""
+    return reports.yearly_coverage_audit(*_yearly_with_updates(spark, folder, root))
+
+
+def monthly_loyalty_backfill(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Give each stored monthly snapshot the shop loyalty known at the start of its own year."""
+    src = load_sources(spark, folder)
+    store = _store(spark, root)
+    f, base = fact_plan.order_fact(src), materialize(devices.installed_base(src.opportunity_list))
+    pipelines.build_monthly(store, f, loyalty_plan.shop_loyalty(f, base))
+    return pipelines.backfill_loyalty(store, f, base).select("idx", "partyid", "shoppartyid", "date_predict", "year_predict", "loyalty")
+
+
 # ---- repurchase model --------------------------------------------------------
 
 def repurchase_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rebuy.functions import codes, serials
 from rebuy.operators.relational import latest_per_group
+from rebuy.operators.similar import nearest
 
 HISTORY_KEYS = ["deviceid", "bundlenumber", "bundleupdatedate", "market", "firsttimeactivateddate", "licenserecordid"]
 MAX_MERGED = ["platformtype", "dealerid", "bpnumber", "recordcreateddate", "bundledid", "bundleupdatedby",
@@ -135,3 +136,20 @@ def update_features(serial_snapshots: DataFrame, updates: DataFrame) -> DataFram
         F.when(has, F.datediff(F.col("date_predict"), F.array_max(before))).cast("int").alias("last_update_distance"),
         F.when(has, F.datediff(F.col("date_predict"), F.array_min(before))).cast("int").alias("update_frequency"),
         F.col("serialnumber_fuzzy").isNotNull().cast("int").alias("has_serial"))
+
+
+def propose_serials(fact: DataFrame, history: DataFrame, max_distance: int = 2) -> DataFrame:
+    """A correction for each mistyped device serial: the one device of the same franchise that it nearly equals.
+
+    Mistyped are serials of device lines that no device reports. Those with two nearest devices, or none within
+    ``max_distance`` edits, get no proposal. ``lines`` counts the fact rows with the typed serial.
+    """
+    reported = history.select(F.col("serialnumber").alias("serialnumber_adj")).where(F.col("serialnumber_adj").isNotNull()).distinct()
+    typed = (fact.where(F.col("base_model").isNotNull() & (F.col("serialnumber_cut") != ""))
+             .groupBy("bpn", "serialnumber_cut", "serialnumber_adj").agg(F.count(F.lit(1)).alias("lines"))
+             .join(reported, ["serialnumber_adj"], "left_anti")
+             .groupBy("bpn", "serialnumber_cut").agg(F.sum("lines").alias("lines")))
+    known = history.select(F.col("bpnumber").alias("bpn"), F.col("serialnumber").alias("serialnumber_cut"))
+    found = nearest(typed, known, ["bpn"], "serialnumber_cut", max_distance).where("equally_near = 1")
+    return (typed.join(found, ["bpn", "serialnumber_cut"])
+            .select("bpn", "serialnumber_cut", F.col("match").alias("serialnumber_guess"), "distance", "lines"))

@@ -44,10 +44,16 @@ def not_anonymous(name1: Column, name2: Column) -> Column:
     return (~n1.like("%CASH%")) | (~n2.like("%CASH%")) | (~n1.like("WALK%")) | (~n2.like("WALK%"))
 
 
+def is_placeholder(name1: Column, name2: Column) -> Column:
+    """The strict cash / walk-in rule: one name that contains CASH or starts with WALK is enough."""
+    tests = [t for name in (name1, name2) for t in (F.upper(name).like("%CASH%"), F.upper(name).like("WALK%"))]
+    return F.coalesce(F.greatest(*[F.coalesce(t, F.lit(False)) for t in tests]), F.lit(False))
+
+
 def buyer_dimension(src: Sources) -> DataFrame:
     """Live buying accounts with their live shop account, its shop type and a
     live, non-anonymous address (inner joins: a buyer missing any of them has no
-    valid lines)."""
+    valid lines). ``placeholder`` marks cash and walk-in customers by the strict rule."""
     buyers = (src.accounts.where(F.col("isdeleted") == 0)
               .select("client_key", F.col("clientguid").alias("custidclientguid"), "custtypeid",
                       "positiontypeid", "shopref", "birthdate", "callday", "addrid"))
@@ -56,7 +62,8 @@ def buyer_dimension(src: Sources) -> DataFrame:
                      "shoptypeid", "groupid"))
     shop_types = bounded_broadcast(src.shop_types.select("shoptypeid", "groupid", F.col("type").alias("shop_type_text")))
     addresses = (src.addresses.where((F.col("isdeleted") == 0) & not_anonymous(F.col("name1"), F.col("name2")))
-                 .select(F.col("client_key").alias("addr_client_key"), F.col("clientguid").alias("addrid")))
+                 .select(F.col("client_key").alias("addr_client_key"), F.col("clientguid").alias("addrid"),
+                         is_placeholder(F.col("name1"), F.col("name2")).alias("placeholder")))
     shops_typed = shops.join(shop_types, ["shoptypeid", "groupid"], "inner")
     return (buyers
             .join(shops_typed, (buyers.client_key == shops_typed.shop_client_key)
@@ -64,13 +71,14 @@ def buyer_dimension(src: Sources) -> DataFrame:
             .join(addresses, (buyers.client_key == addresses.addr_client_key)
                   & (buyers.addrid == addresses.addrid), "inner")
             .select("client_key", "custidclientguid", "custtypeid", "positiontypeid", "shopref", "birthdate",
-                    "callday", "shop_type_text"))
+                    "callday", "shop_type_text", "placeholder"))
 
 
-def sale_lines_valid(src: Sources, since: str = EARLIEST, keep_quantity: bool = False) -> DataFrame:
+def sale_lines_valid(src: Sources, since: str = EARLIEST, keep: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
     """Order lines joined to order, line type, buyer, shop, shop type, address,
     item, device data and franchise, keeping valid completed sale lines from
-    ``since`` on. Repeated source rows repeat their lines."""
+    ``since`` on. Repeated source rows repeat their lines. ``strict`` also drops the lines of
+    every ``placeholder`` customer; ``keep`` names further columns (quantity, placeholder)."""
     orders = (src.order_headers
               .where((F.col("orderstatus") == COMPLETED_STATUS) & (F.col("ordertypeid") == SALE_ORDER_TYPE)
                      & (F.col("isdeleted") == 0) & (F.col("completedate") >= F.lit(since).cast("timestamp_ntz")))
@@ -94,8 +102,7 @@ def sale_lines_valid(src: Sources, since: str = EARLIEST, keep_quantity: bool =
              .join(line_types, ["bpn", "line_guid"], "inner")
              .join(items, ["partnumber"], "inner")
              .join(franchises, ["bpn"], "left"))
-    cols = SALE_LINE_COLUMNS + (["quantity"] if keep_quantity else [])
-    return lines.select(*cols)
+    return (lines.where(~F.col("placeholder")) if strict else lines).select(*SALE_LINE_COLUMNS, *keep)
 
 
 def fact_key_columns(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -150,18 +157,27 @@ def resolve_parties(fact: DataFrame, identity_map: DataFrame) -> DataFrame:
             .drop("__ck", "__cg", "__sk", "__sg"))
 
 
-def order_fact(src: Sources, since: str = EARLIEST, idx_offset: int = 0) -> DataFrame:
-    """Build the order-line fact from ``since`` on; ``idx`` continues densely above
-    ``idx_offset`` in the order of the fact's natural key."""
-    lines = fact_key_columns(sale_lines_valid(src, since)).distinct()
+def fact_rows(src: Sources, since: str = EARLIEST, strict: bool = False) -> DataFrame:
+    """The order-line fact from ``since`` on without ``idx``, for reports and comparisons that need no ids."""
+    lines = fact_key_columns(sale_lines_valid(src, since, strict=strict)).distinct()
     fpy = first_purchase_year(src.purchase_log)
     with_year = (lines.join(fpy, F.concat(lines.bpn, F.lit("-"), lines.guid) == fpy.user_id, "left")
                  .drop("user_id")
                  .withColumn("time_gap", (F.col("year") - F.col("first_purchase_year")).cast("int")))
     resolved = resolve_parties(with_year, src.identity_map)
+    return resolved.withColumn("serialnumber_fuzzy", F.col("serialnumber_adj")).select(*[c for c in FACT_COLUMNS if c != "idx"])
+
+
+def numbered(rows: DataFrame, idx_offset: int = 0) -> DataFrame:
+    """Fact rows with ``idx``, dense above ``idx_offset`` in the order of the fact's natural key."""
     order = [F.col(k).asc_nulls_first() for k in FACT_KEY_COLUMNS + ["partyid", "shoppartyid"]]
-    numbered = dense_ids(resolved, order, name="idx", offset=idx_offset)
-    return numbered.withColumn("serialnumber_fuzzy", F.col("serialnumber_adj")).select(*FACT_COLUMNS)
+    return dense_ids(rows, order, name="idx", offset=idx_offset).select(*FACT_COLUMNS)
+
+
+def order_fact(src: Sources, since: str = EARLIEST, idx_offset: int = 0, strict: bool = False) -> DataFrame:
+    """Build the order-line fact from ``since`` on, with ids above ``idx_offset``. ``strict`` leaves out all
+    sales to cash and walk-in customers, which the standard rule mostly keeps."""
+    return numbered(fact_rows(src, since, strict), idx_offset)
 
 
 def corrected_serials(src: Sources, corrections: DataFrame, since: str = EARLIEST) -> DataFrame:

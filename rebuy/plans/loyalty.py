@@ -62,6 +62,11 @@ def shop_loyalty_by_year(fact: DataFrame, base: DataFrame, first_year: int = 201
              .join(upgraded, ["serialnumber_fuzzy"], "inner")
              .join(active, ["partyid"], "inner")
              .where(F.col("last_upgrade_year") >= F.col("loyalty_year") - 1))
+    return ranked_by_year(lines)
+
+
+def ranked_by_year(lines: DataFrame) -> DataFrame:
+    """Loyalty per year and shop from device lines (loyalty_year, shoppartyid, partyid, serialnumber_fuzzy)."""
     per_shop = (lines.groupBy("loyalty_year", "shoppartyid")
                 .agg(F.count_distinct("serialnumber_fuzzy").alias("di_cnt"),
                      F.count_distinct("partyid").alias("tech_cnt")))
@@ -72,3 +77,21 @@ def shop_loyalty_by_year(fact: DataFrame, base: DataFrame, first_year: int = 201
                     "total_shops",
                     F.when(F.col("rn") * LOYAL_DEN >= F.col("total_shops") * LOYAL_NUM, 1).otherwise(0)
                     .cast("int").alias("loyalty")))
+
+
+def shop_loyalty_as_known(fact: DataFrame, base: DataFrame) -> DataFrame:
+    """Loyalty flags for every year as they could be known on its 1 January: only orders completed and devices
+    upgraded before that day count, so a snapshot of the year sees nothing of its own future.
+
+    A device upgraded in a year counts for the next year only, so each line meets few rows."""
+    active = (fact.where(F.col("callday").between(ACTIVE_CALLDAY_MIN, ACTIVE_CALLDAY_MAX) & F.col("partyid").isNotNull()
+                         & F.col("year").isNotNull())
+              .select("partyid", (F.col("year") + 1).alias("loyalty_year")).distinct())
+    upgraded = (base.where(F.col("serialnumber").isNotNull() & F.col("upgradedate").isNotNull())
+                .select(F.col("serialnumber").alias("serialnumber_fuzzy"), (F.year("upgradedate") + 1).alias("loyalty_year")).distinct())
+    lines = (fact.where((F.col("short") == DEVICE_FAMILY) & F.col("major").isin(*DEVICE_MAJORS)
+                        & F.col("partyid").isNotNull() & F.col("shoppartyid").isNotNull())
+             .groupBy("partyid", "shoppartyid", "serialnumber_fuzzy").agg(F.min("year").alias("sold"))
+             .join(upgraded, ["serialnumber_fuzzy"]).where(F.col("sold") < F.col("loyalty_year"))
+             .join(active, ["partyid", "loyalty_year"], "left_semi"))
+    return ranked_by_year(lines)

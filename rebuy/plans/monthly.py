@@ -153,6 +153,26 @@ def horizon_labels(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("idx", "partyid", "date_predict", "di_purchased", "label1", "label2", "label3")
 
 
+def next_purchases(fact: DataFrame, first_month: dt.date) -> DataFrame:
+    """(partyid, date_predict, months): how many months after each month start from ``first_month`` on the party buys
+    its next device, where that is within the longest label. A row per party and month, however much a party buys."""
+    bought = dates.month_index(dates.first_month_start_on_or_after(F.col("completedate")))
+    months = (device_purchases(fact).where(F.col("completedate") >= F.lit(first_month.isoformat()).cast("timestamp_ntz"))
+              .select("partyid", bought.alias("bought")).distinct())
+    first = month_starts(first_month, first_month)[0]
+    before = months.select("partyid", "bought", F.explode(F.sequence(F.col("bought") - max(HORIZONS), F.col("bought") - 1)).alias("mi"))
+    nearest = before.where(F.col("mi") >= first).groupBy("partyid", "mi").agg(F.min(F.col("bought") - F.col("mi")).alias("months"))
+    return nearest.select("partyid", dates.month_start_of_index(F.col("mi")).alias("date_predict"), "months")
+
+
+def with_labels(snapshots: DataFrame, next_bought: DataFrame) -> DataFrame:
+    """``snapshots`` with the labels that ``next_purchases`` gives them."""
+    found = next_bought.select(F.col("partyid").alias("__party"), F.col("date_predict").alias("__month"), "months")
+    joined = snapshots.join(found, (F.col("partyid") == F.col("__party")) & (F.col("date_predict") == F.col("__month")), "left")
+    labels = {f"label{i}": F.coalesce((F.col("months") <= h).cast("int"), F.lit(0)) for i, h in enumerate(HORIZONS, 1)}
+    return joined.select(*[labels[c].alias(c) if c in labels else F.col(c) for c in snapshots.columns])
+
+
 # ---- lookback features -----------------------------------------------------
 
 def _feeds(day: Column) -> Column:
@@ -249,6 +269,13 @@ def with_loyalty(snapshots: DataFrame, loyalty: DataFrame) -> DataFrame:
         *[F.lit(None).cast(t).alias(c) for c, t in UPDATE_FEATURE_COLUMNS.items()])
 
 
+def with_loyalty_of_year(snapshots: DataFrame, flags: DataFrame) -> DataFrame:
+    """``snapshots`` with the flag of their shop and year from ``flags`` (loyalty_year, shoppartyid, loyalty), or 0."""
+    found = flags.select(F.col("shoppartyid").alias("__shop"), F.col("loyalty_year").alias("__year"), F.col("loyalty").alias("__loyal"))
+    joined = snapshots.join(found, (F.col("shoppartyid") == F.col("__shop")) & (F.col("year_predict") == F.col("__year")), "left")
+    return joined.select(*[F.coalesce("__loyal", F.lit(0)).cast("int").alias(c) if c == "loyalty" else F.col(c) for c in snapshots.columns])
+
+
 def monthly_tables(fact: DataFrame, loyalty: DataFrame, as_of=DEFAULT_AS_OF, start=CALENDAR_START,
                    idx_offset: int = 0, since=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Training, spend (wide) and headcount tables over one materialised set of snapshots."""

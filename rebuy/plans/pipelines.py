@@ -10,8 +10,9 @@ written so that rerunning them after a failure repairs a partial run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebuy.operators.relational import delete_where, materialize, require_unique, update_from
@@ -21,6 +22,7 @@ from rebuy.sources.store import TableStore, partition_value
 
 FACT = "order_fact"
 CORRECTIONS = "serial_corrections"
+CONFLICTS = "serial_conflicts"
 HISTORY = "device_history"
 BASE = "installed_base"
 LOYALTY = "shop_loyalty"
@@ -65,15 +67,17 @@ def load_serial_corrections(store: TableStore, src: Sources, corrections: DataFr
 
     Corrections name order lines, not fact ids, so later refreshes put them on the same
     lines again, and one that came before its line waits for it. Loading a delivery twice
-    changes nothing. ``fact.corrected_serials`` reports corrections that contradict each other.
+    changes nothing. Fact rows whose corrections contradict each other keep their serial and are
+    listed in the table ``serial_conflicts``.
     """
     delivered = corrections.select("orderdetailid", "client_key", "serialnumber_guess", "correcteddate").distinct()
     if store.exists(CORRECTIONS):
         store.append(CORRECTIONS, delivered.subtract(store.read(CORRECTIONS)))
     else:
         store.overwrite(CORRECTIONS, delivered)
-    current = store.read(FACT)
-    return publish_changed_months(store, FACT, current, materialize(_corrected(store, src, current)), ["serialnumber_fuzzy"])
+    fixes = materialize(fact_plan.corrected_serials(src, store.read(CORRECTIONS)))
+    store.overwrite(CONFLICTS, fixes.where("contradictory").select("fact_row.*"))
+    return publish_changes(store, FACT, lambda rows: fact_plan.with_corrected_serials(rows, fixes), ["serialnumber_fuzzy"])
 
 
 def apply_serial_corrections(fact: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -86,34 +90,78 @@ def apply_serial_corrections(fact: DataFrame, corrections: DataFrame) -> DataFra
                            if c == "serialnumber_fuzzy" else F.col(c) for c in fact.columns])
 
 
-def publish_changed_months(store: TableStore, name: str, current: DataFrame, updated: DataFrame,
-                           columns: list[str], key: str = "idx") -> DataFrame:
-    """Publish ``updated`` (same rows and keys as ``current``, some ``columns``
-    changed) by replacing only the month partitions holding a changed row;
-    nothing is written when no value changed. Tables without partitions are
-    rewritten whole."""
+def publish_changes(store: TableStore, name: str, update: Callable[[DataFrame], DataFrame], columns: list[str],
+                    values: Iterable[str | None] | None = None) -> DataFrame:
+    """Replace the partitions in which ``update`` changes some of ``columns``; nothing is written when no value
+    changes. ``update`` returns the rows it gets, all their columns included. With ``values``, only these partitions are read."""
+    def compared(rows: DataFrame) -> DataFrame:
+        updated = update(rows.withColumns({f"__old_{c}": F.col(c) for c in columns}))
+        differs = [~F.col(c).eqNullSafe(F.col(f"__old_{c}")) for c in columns]
+        return updated.withColumn("__changed", F.greatest(*differs) if len(differs) > 1 else differs[0])
+
+    new = lambda rows: compared(rows).select(*store.schema(name).fieldNames())
+    changed = compared(store.read(name, values)).where("__changed")
     part_col = store.partition_by(name)
     if part_col is None:
-        return store.rewrite(name, updated)
-    old = current.select(F.col(key).alias("__key"), partition_value(current, part_col).alias("__month"),
-                         *[F.col(c).alias(f"__old_{c}") for c in columns])
-    differs = F.lit(False)
-    for c in columns:
-        differs = differs | ~F.col(c).eqNullSafe(F.col(f"__old_{c}"))
-    changed = updated.select(key, *columns).join(old, F.col(key) == F.col("__key")).where(differs)
-    months = sorted(r[0] for r in changed.select("__month").distinct().collect())
-    if not months:
-        return current
-    return store.replace_partitions(name, updated.where(partition_value(updated, part_col).isin(months)), months)
+        return store.read(name) if changed.isEmpty() else store.rewrite(name, new(store.read(name)))
+    touched = [r[0] for r in changed.select(partition_value(changed, part_col)).distinct().collect()]
+    return store.replace_partitions(name, new(store.read(name, touched)), touched) if touched else store.read(name)
 
 
 def correct_serials(store: TableStore, corrections: DataFrame) -> DataFrame:
     """Set the fact's final serials from the corrections, rewriting only the month
     partitions where some row's serial changes (none when the corrections were
     already applied). Fails, writing nothing, on duplicate ids."""
-    current = store.read(FACT)
-    return publish_changed_months(store, FACT, current, apply_serial_corrections(current, corrections),
-                                  ["serialnumber_fuzzy"])
+    return publish_changes(store, FACT, lambda rows: apply_serial_corrections(rows, corrections), ["serialnumber_fuzzy"])
+
+
+def replace_differences(store: TableStore, fresh: DataFrame, months: Iterable[str | None] | None = None) -> DataFrame:
+    """Give the fact the rows of ``fresh`` in ``months`` (all if not given), repeats included, in one publish.
+
+    Rows found on both sides keep their ids, new ones get ids above all others, and months without a
+    difference aren't written. Both sides are compared as bags in one grouping: equal rows are numbered on
+    each side, and a number that only one side has is an addition or a removal.
+    """
+    stored = store.read(FACT, months)
+    content = [c for c in stored.columns if c != "idx"]
+    sides = (stored.withColumn("side", F.lit("stored"))
+             .unionByName(fresh.select(*content, F.lit(None).cast("long").alias("idx"), F.lit("fresh").alias("side"))))
+    repeat = F.row_number().over(Window.partitionBy(*content, "side").orderBy("idx"))
+    both = (sides.withColumn("repeat", repeat).groupBy(*content, "repeat")
+            .agg(F.max("idx").alias("idx"), F.bool_or(F.col("side") == "fresh").alias("wanted")))
+    both = materialize(both.withColumn("__month", partition_value(both, store.partition_by(FACT))))
+    differs = both.where(F.col("idx").isNull() | ~F.col("wanted"))
+    touched = [r[0] for r in differs.select("__month").distinct().collect()]
+    if not touched:
+        return store.read(FACT)
+    known = F.greatest(*[F.col("__month").eqNullSafe(F.lit(m)) for m in touched], F.lit(False))
+    kept = both.where(known & F.col("wanted") & F.col("idx").isNotNull()).select(*fact_plan.FACT_COLUMNS)
+    added = fact_plan.numbered(both.where(F.col("idx").isNull()).select(*content), _max_idx(store.read(FACT)))
+    return store.replace_partitions(FACT, kept.unionByName(added), touched)
+
+
+def catch_up_orders(store: TableStore, src: Sources, changed_since) -> DataFrame:
+    """Take in or remove every order modified from ``changed_since`` on, whenever it was completed.
+
+    Only months in which such an order was completed are built again and compared with the stored fact.
+    An order whose completion moved to another month leaves its old one when that month is next caught up
+    or refreshed, since the extract no longer names it. Rerunning changes nothing.
+    """
+    month = F.date_format(F.trunc(F.to_date("completedate"), "month"), "yyyy-MM-dd")
+    changed = src.order_headers.where((F.col("modifieddate") >= F.lit(str(changed_since)).cast("timestamp_ntz")) & F.col("completedate").isNotNull())
+    months = sorted(r[0] for r in changed.select(month).distinct().collect())
+    if not months:
+        return store.read(FACT)
+    redone = src.with_table("order_headers", src.order_headers.where(month.isin(months)))
+    fresh = fact_plan.fact_rows(redone, since=months[0])
+    return replace_differences(store, _corrected(store, redone, fresh, months[0]), months)
+
+
+def reidentify_orders(store: TableStore, identity_map: DataFrame) -> DataFrame:
+    """Look up the parties of all stored fact rows again, whatever their age; rows whose parties stay keep their ids."""
+    stored = store.read(FACT)
+    lines = stored.drop("idx", "partyid", "shoppartyid").distinct()
+    return replace_differences(store, fact_plan.resolve_parties(lines, identity_map))
 
 
 def refresh_order_fact(store: TableStore, src: Sources, as_of) -> DataFrame:
@@ -230,15 +278,43 @@ def update_training_features(training: DataFrame, features: DataFrame) -> DataFr
     return update_from(training, features, "idx", list(monthly.UPDATE_FEATURE_COLUMNS))
 
 
-def backfill_update_features(store: TableStore, fact: DataFrame, history: DataFrame) -> DataFrame:
-    training = store.read(TRAINING)
-    snaps = training.select("idx", "partyid", "date_predict")
+def backfill_update_features(store: TableStore, fact: DataFrame, history: DataFrame, training: str = TRAINING,
+                             updates: str = UPDATES) -> DataFrame:
+    """Compute the update features of a stored training table (monthly or yearly), store them, and fill in its columns."""
+    snaps = store.read(training).select("idx", "partyid", "date_predict")
     features = materialize(devices.update_features(devices.snapshot_serials(snaps, fact),
                                                    devices.release_updates(history)))
     require_unique(features, ["idx"], "update feature")
-    store.overwrite(UPDATES, features)
-    return publish_changed_months(store, TRAINING, training, update_training_features(training, features),
-                                  list(monthly.UPDATE_FEATURE_COLUMNS))
+    store.overwrite(updates, features)
+    return publish_changes(store, training, lambda rows: update_training_features(rows, features),
+                           list(monthly.UPDATE_FEATURE_COLUMNS))
+
+
+# ---- corrections of stored snapshots ------------------------------------------
+
+def backfill_labels(store: TableStore, fact: DataFrame, bought_since=None) -> DataFrame:
+    """Set the labels of stored snapshots by the purchases known today; ids and attributes stay.
+
+    A purchase reaches the labels of the twelve months before it, so only months from a year before ``bought_since``
+    on are read. By default that is the newest snapshot's month, up to which orders were known when it was built;
+    give an earlier date after older orders changed.
+    """
+    months = [m for m in store.partition_values(TRAINING) if m is not None]
+    if not months:
+        return store.read(TRAINING)
+    newest = _date(bought_since or months[-1])
+    first = newest.replace(day=1)
+    for _ in range(max(monthly.HORIZONS)):
+        first = previous_month_start(first)
+    bought = materialize(monthly.next_purchases(fact, first))
+    return publish_changes(store, TRAINING, lambda rows: monthly.with_labels(rows, bought), ["label1", "label2", "label3"],
+                           [m for m in months if m >= first.isoformat()])
+
+
+def backfill_loyalty(store: TableStore, fact: DataFrame, base: DataFrame) -> DataFrame:
+    """Give every stored snapshot its shop's loyalty as it was known at the start of the snapshot's year."""
+    flags = materialize(loyalty_plan.shop_loyalty_as_known(fact, base).select("loyalty_year", "shoppartyid", "loyalty"))
+    return publish_changes(store, TRAINING, lambda rows: monthly.with_loyalty_of_year(rows, flags), ["loyalty"])
 
 
 # ---- the daily run ---------------------------------------------------------

@@ -170,6 +170,48 @@ def coverage_audit(training: DataFrame, loyalty: DataFrame, features: DataFrame)
         F.count(F.when(F.col("__has") == 0, 1)).alias("no_serial"))
 
 
+def yearly_coverage_audit(training: DataFrame, loyalty: DataFrame) -> DataFrame:
+    """Missed lookups of the yearly examples, by label: no shop, no loyalty row, no serial, a serial without updates."""
+    shops = loyalty.select(F.col("shoppartyid").alias("__shop")).distinct()
+    examples = training.join(shops, F.col("shoppartyid") == F.col("__shop"), "left")
+    return (examples.groupBy("label")
+            .agg(F.count("*").alias("examples"), F.count_if(F.col("shopguid").isNull()).alias("no_shop"),
+                 F.count_if(F.col("__shop").isNull()).alias("no_loyalty"),
+                 F.count_if(F.col("has_serial") == 0).alias("no_serial"),
+                 F.count_if((F.col("has_serial") == 1) & F.col("update_count").isNull()).alias("serial_without_updates")))
+
+
+def cash_customer_sales(lines: DataFrame) -> DataFrame:
+    """Per franchise, all sale lines and those booked on cash and walk-in customers, which the strict rule drops."""
+    price = F.coalesce("listprice", F.lit(0))
+    return (lines.groupBy("bpn")
+            .agg(F.count("*").alias("lines"), F.count_if("placeholder").alias("placeholder_lines"),
+                 _money(F.sum(price)).alias("list_value"),
+                 _money(F.sum(F.when(F.col("placeholder"), price).otherwise(0))).alias("placeholder_value")))
+
+
+def device_replacement_curves(fact: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How long owners keep each device model (Kaplan-Meier): per model and length of ownership in days, the
+    ownerships at least that long, those that ended with another device, and the share still kept.
+
+    An ownership is a party, day and model. A party's window holds its purchase days and a model's its lengths in
+    days, so neither grows with the number of lines."""
+    end = F.lit(str(as_of)).cast("timestamp_ntz")
+    bought = (fact.where(F.col("base_model").isNotNull() & F.col("partyid").isNotNull() & F.col("shoppartyid").isNotNull()
+                         & (F.col("completedate") < end))
+              .groupBy("partyid", F.to_date("completedate").alias("day")).agg(F.collect_set("base_model").alias("models")))
+    following = F.lead("day").over(Window.partitionBy("partyid").orderBy("day"))
+    kept = bought.withColumn("until", following).select(
+        F.explode("models").alias("base_model"), F.col("until").isNotNull().alias("ended"),
+        F.datediff(F.coalesce("until", F.lit(str(as_of)).cast("date")), "day").alias("age_days"))
+    lengths = kept.groupBy("base_model", "age_days").agg(F.count("*").alias("owned"), F.count_if("ended").alias("replaced"))
+    by_age = Window.partitionBy("base_model").orderBy("age_days")
+    longer = Window.partitionBy("base_model").orderBy(F.col("age_days").desc())
+    return (lengths.withColumn("at_risk", F.sum("owned").over(longer)).where("replaced > 0")
+            .select("base_model", "age_days", "at_risk", "replaced",
+                    F.product(1 - F.col("replaced") / F.col("at_risk")).over(by_age).alias("kept")))
+
+
 # ---- device reports --------------------------------------------------------
 
 def release_adoption(updates: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ PRIOR_ATTRS = ["bpn", "guid", "shoppartyid", "shopguid", "item_sku", "item_price
 TRAINING = "yearly_training"
 SPEND = "yearly_spend"
 HEADCOUNT = "yearly_headcount"
+UPDATES = "yearly_update_features"
 YEARLY_COLUMNS = ["idx", "partyid", "bpn", "guid", "shoppartyid", "shopguid", "date_predict", "year_predict", "country",
                   "item_sku", "item_price", "base_model", "completedate", "gap_day", "tier", "di_purchased", "rn",
                   "label", "loyalty", *UPDATE_FEATURE_COLUMNS]

@@ -49,7 +49,7 @@ def current_device_status(store: TableStore) -> DataFrame:
 def stream_device_sales(details_stream: DataFrame, src: Sources, store: TableStore, checkpoint: str) -> DataFrame:
     """Valid device lines per day and model as order lines stream in; orders,
     accounts, line types and catalogue are fixed lookups (stream-static joins)."""
-    lines = fact_plan.sale_lines_valid(src.with_table("order_details", details_stream), keep_quantity=True)
+    lines = fact_plan.sale_lines_valid(src.with_table("order_details", details_stream), keep=("quantity",))
     counts = (lines.where(F.col("base_model").isNotNull())
               .groupBy(F.to_date("completedate").alias("day"), "base_model")
               .agg(F.count("*").alias("lines"), F.sum("quantity").cast("bigint").alias("units")))
