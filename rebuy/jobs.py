@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rebuy.operators.relational import materialize
 from rebuy.plans import devices, fact as fact_plan, loyalty as loyalty_plan, monthly, pipelines, reports, yearly
-from rebuy.plans import model, validation
+from rebuy.plans import model, prospects, validation
 from rebuy.session import shared_dir
 from rebuy.sources.raw import load_sources
 from rebuy.sources.store import TableStore
 
 
+BACKTEST_DAYS = ("2021-01-15", "2022-01-15", "2023-01-15")
+
+
 def _store(spark: SparkSession, root: str | None) -> TableStore:
     return TableStore(spark, root or shared_dir(spark, "warehouse"))
 
@@ -399,18 +402,29 @@ def monthly_loyalty_backfill(spark: SparkSession, folder: str, root: str | None
 # ---- repurchase model --------------------------------------------------------
 
 def repurchase_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on earlier monthly snapshots, hold out the following year, score all."""
+    """Train on earlier monthly snapshots, hold out a year, score all. Each snapshot has its own year's loyalty."""
     src = load_sources(spark, folder)
-    f = fact_plan.order_fact(src)
-    loyal = loyalty_plan.shop_loyalty(f, devices.installed_base(src.opportunity_list))
-    training, spend, headcount = monthly.monthly_tables(f, loyal)
+    f, base = fact_plan.order_fact(src), materialize(devices.installed_base(src.opportunity_list))
+    known = loyalty_plan.shop_loyalty_as_known(f, base)
+    training, spend, headcount = monthly.monthly_tables(f, known.where("loyalty_year IS NULL"))
     feats = devices.update_features(devices.snapshot_serials(training, f),
                                     devices.release_updates(devices.device_history(src.device_status)))
-    training = pipelines.update_training_features(training, feats)
-    table, columns = model.feature_table(training, spend, headcount)
+    training = monthly.with_loyalty_of_year(pipelines.update_training_features(training, feats), known)
+    activity = prospects.known_features(f, monthly.DEFAULT_AS_OF)
+    table, columns = model.feature_table(training, spend, headcount, activity, prospects.FEATURES)
     return model.train_and_score(table, columns)
 
 
+def repurchase_prospects(spark: SparkSession, folder: str, as_of: str = monthly.DEFAULT_AS_OF) -> DataFrame:
+    """This month's device owners, ranked per franchise by their chance to buy another device within 12 months."""
+    return prospects.repurchase_prospects(materialize(_fact_rows(spark, folder)), as_of)
+
+
+def repurchase_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the buyers of past years stood in each tenth of that year's list of prospects."""
+    return prospects.repurchase_backtest(materialize(_fact_rows(spark, folder)), BACKTEST_DAYS)
+
+
 # ---- the daily run -------------------------------------------------------------
 
 def daily_refresh_run(spark: SparkSession, folder: str, root: str | None = None,

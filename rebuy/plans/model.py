@@ -2,7 +2,7 @@
 
 Features are the training table's numeric columns, the wide spend columns and
 the shop headcount buckets, joined on the snapshot id (missing spend and
-headcount are 0). Snapshots are split by date: one year is held out to measure
+headcount are 0, and both are taken as logarithms), and how much and how lately the customer bought. Snapshots are split by date: one year is held out to measure
 the model, and those whose 12-month labels end before that year train it. The
 year between, whose labels look into the held-out one, and the latest snapshots,
 whose labels are not complete yet, are only scored. Training is Spark ML
@@ -30,15 +30,19 @@ TRAINING_FEATURES = ["gap_day", "tier", "di_purchased", "loyalty", "item_price",
 HEADCOUNT_FEATURES = ["tech_0", "tech_1", "tech_2", "tech_3"]
 
 
-def feature_table(training: DataFrame, spend: DataFrame, headcount: DataFrame) -> DataFrame:
+def feature_table(training: DataFrame, spend: DataFrame, headcount: DataFrame, activity: DataFrame,
+                  activity_features: list[str]) -> tuple[DataFrame, list[str]]:
+    """The snapshots with all features, and the features' names. ``activity`` holds ``activity_features`` by party and month."""
     spend_cols = [c for c in spend.columns if c not in ("idx", "partyid")]
     base = training.select("idx", "partyid", "date_predict", F.col(LABEL).cast("double").alias("label"),
                            *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in TRAINING_FEATURES])
-    wide = spend.select("idx", *[F.col(f"`{c}`").cast("double").alias(c) for c in spend_cols])
-    heads = headcount.select("idx", *[F.col(c).cast("double").alias(c) for c in HEADCOUNT_FEATURES])
-    joined = base.join(wide, ["idx"], "left").join(heads, ["idx"], "left")
-    features = TRAINING_FEATURES + spend_cols + HEADCOUNT_FEATURES
-    return joined.na.fill(0.0, subset=spend_cols + HEADCOUNT_FEATURES), features
+    log = lambda c: F.log1p(F.greatest(F.col(f"`{c}`").cast("double"), F.lit(0.0))).alias(c)
+    wide, heads = spend.select("idx", *map(log, spend_cols)), headcount.select("idx", *map(log, HEADCOUNT_FEATURES))
+    more = [c for c in activity_features if c not in TRAINING_FEATURES]
+    joined = (base.join(wide, ["idx"], "left").join(heads, ["idx"], "left")
+              .join(activity.select("partyid", "date_predict", *more), ["partyid", "date_predict"], "left"))
+    added = spend_cols + HEADCOUNT_FEATURES + more
+    return joined.na.fill(0.0, subset=added), TRAINING_FEATURES + added
 
 
 def split_by_date(day: Column, test_start: str, test_end: str) -> Column:
