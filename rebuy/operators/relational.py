@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from rebuy.session import shared_dir
 
 ROW_POS = "__row_pos"
+# Spark removes a finished query's shuffle files at once with this setting, instead of when its plan is collected.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -36,10 +38,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once as Parquet in a fresh folder under the shared checkpoint
     folder and read it back: lineage is cut, later stages (and retried tasks after
     a lost executor) read the stored rows instead of recomputing, and every
-    consumer sees the same rows."""
+    consumer sees the same rows. The shuffle files behind ``df`` are removed."""
     spark = df.sparkSession
     path = shared_dir(spark, "stage")
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
