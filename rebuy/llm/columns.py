@@ -26,15 +26,21 @@ def without(df: DataFrame, names: Sequence[str]) -> list[str]:
 
 
 def add_from_text(df: DataFrame, text: str | Column, fields: StructType,
-                  compute: Callable[[Texts], dict[str, object]]) -> DataFrame:
+                  compute: Callable[[Texts], dict[str, object]], keep_text: bool = True) -> DataFrame:
     """``df`` with the columns that ``compute`` makes from blocks of whole texts.
 
     ``compute`` gets texts of bounded total size (a longer text comes alone) and
     returns one value per text for every field. Columns of ``df`` with the name of
-    a new field are replaced; null texts read as empty.
+    a new field are replaced; null texts read as empty. A text given by name is sent to
+    the Python workers once, and not sent back without ``keep_text``.
     """
     kept = without(df, fields.names)
-    source = df.select(*[named(c) for c in kept], (named(text) if isinstance(text, str) else text).alias(TEXT))
+    if isinstance(text, str) and not keep_text:
+        kept = [c for c in kept if c != text]
+    once = isinstance(text, str) and text in kept
+    sent = [named(c) for c in kept]
+    source = df.select(*sent) if once else df.select(*sent, (named(text) if isinstance(text, str) else text).alias(TEXT))
+    at = kept.index(text) if once else len(kept)
     schema = StructType([*[StructField(c, df.schema[c].dataType) for c in kept], *fields.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,8 +48,7 @@ def add_from_text(df: DataFrame, text: str | Column, fields: StructType,
 
         kinds = [to_arrow_type(f.dataType) for f in fields.fields]
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
-            for block in blocks(texts):
+            for block in blocks(batch.column(at)):
                 new = compute(block)
                 old = [batch.column(i).slice(block.first, len(block)) for i in range(len(kept))]
                 made = [x if isinstance(x := new[f.name], pa.Array) else pa.array(x, type=kind)
@@ -51,3 +56,8 @@ def add_from_text(df: DataFrame, text: str | Column, fields: StructType,
                 yield pa.RecordBatch.from_arrays([*old, *made], names=[*kept, *fields.names])
 
     return source.mapInArrow(run, schema)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with columns ``c0``, ``c1``, ..., which no added column can clash with; ``toDF`` brings the names back."""
+    return df.toDF(*[f"c{i}" for i in range(len(df.columns))])

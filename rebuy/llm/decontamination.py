@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from rebuy.llm.columns import add_from_text, named, without
+from rebuy.llm.columns import add_from_text, named, numbered, without
 from rebuy.llm.tokens import ALPHANUMERIC, LOWER, Texts, Words, gram_rows, words
 
 WINDOW = 13
@@ -161,8 +161,8 @@ def is_contaminated() -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The documents that are not contaminated, with their columns unchanged."""
-    packed = docs.select(F.struct(*[named(c) for c in docs.columns]).alias("doc"), named(text).alias("whole"))
-    return benchmark_hits(packed, benchmark, "whole").where(~is_contaminated()).select("doc.*")
+    found = benchmark_hits(numbered(docs), benchmark, f"c{docs.columns.index(text)}")
+    return found.where(~is_contaminated()).drop(*FOUND.names, "n_hit").toDF(*docs.columns)
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",

@@ -43,7 +43,7 @@ def document_sizes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """(doc_id, source, size): size counts the words of the whole text."""
     rows = docs.select(named(doc_id).alias("doc_id"), named(source).alias("source"), named(text).alias("whole"))
     count = lambda texts: {"size": np.diff(words(texts).bounds)}
-    return add_from_text(rows, "whole", StructType([StructField("size", LongType())]), count).drop("whole")
+    return add_from_text(rows, "whole", StructType([StructField("size", LongType())]), count, keep_text=False)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from rebuy.llm.columns import add_from_text, named
+from rebuy.llm.columns import add_from_text, named, numbered
 from rebuy.llm.tokens import Texts, ngrams, words
 from rebuy.operators.relational import materialize
 
@@ -77,9 +77,9 @@ def text_statistics(texts: Texts) -> dict[str, np.ndarray]:
     return out
 
 
-def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
+def with_statistics(docs: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
     """``docs`` with one column for each of ``STATISTICS``."""
-    return add_from_text(docs, text, FIELDS, text_statistics)
+    return add_from_text(docs, text, FIELDS, text_statistics, keep_text)
 
 
 @dataclass(frozen=True)
@@ -172,19 +172,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
         training = training.where(F.pmod(F.xxhash64("labelled"), F.lit(1 << 30)) < int(share * (1 << 30)))
     rows = docs.select(named(doc_id).alias("doc_id"), named(text).alias("text"))
     known = rows.join(F.broadcast(training.limit(max_rows)), F.col("labelled") == F.col("doc_id")).select("label", "text")
-    return fit_rules(materialize(with_statistics(known).drop("text")))
+    return fit_rules(materialize(with_statistics(known, keep_text=False)))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: id, ``held_out``, ``score`` and ``predicted`` (score of at least 0.3)."""
     score = fit_quality(docs, labels, doc_id, text).score()
     rows = docs.select(named(doc_id).alias("doc_id"), named(text).alias("text"))
-    return (with_statistics(rows).select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), score.alias("score"))
+    return (with_statistics(rows, keep_text=False).select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), score.alias("score"))
                                  .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that score well enough, with their columns unchanged."""
     score = fit_quality(docs, labels, doc_id, text).score()
-    packed = docs.select(F.struct(*[named(c) for c in docs.columns]).alias("doc"), named(text).alias("whole"))
-    return with_statistics(packed, "whole").where(score >= THRESHOLD).select("doc.*")
+    marked = with_statistics(numbered(docs), f"c{docs.columns.index(text)}").where(score >= THRESHOLD)
+    return marked.drop(*STATISTICS).toDF(*docs.columns)

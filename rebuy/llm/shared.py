@@ -32,6 +32,8 @@ from rebuy.llm.tokens import Texts, blocks
 
 #: Hashes that a bucket counts at a time.
 BUCKET_HASHES = 1 << 20
+#: Texts whose elements are sent together: larger blocks send fewer repeats, smaller ones need less memory.
+SENT_BYTES = 4 << 20
 #: Stands for a null id.
 NO_ID = -(1 << 63)
 #: Small tables up to so many rows are sent to every task instead of shuffling texts.
@@ -156,7 +158,7 @@ def shared_elements(docs: DataFrame, doc_id: str, text: str, find: Callable[[np.
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             ids = batch.column(0).cast(pa.int64()).fill_null(NO_ID).to_numpy(zero_copy_only=False)
-            for texts in blocks(batch.column(1)):
+            for texts in blocks(batch.column(1), SENT_BYTES):
                 found = list(block_messages(find(ids[texts.first:texts.first + len(texts)], texts), block, buckets))
                 block += 1
                 yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(

@@ -16,7 +16,9 @@ import numpy as np
 import pyarrow as pa
 
 #: At most so many bytes of text are held as NumPy arrays at a time (one longer text is held alone).
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
+#: Powers are kept for texts up to so many bytes.
+KEPT_POWERS = 4 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _UNBASE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -44,7 +46,7 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
         known = np.full(max(n, BLOCK_BYTES + 1), base, dtype=np.uint64)
         known[0] = 1
         known = np.multiply.accumulate(known)
-        if len(known) <= 2 * BLOCK_BYTES:
+        if len(known) <= KEPT_POWERS + 1:
             _POWERS[int(base)] = known
     return known[:n]
 
