@@ -8,8 +8,9 @@ each linked to its parent and holding the digests below it.
 A recursive query checks documents against the root without reading any other document: it
 climbs from parent to parent, appends the siblings met to the proof, and folds the digest
 found today into the digest above. Leaves of a run have the same siblings from there on, so
-a run climbs as one row that folds the digest of each of its leaves. A level costs one row for
-16 leaves, and the number of levels grows with the logarithm of the largest source.
+a run climbs as one row that folds the run as it is stored, for all leaves that are unchanged, and
+every changed leaf on its own. A level costs one row of about 600 bytes for 16 leaves, and the number of
+levels grows with the logarithm of the largest source.
 
 Null columns are hashed as such, and null ids come first in their source. Rows that repeat an
 id are leaves of their own, in the order of their digests. A table of one document has the leaf
@@ -34,15 +35,15 @@ COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 SOURCES_PER_TASK = 1_000_000
 
 CLIMB = """
-WITH RECURSIVE climb (run, up, slot, folded, siblings) MAX RECURSION LEVEL 1000 AS (
-    SELECT run, up, slot, folded, CAST('' AS STRING) FROM {runs}
+WITH RECURSIVE climb (run, level, up, slot, folded, siblings) MAX RECURSION LEVEL 1000 AS (
+    SELECT run, 0, up, slot, folded, X'' FROM {runs}
   UNION ALL
-    SELECT c.run, n.up, n.slot,
-           transform(c.folded, d -> sha2(concat(left(n.members, 64 * c.slot), d, substr(n.members, 64 * c.slot + 65)), 256)),
-           concat(c.siblings, left(n.members, 64 * c.slot), substr(n.members, 64 * c.slot + 65))
+    SELECT c.run, c.level + 1, n.up, n.slot,
+           transform(c.folded, d -> unhex(sha2(lower(hex(concat(left(n.members, 32 * c.slot), d, substr(n.members, 32 * c.slot + 33)))), 256))),
+           concat(left(n.members, 32 * c.slot), substr(n.members, 32 * c.slot + 33))
     FROM climb c JOIN {nodes} n ON c.up = n.node
 )
-SELECT run, folded, siblings FROM climb WHERE up IS NULL LIMIT ALL
+SELECT run, level, IF(up IS NULL, folded, NULL) AS folded, siblings FROM climb LIMIT ALL
 """
 
 
@@ -88,9 +89,8 @@ def build_levels(digests: DataFrame, level: int, sources: int) -> tuple[DataFram
         runs = digests.where(F.col("size") > RUN**level).groupBy("tree", "size", F.floor(F.col("place") / RUN).alias("above")).agg(
             F.array_sort(F.collect_list(F.struct("place", "digest"))).alias("run"))
         level += 1
-        members = F.array_join(F.transform("run", lambda r: r["digest"]), "").alias("members")
-        built = materialize(runs.select("tree", "size", F.col("above").alias("place"), members)
-                                .select("tree", "size", "place", *linked(level, sources), "members", F.sha2("members", 256).alias("digest")))
+        built = materialize(runs.select("tree", "size", F.col("above").alias("place"), F.array_join("run.digest", "").alias("members"))
+                                .select("tree", "size", "place", *linked(level, sources), F.unhex("members").alias("members"), F.sha2("members", 256).alias("digest")))
         digests = built.select("tree", "place", "size", "digest")
         tops = tops.union(digests.where(F.col("size") <= RUN**level).select("tree", "digest"))
         rows = built.select("node", "up", "slot", "members")
@@ -109,10 +109,15 @@ def leaf_runs(leaves: DataFrame, sources: int) -> DataFrame:
 
 
 def climb(spark: SparkSession, runs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(run, folded, siblings): the root that each leaf's found digest leads to, and the siblings met above its run."""
-    start = runs.select(F.col("node").alias("run"), "up", "slot", F.when(F.col("size") == 1, F.col("docs.found")).otherwise(
-        F.transform("docs", lambda d, i: F.sha2(F.concat(*around(i, d["found"])), 256))).alias("folded"))
-    return spark.sql(CLIMB, runs=start, nodes=nodes)
+    """(run, folded, siblings): the roots that a run leads to, as stored and then with each changed leaf, and the siblings
+    met above the run."""
+    changed = F.transform("docs", lambda d, i: F.when(d["found"] != d["leaf"], F.when(F.col("size") == 1, d["found"]).otherwise(
+        F.sha2(F.concat(*around(i, d["found"])), 256))))
+    folded = F.transform(F.concat(F.array("digest"), F.filter(changed, F.isnotnull)), F.unhex)
+    steps = spark.sql(CLIMB, runs=runs.select(F.col("node").alias("run"), "up", "slot", folded.alias("folded")), nodes=nodes)
+    climbed = steps.groupBy("run").agg(F.first("folded", ignorenulls=True).alias("folded"), F.array_sort(F.collect_list(F.struct("level", "siblings"))).alias("met"))
+    text = lambda x: F.lower(F.hex(x))
+    return climbed.select("run", F.transform("folded", text).alias("folded"), F.array_join(F.transform("met.siblings", text), "").alias("siblings"))
 
 
 def around(i: Column, middle: Column | None = None) -> list[Column]:
@@ -134,14 +139,16 @@ def prove(leaves: DataFrame) -> DataFrame:
     top = subroots.select(F.lit(0).cast("long").alias("tree"), (F.col("tree") - 1).alias("place"), F.lit(sources).cast("long").alias("size"), "digest")
     highest, roots = build_levels(top, 0, sources)
     levels = [x for x in (upper, highest) if x is not None]
-    nodes = levels[0].union(levels[-1]) if len(levels) == 2 else levels[0] if levels else runs.select("node", "up", "slot", "members").limit(0)
+    nodes = levels[0].union(levels[-1]) if len(levels) == 2 else levels[0] if levels else runs.select("node", "up", "slot", F.unhex("members").alias("members")).limit(0)
     climbed = materialize(climb(spark, runs, nodes))
     root = roots.first()
     each = runs.join(climbed, F.col("node") == F.col("run")).join(
         bounded_broadcast(subroots.select(F.col("tree").alias("of"), F.col("digest").alias("subroot"))), F.col("tree") == F.col("of"))
-    each = each.select("members", "folded", "siblings", "subroot", F.posexplode("docs").alias("i", "doc"))
+    each = each.select("members", "folded", "siblings", "subroot", "docs", F.posexplode("docs").alias("i", "doc"))
+    earlier = F.size(F.filter(F.slice("docs", 1, F.col("i")), lambda d: d["found"] != d["leaf"]))
+    number = F.when(F.col("doc.found") != F.col("doc.leaf"), earlier + 1).otherwise(0)
     return each.select("doc.doc_id", "doc.leaf", "doc.found", "subroot", F.lit(root["digest"] if root else None).cast("string").alias("root"),
-                       F.concat(*around(F.col("i")), "siblings").alias("siblings"), F.get("folded", "i").alias("folded_root"))
+                       F.concat(*around(F.col("i")), "siblings").alias("siblings"), F.get("folded", number).alias("folded_root"))
 
 
 def tampering_report(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", columns: Sequence[str] = COLUMNS,
