@@ -23,6 +23,7 @@ that agree in id and text are one document, and keep the same lines.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,10 @@ NEAR_BYTES = 40
 SHORT_DOCUMENTS = 10
 #: A line of n times as many words may differ by n - 1 words.
 RUN_WORDS = 10
+#: Two byte edits touch four words at most, so they leave a run of so long a line as it was: it needs no segments.
+MANY_WORDS = (EDITS + 1) * RUN_WORDS + 2 * EDITS
+#: Lines look for common runs among lines of similar length only.
+CLASS_WIDTH = 1.3
 #: Words that are hashed together to find common runs.
 GROUP_WORDS = 5
 #: Parities of a line's words, kept as 64-bit numbers.
@@ -100,47 +105,91 @@ def run_keys(hashes: np.ndarray) -> np.ndarray:
     return np.min([groups[k:k + n] for k in range(RUN_WORDS - GROUP_WORDS + 1)], axis=0) if n else groups[:0]
 
 
+def word_runs(single: Words, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The run keys of lines that hold words ``begin`` to ``end``, by length class, and the line of each
+    key. A line also looks into the next class if lines near to it could be that long."""
+    times = np.where(end - begin >= 2 * RUN_WORDS, end - begin - RUN_WORDS + 1, 0)
+    line = np.repeat(np.arange(len(begin)), times)
+    keys = run_keys(single.hashes)[np.arange(len(line)) + np.repeat(begin - np.cumsum(times) + times, times)]
+    # Neighbouring runs mostly have the same key.
+    new = np.ones(len(line), dtype=bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (line[1:] != line[:-1])
+    keys, line = keys[new], line[new]
+    count = (end - begin)[line]
+    own, longest = length_class(count), length_class(count + count // RUN_WORDS - 1)
+    next_too = own != longest
+    return (np.concatenate([mix(keys ^ mix(own)), mix(keys ^ mix(longest))[next_too]]), np.concatenate([line, line[next_too]]))
+
+
+def length_class(count: np.ndarray) -> np.ndarray:
+    """Classes of word counts, each ``CLASS_WIDTH`` times as wide as the one before."""
+    return np.floor(np.log(np.maximum(count, 1)) / np.log(CLASS_WIDTH)).astype(np.uint64)
+
+
+def word_parities(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> dict[str, np.ndarray]:
+    """Parities of the words ``begin`` to ``end``: each word flips one."""
+    bit, out = hashes >> np.uint64(8), {}
+    for k, name in enumerate(PARITIES):
+        total = np.zeros(len(hashes) + 1, dtype=np.uint64)
+        mine = (bit >> np.uint64(6)) % np.uint64(len(PARITIES)) == k
+        np.bitwise_xor.accumulate(np.where(mine, np.uint64(1) << (bit & np.uint64(63)), np.uint64(0)), out=total[1:])
+        out[name] = total[end] ^ total[begin]
+    return out
+
+
 def line_owners(_: np.ndarray, texts: Texts) -> Owners:
-    """The distinct longer lines of a block with the keys of their segments and word runs."""
+    """The distinct longer lines of a block with their own hash and the keys of their segments and word runs."""
     found, chosen = text_lines(texts, LEAST_BYTES)
     _, first = np.unique(found.hashes[chosen], return_index=True)
     chosen = chosen[first]
     starts, ends = found.starts[chosen], found.ends[chosen]
     single = words(texts, lower=False)
     begin, end = np.searchsorted(single.starts, starts), np.searchsorted(single.starts, ends)
-    runs, bit = run_keys(single.hashes), (single.hashes >> np.uint64(8)) % np.uint64(64 * len(PARITIES))
-    parity = np.zeros((len(chosen), 64 * len(PARITIES)), dtype=np.uint8)
-    elements = [key[valid] for key, valid in zip(*segment_keys(found.prefix, starts, ends), strict=True)]
-    for i in np.flatnonzero(end - begin >= 2 * RUN_WORDS):
-        parity[i] = np.bincount(bit[begin[i]:end[i]].astype(np.int64), minlength=parity.shape[1]) & 1
-        elements[i] = np.concatenate([elements[i], runs[begin[i]:end[i] - RUN_WORDS + 1]])
-    bits = np.packbits(parity, axis=1).view(np.uint64).reshape(len(chosen), len(PARITIES))
+    fewer = np.flatnonzero(end - begin < MANY_WORDS)
+    segments, valid = segment_keys(found.prefix, starts[fewer], ends[fewer])
+    runs, line = word_runs(single, begin, end)
+    owner = np.concatenate([np.arange(len(chosen)), np.repeat(fewer, valid.sum(axis=1)), line])
+    order = np.argsort(owner, kind="stable")
     return Owners({"line": found.hashes[chosen], "size": ends - starts, "pairs": letter_pairs(texts.data, starts, ends), "words": end - begin}
-                  | {name: np.ascontiguousarray(bits[:, k]) for k, name in enumerate(PARITIES)}, [np.unique(e) for e in elements])
+                  | word_parities(single.hashes, begin, end), np.concatenate([found.hashes[chosen], segments[valid], runs])[order], owner[order])
 
 
 def within_edits(a: Sequence, b: Sequence, most: int = EDITS) -> bool:
     """Whether ``a`` becomes ``b`` by at most ``most`` insertions, deletions and substitutions.
 
-    Bit i of ``up`` and ``down`` says whether the distance grows or falls from the first i items
-    of ``a`` to the first i + 1, for the items of ``b`` read so far.
+    Only the band of places in ``a`` up to ``most`` away from the place in ``b`` is kept. Its bits
+    ``up`` and ``down`` say whether the distance grows or falls from one place of ``a`` to the next.
     """
     if abs(len(a) - len(b)) > most:
         return False
-    if not a or not b:
+    same = len(commonprefix([a, b]))
+    a, b = a[same:][::-1], b[same:][::-1]
+    same = len(commonprefix([a, b]))
+    a, b = a[same:], b[same:]
+    if max(len(a), len(b)) <= most:
         return True
-    places: dict = {}
-    for i, item in enumerate(a):
-        places[item] = places.get(item, 0) | 1 << i
-    full, last = (1 << len(a)) - 1, len(a) - 1
-    up, down, edits = full, 0, len(a)
-    for item in b:
-        same = places.get(item, 0)
-        level = (((same & up) + up) ^ up) | same
-        more, less = down | ~(level | up) & full, up & level
-        edits += (more >> last & 1) - (less >> last & 1)
-        more, less = (more << 1 | 1) & full, less << 1 & full
-        up, down = less | ~(same | down | more) & full, more & (same | down)
+    band = (1 << 2 * most + 1) - 1
+    up, down, edits = band >> most << most, 0, min(most, len(a))
+    seen: dict = {}
+    for i, item in enumerate(a[:most]):
+        mask, at = seen.get(item, (0, 0))
+        seen[item] = mask | 1 << most + i + 1, at
+    for j, item in enumerate(b, 1):
+        if j + most <= len(a):
+            mask, at = seen.get(a[j + most - 1], (0, j))
+            seen[a[j + most - 1]] = mask >> j - at | 1 << 2 * most, j
+        mask, at = seen.get(item, (0, j))
+        equal = mask >> j - at & band
+        level = ((equal & up) + up ^ up | equal | down) & band
+        more, less = down | ~(level | up) & band, level & up
+        if j + most <= len(a):
+            edits += not level >> 2 * most & 1
+            if edits > 2 * most + len(b) - len(a):
+                return False
+        else:
+            last = len(a) - j + most
+            edits += (more >> last & 1) - (less >> last & 1)
+        up, down = less | ~(level >> 1 | more) & band, level >> 1 & more
     return edits <= most
 
 
@@ -171,7 +220,7 @@ def row_key(doc_id: str, text: str) -> Column:
 
 def near_lines(docs: DataFrame, doc_id: str, text: str, firsts: DataFrame) -> DataFrame:
     """The lines (line) that nearly equal an earlier one, by hash; ``firsts`` tells where each line stands first."""
-    lines = shared_elements(docs, doc_id, text, line_owners, SHAPE, 0.1).where(F.size("shared") > 0).dropDuplicates(["line"])
+    lines = shared_elements(docs, doc_id, text, line_owners, SHAPE, 0.1, itself="line").where(F.size("shared") > 0).dropDuplicates(["line"])
     postings = materialize(lines.join(firsts.select("line", "first"), "line").select("first", *SHAPE, F.explode("shared").alias("segment")))
     shape = F.struct("first", *SHAPE)
     earliest = postings.groupBy("segment").agg(F.min(shape).alias("other"), F.count(F.lit(1)).alias("lines")).where("lines > 1")

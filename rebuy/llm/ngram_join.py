@@ -57,7 +57,7 @@ def shingle_sets(ids: np.ndarray, texts: Texts, n: int = SHINGLE_WORDS) -> Owner
         sets.append(grams[:0] if int(keys[i]) in seen else shingles)
         seen.add(int(keys[i]))
     bits = np.packbits(parity, axis=1).view(np.uint64).reshape(len(texts), PARITY_WORDS)
-    return Owners({"doc_id": ids.astype(np.int64), "key": keys, "size": sizes}
+    return Owners.of_sets({"doc_id": ids.astype(np.int64), "key": keys, "size": sizes}
                   | {name: np.ascontiguousarray(bits[:, k]) for k, name in enumerate(PARITIES)}, sets)
 
 

@@ -42,10 +42,18 @@ MOST_SENT = 400_000
 
 @dataclass
 class Owners:
-    """Owners found in a block of texts: 64-bit columns by name, and each owner's set of element hashes."""
+    """Owners found in a block of texts: 64-bit columns by name, and the hashes of their elements with
+    the number of the owner of each. Owners ascend; a hash may repeat within one."""
 
     columns: dict[str, np.ndarray]
-    elements: list[np.ndarray]
+    hashes: np.ndarray
+    owner: np.ndarray
+
+    @classmethod
+    def of_sets(cls, columns: dict[str, np.ndarray], sets: list[np.ndarray]) -> Owners:
+        """Owners from a set of hashes for each."""
+        sizes = [len(s) for s in sets]
+        return cls(columns, np.concatenate([np.zeros(0, dtype=np.uint64), *sets]), np.repeat(np.arange(len(sets)), sizes))
 
 
 def planes(values: np.ndarray) -> bytes:
@@ -77,11 +85,11 @@ def counted(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def block_messages(owners: Owners, block: int, buckets: int) -> Iterator[tuple[int, int, bytes]]:
     """(bucket, block, content): the block's hashes by range, and what stays with the block (bucket below 0)."""
-    sizes = np.array([len(e) for e in owners.elements], dtype=np.int64)
-    hashes = np.concatenate(owners.elements) if len(sizes) else np.zeros(0, dtype=np.uint64)
-    owner = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
-    order = np.argsort(hashes, kind="stable")
-    hashes, owner = hashes[order], owner[order]
+    order = np.argsort(owners.hashes, kind="stable")
+    hashes, owner = owners.hashes[order], owners.owner[order].astype(np.uint32)
+    new = np.ones(len(hashes), dtype=bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    hashes, owner = hashes[new], owner[new]
     first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, dtype=np.int64)
     times = np.diff(np.append(first, len(hashes)))
     common = np.repeat(times > 1, times)
@@ -113,7 +121,7 @@ def count_bucket(table: pa.Table) -> pa.Table:
     return pa.table({"block": table["block"], "content": pa.array(answers, type=pa.binary())})
 
 
-def join_block(table: pa.Table, names: list[str], least_shared: float, least_owners: int) -> pa.Table:
+def join_block(table: pa.Table, names: list[str], least_shared: float, least_owners: int, itself: str | None = None) -> pa.Table:
     """One row per owner of a block, with its shared elements from rare to frequent."""
     content = [pickle.loads(x) for x in table["content"].to_pylist()]
     (_, columns, *own), = [c for c in content if c[0] == "own"]
@@ -130,8 +138,15 @@ def join_block(table: pa.Table, names: list[str], least_shared: float, least_own
     if least_owners > 2:
         often = held_by >= least_owners
         element, owner, held_by = element[often], owner[often], held_by[often]
-    order = np.lexsort((element, held_by, owner))
     n = len(columns[names[0]])
+    if itself:
+        # All copies of an owner hold what it holds; an element that nobody else holds is as frequent as the owner.
+        whole = element == columns[itself][owner]
+        copies = np.ones(n, dtype=np.int64)
+        copies[owner[whole]] = held_by[whole]
+        others = held_by > copies[owner]
+        element, owner, held_by = element[others], owner[others], held_by[others]
+    order = np.lexsort((element, held_by, owner))
     held = np.bincount(owner, minlength=n)
     keep = held >= np.maximum(1, least_shared * columns["size"])
     kept = element[order][np.repeat(keep, held)].view(np.int64)
@@ -141,13 +156,15 @@ def join_block(table: pa.Table, names: list[str], least_shared: float, least_own
 
 
 def shared_elements(docs: DataFrame, doc_id: str, text: str, find: Callable[[np.ndarray, Texts], Owners],
-                    names: list[str], per_byte: float, least_shared: float = 0.0, least_owners: int = 2) -> DataFrame:
+                    names: list[str], per_byte: float, least_shared: float = 0.0, least_owners: int = 2,
+                    itself: str | None = None) -> DataFrame:
     """Rows of all owners: the 64-bit columns ``names`` (with ``size``, the number of
     elements) and ``shared``, the elements that ``least_owners`` owners or more have, rarest first.
 
     ``find`` gets a block's document ids (``NO_ID`` for null) and texts. ``per_byte`` is about how many
     elements a byte of text gives. Owners that share less than ``least_shared`` of their
-    elements get an empty list.
+    elements get an empty list. Where owners of different blocks can be copies, ``itself`` names the
+    column with the hash that tells them, which each also has as an element; what only copies share doesn't count.
     """
     rows = docs.select(named(doc_id).cast("long").alias("id"), named(text).alias("text"))
     volume = docs.agg(F.sum(F.octet_length(named(text)))).first()[0] or 0
@@ -167,4 +184,4 @@ def shared_elements(docs: DataFrame, doc_id: str, text: str, find: Callable[[np.
     asked = rows.mapInArrow(send, "bucket long, block long, content binary")
     answered = asked.groupBy("bucket").applyInArrow(count_bucket, "block long, content binary")
     fields = StructType([*[StructField(c, LongType()) for c in names], StructField("shared", ArrayType(LongType()))])
-    return answered.groupBy("block").applyInArrow(lambda table: join_block(table, names, least_shared, least_owners), fields)
+    return answered.groupBy("block").applyInArrow(lambda table: join_block(table, names, least_shared, least_owners, itself), fields)
