@@ -55,6 +55,14 @@ class Owners:
         sizes = [len(s) for s in sets]
         return cls(columns, np.concatenate([np.zeros(0, dtype=np.uint64), *sets]), np.repeat(np.arange(len(sets)), sizes))
 
+    @classmethod
+    def together(cls, parts: list[Owners]) -> Owners:
+        """The owners of several blocks of texts as those of one."""
+        sizes = [len(next(iter(p.columns.values()))) for p in parts]
+        firsts = np.cumsum([0, *sizes[:-1]])
+        return cls({c: np.concatenate([p.columns[c] for p in parts]) for c in parts[0].columns}, np.concatenate([p.hashes for p in parts]),
+                   np.concatenate([p.owner + first for p, first in zip(parts, firsts, strict=True)]))
+
 
 def planes(values: np.ndarray) -> bytes:
     """Numbers as bytes in order of significance, which shuffles compress well."""
@@ -155,6 +163,21 @@ def join_block(table: pa.Table, names: list[str], least_shared: float, least_own
     return pa.table([*[pa.array(columns[c].view(np.int64)) for c in names], lists], names=[*names, "shared"])
 
 
+def sent_together(batches: Iterator[pa.RecordBatch], find: Callable[[np.ndarray, Texts], Owners]) -> Iterator[Owners]:
+    """The owners of about ``SENT_BYTES`` of text at a time, found in smaller blocks to save memory."""
+    parts, size = [], 0
+    for batch in batches:
+        ids = batch.column(0).cast(pa.int64()).fill_null(NO_ID).to_numpy(zero_copy_only=False)
+        for texts in blocks(batch.column(1)):
+            parts.append(find(ids[texts.first:texts.first + len(texts)], texts))
+            size += len(texts.data)
+            if size >= SENT_BYTES:
+                yield Owners.together(parts)
+                parts, size = [], 0
+    if parts:
+        yield Owners.together(parts)
+
+
 def shared_elements(docs: DataFrame, doc_id: str, text: str, find: Callable[[np.ndarray, Texts], Owners],
                     names: list[str], per_byte: float, least_shared: float = 0.0, least_owners: int = 2,
                     itself: str | None = None) -> DataFrame:
@@ -172,14 +195,11 @@ def shared_elements(docs: DataFrame, doc_id: str, text: str, find: Callable[[np.
     buckets = max(least, int(volume * per_byte / BUCKET_HASHES) + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            ids = batch.column(0).cast(pa.int64()).fill_null(NO_ID).to_numpy(zero_copy_only=False)
-            for texts in blocks(batch.column(1), SENT_BYTES):
-                found = list(block_messages(find(ids[texts.first:texts.first + len(texts)], texts), block, buckets))
-                block += 1
-                yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(
-                    zip(*found, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)], names=["bucket", "block", "content"])
+        first = TaskContext.get().partitionId() << 32
+        for block, owners in enumerate(sent_together(batches, find), first):
+            found = list(block_messages(owners, block, buckets))
+            yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(
+                zip(*found, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)], names=["bucket", "block", "content"])
 
     asked = rows.mapInArrow(send, "bucket long, block long, content binary")
     answered = asked.groupBy("bucket").applyInArrow(count_bucket, "block long, content binary")
