@@ -2,14 +2,13 @@
 
 Patterns find assignments (``token = ...``), access keys and long hex strings, and
 other long mixed tokens as candidates. Every candidate value is hashed and counted
-over the whole corpus by the repositories and owners of distinct texts. A value in
-many repositories or under many owners is a copied example; one in few places looks
-live. Exact copies of a text count as one place, since copying a document says nothing
-about the credential in it. Other tokens are reported only when they look live, so the
+over the whole corpus by the repositories and owners that hold it. A value in
+many repositories or under many owners is a copied example, also where whole files were
+copied unchanged; one in few places looks live. Other tokens are reported only when they look live, so the
 corpus decides what the patterns can't.
 
 All work is column expressions. Texts are read once and never shuffled; what moves is
-a row per candidate, pre-aggregated by (value, text) and (value, owner) before owners are counted.
+a row per candidate, pre-aggregated by (value, owner, repository) before owners are counted.
 Null texts are empty, a null owner or repository counts as one of its own, and
 repeated document ids keep a row each.
 """
@@ -49,13 +48,11 @@ def candidates(text: Column) -> Column:
 
 
 def value_owners(found: DataFrame) -> DataFrame:
-    """Per hashed value: distinct repositories and owners that hold it, with one of each for equal texts."""
-    held = found.select(F.explode(F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["value"])))).alias("hash"), "copy",
+    """Per hashed value: distinct repositories and owners that hold it."""
+    held = found.select(F.explode(F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["value"])))).alias("hash"),
                         F.coalesce(F.xxhash64("owner"), F.lit(0)).alias("owner"),
                         F.coalesce(F.xxhash64("repository"), F.lit(0)).alias("repository"))
-    texts = held.groupBy("hash", "copy").agg(F.min(F.struct("owner", "repository")).alias("held"))
-    pairs = texts.select("hash", "held.*").distinct()
-    owners = pairs.groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
+    owners = held.distinct().groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
     return owners.groupBy("hash").agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"))
 
 
@@ -66,7 +63,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
     hash, repositories, owners, live), with only live-looking values of kind ``owned``."""
     rows = docs.select(named(doc_id).alias("doc_id"), named(repository).alias("repository"),
                        named(owner).alias("owner"), F.coalesce(named(text), F.lit("")).alias("text"))
-    found = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", F.xxhash64("text").alias("copy"),
+    found = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner",
                                     candidates(F.col("text")).alias("spans")))
     spans = (found.where(F.size("spans") > 0).select("row", F.explode("spans").alias("s"))
                   .select("row", "s.start", "s.kind", "s.end", F.xxhash64("s.value").alias("hash")))

@@ -147,7 +147,7 @@ def signature_sets(ids: np.ndarray, texts: Texts) -> Owners:
     """Signature sets for the search of near duplicates."""
     sets = [mix(s.astype(np.uint64)) for s in signatures(texts)]
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
-    return Owners({"doc_id": ids.astype(np.int64), "key": ids.astype(np.uint64), "size": sizes}, [np.sort(s) for s in sets])
+    return Owners.of_sets({"doc_id": ids.astype(np.int64), "key": ids.astype(np.uint64), "size": sizes}, [np.sort(s) for s in sets])
 
 
 def alike_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
