@@ -12,6 +12,17 @@ from pyspark.sql.types import StructField, StructType
 from rebuy.llm.tokens import Texts, blocks
 
 TEXT = "__text"
+#: Python workers get so many bytes of rows at a time, unless the session sets its own limit.
+BATCH_BYTES = 4 << 20
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_texts(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow`` for rows that hold whole texts: batches are limited by bytes, not only by rows. Spark reads
+    the limit when the result is computed, so it stays set in the session."""
+    conf = df.sparkSession.conf
+    conf.set(BATCH_LIMIT, conf.get(BATCH_LIMIT, str(BATCH_BYTES)))
+    return df.mapInArrow(run, schema)
 
 
 def named(name: str) -> Column:
@@ -55,7 +66,7 @@ def add_from_text(df: DataFrame, text: str | Column, fields: StructType,
                         for f, kind in zip(fields.fields, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([*old, *made], names=[*kept, *fields.names])
 
-    return source.mapInArrow(run, schema)
+    return map_texts(source, run, schema)
 
 
 def numbered(df: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from rebuy.llm.columns import add_from_text, named
+from rebuy.llm.columns import add_from_text, map_texts, named
 from rebuy.llm.shared import MOST_SENT, Owners, shared_elements
 from rebuy.llm.tokens import Texts, Words, blocks, mix, ngrams, span_hashes, words
 from rebuy.operators.relational import bounded_broadcast, materialize
@@ -253,7 +253,7 @@ def verified(docs: DataFrame, doc_id: str, text: str, firsts: DataFrame, pairs:
             near = [nearly_equal(x, y) for x, y in zip(one, two, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(near, type=pa.bool_()))], names=["line"])
 
-    return both.mapInArrow(verify, "line long").distinct()
+    return map_texts(both, verify, "line long").distinct()
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -328,7 +328,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
             columns[at] = pa.concat_arrays(parts)
             yield pa.RecordBatch.from_arrays(columns, names=plain)
 
-    return rows.mapInArrow(cut, rows.drop("gone").schema).toDF(*docs.columns)
+    return map_texts(rows, cut, rows.drop("gone").schema).toDF(*docs.columns)
 
 
 def line_report(docs: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from rebuy.llm.columns import named
+from rebuy.llm.columns import map_texts, named
 from rebuy.llm.tokens import Texts, blocks
 
 #: Hashes that a bucket counts at a time.
@@ -201,7 +201,7 @@ def shared_elements(docs: DataFrame, doc_id: str, text: str, find: Callable[[np.
             yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(
                 zip(*found, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)], names=["bucket", "block", "content"])
 
-    asked = rows.mapInArrow(send, "bucket long, block long, content binary")
+    asked = map_texts(rows, send, "bucket long, block long, content binary")
     answered = asked.groupBy("bucket").applyInArrow(count_bucket, "block long, content binary")
     fields = StructType([*[StructField(c, LongType()) for c in names], StructField("shared", ArrayType(LongType()))])
     return answered.groupBy("block").applyInArrow(lambda table: join_block(table, names, least_shared, least_owners, itself), fields)
