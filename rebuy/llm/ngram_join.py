@@ -21,6 +21,7 @@ fewer than five words is one shingle. A null or repeated id keeps a row each.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -44,19 +45,26 @@ def shingle_sets(ids: np.ndarray, texts: Texts, n: int = SHINGLE_WORDS) -> Owner
     """Each document's distinct shingles; equal sets of a block are sent once."""
     found = words(texts)
     grams = ngrams(found.hashes, n)
-    sets, sizes, keys = [], np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts), dtype=np.uint64)
-    parity = np.zeros((len(texts), 64 * PARITY_WORDS), dtype=np.uint8)
-    seen: set[int] = set()
+    sets = []
     for i in range(len(texts)):
         own = found.of(i)
         count = own.stop - own.start
-        shingles = np.unique(grams[own.start:own.stop - n + 1]) if count >= n else ngrams(found.hashes[own], count) if count else grams[:0]
+        sets.append(np.unique(grams[own.start:own.stop - n + 1]) if count >= n else ngrams(found.hashes[own], count) if count else grams[:0])
+    return set_owners(ids, sets)
+
+
+def set_owners(ids: np.ndarray, found: list[np.ndarray]) -> Owners:
+    """Documents with their sets of hashes, sizes, parities and a ``key`` that equal sets share; equal sets are kept once."""
+    sets, sizes, keys = [], np.zeros(len(found), dtype=np.int64), np.zeros(len(found), dtype=np.uint64)
+    parity = np.zeros((len(found), 64 * PARITY_WORDS), dtype=np.uint8)
+    seen: set[int] = set()
+    for i, shingles in enumerate(found):
         sizes[i] = len(shingles)
         keys[i] = mix(np.sum(mix(shingles ^ np.uint64(0x5BD1E995)), dtype=np.uint64)[None] + np.uint64(len(shingles)))[0]
         parity[i] = np.bincount((shingles >> np.uint64(8)) % np.uint64(64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
-        sets.append(grams[:0] if int(keys[i]) in seen else shingles)
+        sets.append(shingles[:0] if int(keys[i]) in seen else shingles)
         seen.add(int(keys[i]))
-    bits = np.packbits(parity, axis=1).view(np.uint64).reshape(len(texts), PARITY_WORDS)
+    bits = np.packbits(parity, axis=1).view(np.uint64).reshape(len(found), PARITY_WORDS)
     return Owners.of_sets({"doc_id": ids.astype(np.int64), "key": keys, "size": sizes}
                   | {name: np.ascontiguousarray(bits[:, k]) for k, name in enumerate(PARITIES)}, sets)
 
@@ -130,9 +138,10 @@ def link_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
     return components
 
 
-def components_by_id(docs: DataFrame, doc_id: str, text: str, percent: int) -> DataFrame:
-    """``near_duplicates`` with ``NO_ID`` for null ids."""
-    rows = materialize(shared_elements(docs, doc_id, text, shingle_sets, ["doc_id", "key", "size", *PARITIES], 0.2, percent / 100))
+def components_by_id(docs: DataFrame, doc_id: str, text: str, percent: int,
+                     find: Callable[[np.ndarray, Texts], Owners] = shingle_sets, per_byte: float = 0.2) -> DataFrame:
+    """``near_duplicates`` with ``NO_ID`` for null ids, of the sets that ``find`` makes by ``set_owners``."""
+    rows = materialize(shared_elements(docs, doc_id, text, find, ["doc_id", "key", "size", *PARITIES], per_byte, percent / 100))
     sets = rows.where(F.size("shared") > 0).select("key", F.col("size").alias("n"), "shared", F.array(*PARITIES).alias("parities")).dropDuplicates(["key"])
     linked = link_sets(sets, percent).withColumnRenamed("node", "key")
     documents = rows.select("doc_id", "key", "size")

@@ -74,10 +74,10 @@ def strict_spans(text: Column) -> dict[str, Column]:
     part = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
     size = lambda s: F.length(digits(s["value"]))
     return {
-        "email": matches(text, EMAIL),
-        "ip": F.filter(matches(text, IP), lambda s: s["value"].rlike(rf"^{part}(?:\.{part}){{3}}$")),
-        "card": F.filter(matches(text, CARD), lambda s: F.when(size(s).between(12, 19), check_digit_holds(s["value"])).otherwise(False)),
-        "phone": F.filter(matches(text, PHONE), lambda s: size(s).between(9, 15)),
+        "email": matches(text, EMAIL, before=CUE_REACH),
+        "ip": F.filter(matches(text, IP, before=CUE_REACH), lambda s: s["value"].rlike(rf"^{part}(?:\.{part}){{3}}$")),
+        "card": F.filter(matches(text, CARD, before=CUE_REACH), lambda s: F.when(size(s).between(12, 19), check_digit_holds(s["value"])).otherwise(False)),
+        "phone": F.filter(matches(text, PHONE, before=CUE_REACH), lambda s: size(s).between(9, 15)),
     }
 
 
@@ -87,9 +87,9 @@ def voted_spans(text: Column) -> Column:
         return F.transform(found, lambda s: F.struct(
             s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end"),
             s["value"].rlike(SHAPES).alias("shape"), s["value"].rlike(GAZETTEER).alias("gazetteer"),
-            F.substr(text, F.greatest(s["start"] + 1 - CUE_REACH, F.lit(1)), F.least(s["start"], F.lit(CUE_REACH))).rlike(CUES).alias("cue")))
+            s["before"].rlike(CUES).alias("cue")))
 
-    found = strict_spans(text) | {kind: matches(text, pattern) for kind, pattern in LOOSE.items()}
+    found = strict_spans(text) | {kind: matches(text, pattern, before=CUE_REACH) for kind, pattern in LOOSE.items()}
     return F.concat(*[vote(spans, kind) for kind, spans in found.items()])
 
 

@@ -22,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuy.llm.columns import named
-from rebuy.llm.ngram_join import link_sets
-from rebuy.llm.shared import Owners, shared_elements
+from rebuy.llm.columns import map_texts, named
+from rebuy.llm.ngram_join import components_by_id, set_owners
+from rebuy.llm.shared import MOST_SENT, NO_ID, Owners
 from rebuy.llm.tokens import ALPHANUMERIC, BLOCK_BYTES, Texts, blocks, mix, words
+from rebuy.operators.relational import bounded_broadcast, materialize
 
 #: Common words of English, German, French and Spanish prose.
 ANCHORS = """a an and are as at be but by for from had has have he in is it not of on or that the they this to was were which with you
@@ -135,25 +136,27 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def fingerprint_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: its fingerprint, that of its edited text (the last third replaced by the start of
-    the next document in descending order of id), and its likeness to the edited text and to the next."""
+    the next document in descending order of id), its likeness to the edited text and to the next, and
+    ``component_id``, the smallest id among its near duplicates and theirs. Rows that repeat an id are alike."""
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["part", "extra", F.col("id").desc_nulls_last(), F.xxhash64("text")]
-    return following(docs, doc_id, text).repartition(n, "part").sortWithinPartitions(*order).mapInArrow(
-        compare_neighbours, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-                            "near_edited double, near_next double")
+    rows = following(docs, doc_id, text).repartition(n, "part").sortWithinPartitions(*order)
+    alike = alike_documents(docs, doc_id, text).select(F.col("doc_id").alias("member"), "component_id")
+    alike = bounded_broadcast(materialize(alike), MOST_SENT)
+    found = map_texts(rows, compare_neighbours, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+                                                    "near_edited double, near_next double")
+    return (found.join(alike, F.col("doc_id").eqNullSafe(F.col("member")), "left")
+                 .withColumn("component_id", F.when(F.col("member").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))).drop("member"))
 
 
 def signature_sets(ids: np.ndarray, texts: Texts) -> Owners:
     """Signature sets for the search of near duplicates."""
-    sets = [mix(s.astype(np.uint64)) for s in signatures(texts)]
-    sizes = np.array([len(s) for s in sets], dtype=np.int64)
-    return Owners.of_sets({"doc_id": ids.astype(np.int64), "key": ids.astype(np.uint64), "size": sizes}, [np.sort(s) for s in sets])
+    return set_owners(ids, [np.sort(mix(s.astype(np.uint64))) for s in signatures(texts)])
 
 
 def alike_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
-    """(doc_id, component_id) of all documents with a near duplicate: compared within length
+    """(doc_id, component_id) of all ids with a near duplicate of a smaller id: equal fingerprints are compared once, within length
     partitions, from rare signatures to frequent ones, as far as the likeness can still be reached."""
-    rows = shared_elements(docs, doc_id, text, signature_sets, ["doc_id", "key", "size"], 0.05, percent / 100)
-    linked = link_sets(rows.where(F.size("shared") > 0).select("key", F.col("size").alias("n"), "shared",
-                                                                 F.array().cast("array<bigint>").alias("parities")), percent)
-    return linked.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
+    found = components_by_id(docs, doc_id, text, percent, signature_sets, 0.05)
+    lowest = found.groupBy("doc_id").agg(F.min("component_id").alias("component_id")).where("component_id < doc_id")
+    return lowest.select("doc_id", F.nullif("component_id", F.lit(NO_ID)).alias("component_id"))
