@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 
 from rebuy.llm.columns import map_texts, named
 from rebuy.llm.ngram_join import components_by_id, set_owners
-from rebuy.llm.shared import MOST_SENT, NO_ID, Owners
+from rebuy.llm.shared import NO_ID, Owners
 from rebuy.llm.tokens import ALPHANUMERIC, BLOCK_BYTES, Texts, blocks, mix, words
-from rebuy.operators.relational import bounded_broadcast, materialize
 
 #: Common words of English, German, French and Spanish prose.
 ANCHORS = """a an and are as at be but by for from had has have he in is it not of on or that the they this to was were which with you
@@ -136,17 +135,12 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def fingerprint_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: its fingerprint, that of its edited text (the last third replaced by the start of
-    the next document in descending order of id), its likeness to the edited text and to the next, and
-    ``component_id``, the smallest id among its near duplicates and theirs. Rows that repeat an id are alike."""
+    the next document in descending order of id), and its likeness to the edited text and to the next."""
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["part", "extra", F.col("id").desc_nulls_last(), F.xxhash64("text")]
     rows = following(docs, doc_id, text).repartition(n, "part").sortWithinPartitions(*order)
-    alike = alike_documents(docs, doc_id, text).select(F.col("doc_id").alias("member"), "component_id")
-    alike = bounded_broadcast(materialize(alike), MOST_SENT)
-    found = map_texts(rows, compare_neighbours, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-                                                    "near_edited double, near_next double")
-    return (found.join(alike, F.col("doc_id").eqNullSafe(F.col("member")), "left")
-                 .withColumn("component_id", F.when(F.col("member").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))).drop("member"))
+    return map_texts(rows, compare_neighbours, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+                                                   "near_edited double, near_next double")
 
 
 def signature_sets(ids: np.ndarray, texts: Texts) -> Owners:
