@@ -2,10 +2,12 @@
 identified by party and numbered.
 
 Join plan: the account side (buyer -> shop -> shop type, buyer -> address) is
-joined first into one buyer dimension, orders are enriched from it, and only then
-do the order lines (the largest input) meet orders and line types. The three
-fixed code tables are broadcast behind a row-count check. Every filter sits on its
-own input so it reaches the Parquet scan.
+joined first into one buyer dimension, which also looks up parties and the first
+web-store purchase, and orders are enriched from it. The order lines (the largest
+input) meet their line types while they are narrow, then the orders. Repeated lines
+are dropped where the rows are sorted for their ids, so the wide rows are sent only
+once. The three fixed code tables are broadcast behind a row-count check. Every
+filter sits on its own input so it reaches the Parquet scan.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebuy.functions import codes, dates, serials
-from rebuy.operators.relational import bounded_broadcast, dense_ids
+from rebuy.operators.relational import bounded_broadcast, dense_ids, materialize
 from rebuy.sources.raw import Sources
 
 # Order, line and account codes of a completed sale.
@@ -34,6 +36,8 @@ FACT_KEY_COLUMNS = ["bpn", "guid", "item_sku", "serialnumber_raw", "serialnumber
                     "item_price", "base_model", "tier", "country"]
 FACT_COLUMNS = FACT_KEY_COLUMNS + ["first_purchase_year", "time_gap", "idx", "serialnumber_fuzzy", "partyid",
                                    "shoppartyid"]
+# What a buyer's keys say about each of its lines; a key can have several parties.
+BUYER_LOOKUPS = ("first_purchase_year", "parties", "shop_parties")
 
 
 def not_anonymous(name1: Column, name2: Column) -> Column:
@@ -74,11 +78,25 @@ def buyer_dimension(src: Sources) -> DataFrame:
                     "callday", "shop_type_text", "placeholder"))
 
 
+def with_lookups(buyers: DataFrame, src: Sources) -> DataFrame:
+    """The buyer dimension with ``BUYER_LOOKUPS``. Lists hold a party as often as the identity map does."""
+    account = [F.col(c) for c in ("custtypeid", "positiontypeid", "shopref", "custidclientguid")]
+    guid, shopguid = codes.effective_guid(*account), codes.shop_guid(account[0], *account[2:])
+    parties = (src.identity_map.groupBy(F.col("clientkey").alias("__key"), F.col("clientguid").alias("__guid"))
+               .agg(F.sort_array(F.collect_list(F.struct("partyid"))).alias("parties")))
+    shops = parties.select(F.col("__key").alias("__shop_key"), F.col("__guid").alias("__shop_guid"), F.col("parties").alias("shop_parties"))
+    return (buyers
+            .join(first_purchase_year(src.purchase_log), F.concat("client_key", F.lit("-"), guid) == F.col("user_id"), "left")
+            .join(parties, (F.col("client_key") == F.col("__key")) & (guid == F.col("__guid")), "left")
+            .join(shops, (F.col("client_key") == F.col("__shop_key")) & (shopguid == F.col("__shop_guid")), "left")
+            .select(*buyers.columns, *BUYER_LOOKUPS))
+
+
 def sale_lines_valid(src: Sources, since: str = EARLIEST, keep: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
     """Order lines joined to order, line type, buyer, shop, shop type, address,
     item, device data and franchise, keeping valid completed sale lines from
     ``since`` on. Repeated source rows repeat their lines. ``strict`` also drops the lines of
-    every ``placeholder`` customer; ``keep`` names further columns (quantity, placeholder)."""
+    every ``placeholder`` customer; ``keep`` names further columns (quantity, placeholder, ``BUYER_LOOKUPS``)."""
     orders = (src.order_headers
               .where((F.col("orderstatus") == COMPLETED_STATUS) & (F.col("ordertypeid") == SALE_ORDER_TYPE)
                      & (F.col("isdeleted") == 0) & (F.col("completedate") >= F.lit(since).cast("timestamp_ntz")))
@@ -94,12 +112,14 @@ def sale_lines_valid(src: Sources, since: str = EARLIEST, keep: tuple[str, ...]
         src.item_catalog.where(~((F.col("item") == EXCLUDED_ITEM) & (F.col("curr_item_price") == EXCLUDED_PRICE)))
         .select(F.col("item").alias("partnumber"), "line", "curr_item_price", "base_model", "tier"))
     franchises = bounded_broadcast(src.franchise_map.select(F.col("client_key").alias("bpn"), "company"))
-    buyers = buyer_dimension(src).withColumnRenamed("client_key", "bpn")
+    buyers = buyer_dimension(src)
+    if set(keep) & set(BUYER_LOOKUPS):
+        buyers = with_lookups(buyers, src)
 
-    orders_enriched = orders.join(buyers, ["bpn", "custidclientguid"], "inner")
+    orders_enriched = orders.join(buyers.withColumnRenamed("client_key", "bpn"), ["bpn", "custidclientguid"], "inner")
     lines = (details
-             .join(orders_enriched, ["bpn", "order_guid"], "inner")
              .join(line_types, ["bpn", "line_guid"], "inner")
+             .join(orders_enriched, ["bpn", "order_guid"], "inner")
              .join(items, ["partnumber"], "inner")
              .join(franchises, ["bpn"], "left"))
     return (lines.where(~F.col("placeholder")) if strict else lines).select(*SALE_LINE_COLUMNS, *keep)
@@ -157,27 +177,43 @@ def resolve_parties(fact: DataFrame, identity_map: DataFrame) -> DataFrame:
             .drop("__ck", "__cg", "__sk", "__sg"))
 
 
+def identified_lines(src: Sources, since: str = EARLIEST, strict: bool = False) -> DataFrame:
+    """Descriptive fact columns and ``BUYER_LOOKUPS`` of every valid sale line, repeats included."""
+    return fact_key_columns(sale_lines_valid(src, since, BUYER_LOOKUPS, strict), BUYER_LOOKUPS)
+
+
+def rows_of_lines(lines: DataFrame) -> DataFrame:
+    """Fact rows without ``idx``: each distinct line once for every pair of its buyer's and its shop's parties."""
+    rows = (lines.distinct()
+            .select(*FACT_KEY_COLUMNS, "first_purchase_year", "shop_parties", F.explode_outer("parties").alias("party"))
+            .select(*FACT_KEY_COLUMNS, "first_purchase_year", "party", F.explode_outer("shop_parties").alias("shop_party")))
+    return rows.select(*FACT_KEY_COLUMNS, "first_purchase_year",
+                       (F.col("year") - F.col("first_purchase_year")).cast("int").alias("time_gap"),
+                       F.col("serialnumber_adj").alias("serialnumber_fuzzy"), F.col("party.partyid").alias("partyid"),
+                       F.col("shop_party.partyid").alias("shoppartyid"))
+
+
 def fact_rows(src: Sources, since: str = EARLIEST, strict: bool = False) -> DataFrame:
     """The order-line fact from ``since`` on without ``idx``, for reports and comparisons that need no ids."""
-    lines = fact_key_columns(sale_lines_valid(src, since, strict=strict)).distinct()
-    fpy = first_purchase_year(src.purchase_log)
-    with_year = (lines.join(fpy, F.concat(lines.bpn, F.lit("-"), lines.guid) == fpy.user_id, "left")
-                 .drop("user_id")
-                 .withColumn("time_gap", (F.col("year") - F.col("first_purchase_year")).cast("int")))
-    resolved = resolve_parties(with_year, src.identity_map)
-    return resolved.withColumn("serialnumber_fuzzy", F.col("serialnumber_adj")).select(*[c for c in FACT_COLUMNS if c != "idx"])
+    return rows_of_lines(identified_lines(src, since, strict))
+
+
+def _id_order(columns: list[str]) -> list[Column]:
+    return [F.col(k).asc_nulls_first() for k in columns]
 
 
 def numbered(rows: DataFrame, idx_offset: int = 0) -> DataFrame:
     """Fact rows with ``idx``, dense above ``idx_offset`` in the order of the fact's natural key."""
-    order = [F.col(k).asc_nulls_first() for k in FACT_KEY_COLUMNS + ["partyid", "shoppartyid"]]
-    return dense_ids(rows, order, name="idx", offset=idx_offset).select(*FACT_COLUMNS)
+    return dense_ids(rows, _id_order(FACT_KEY_COLUMNS + ["partyid", "shoppartyid"]), offset=idx_offset).select(*FACT_COLUMNS)
 
 
 def order_fact(src: Sources, since: str = EARLIEST, idx_offset: int = 0, strict: bool = False) -> DataFrame:
     """Build the order-line fact from ``since`` on, with ids above ``idx_offset``. ``strict`` leaves out all
     sales to cash and walk-in customers, which the standard rule mostly keeps."""
-    return numbered(fact_rows(src, since, strict), idx_offset)
+    # Sorting reads its input twice, first for the ranges, so the joins are stored.
+    lines = materialize(identified_lines(src, since, strict))
+    return dense_ids(lines, _id_order(FACT_KEY_COLUMNS), offset=idx_offset, expand=rows_of_lines,
+                     then=_id_order(["partyid", "shoppartyid"])).select(*FACT_COLUMNS)
 
 
 def corrected_serials(src: Sources, corrections: DataFrame, since: str = EARLIEST) -> DataFrame:

@@ -7,8 +7,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rebuy import jobs
+from rebuy.operators.relational import materialize
+from rebuy.plans import fact
+from rebuy.sources.raw import load_sources
+from tests.conftest import as_bag
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 JOBS = ["sale_lines_valid", "monthly_snapshots", "spend_by_bucket", "shop_headcount", "update_features",
@@ -36,3 +41,22 @@ def test_filters_reach_the_scan(spark, sf001):
     assert headers and all("PushedFilters: [IsNotNull(orderstatus), IsNotNull(ordertypeid)" in s
                            or "EqualTo(orderstatus,10)" in s for s in headers)
     assert all("modifieddate" not in s for s in headers)
+
+
+def test_lookups_do_not_send_the_sale_lines_again(spark, sf001):
+    """Repeated lines are dropped last: parties and purchase years are looked up for buyers, not for every line."""
+    plan = plan_text(fact.fact_rows(load_sources(spark, sf001)))
+    assert plan.index("HashAggregate") < re.search(r"Join", plan).start()
+
+
+def test_every_party_of_a_key_gives_a_row(spark, sf001):
+    """With an identity map that repeats its rows and names further parties, as joining it to every line would."""
+    src = load_sources(spark, sf001)
+    ids = src.identity_map
+    several = ids.union(ids).union(ids.where("partyid % 3 = 0").withColumn("partyid", F.col("partyid") + 1))
+    built = materialize(fact.order_fact(src.with_table("identity_map", several)))
+    lines = fact.fact_rows(src).drop("partyid", "shoppartyid").distinct()
+    wanted = fact.resolve_parties(lines, several).select(*[c for c in fact.FACT_COLUMNS if c != "idx"])
+    assert as_bag(built.drop("idx").collect()) == as_bag(wanted.collect())
+    order = [F.col(c).asc_nulls_first() for c in [*fact.FACT_KEY_COLUMNS, "partyid", "shoppartyid", "idx"]]
+    assert [r.idx for r in built.orderBy(*order).select("idx").collect()] == list(range(1, built.count() + 1))
