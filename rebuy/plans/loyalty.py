@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuy.operators.relational import ordinal_within
+from rebuy.operators.relational import materialize, ordinal_within
 
 DEFAULT_YEAR = 2024
 # A shop is loyal when its rank / cohort size reaches 4/5 (compared in integers).
@@ -32,9 +32,9 @@ def shop_loyalty(fact: DataFrame, base: DataFrame, year: int = DEFAULT_YEAR) ->
                         & F.col("partyid").isNotNull() & F.col("shoppartyid").isNotNull())
              .join(active, ["partyid"], "left_semi")
              .join(installed, ["serialnumber_fuzzy"], "left_semi"))
-    per_shop = (lines.groupBy("shoppartyid")
-                .agg(F.count_distinct("serialnumber_fuzzy").alias("di_cnt"),
-                     F.count_distinct("partyid").alias("tech_cnt")))
+    per_shop = materialize(lines.groupBy("shoppartyid")
+                           .agg(F.count_distinct("serialnumber_fuzzy").alias("di_cnt"),
+                                F.count_distinct("partyid").alias("tech_cnt")))
     ranked = ordinal_within(per_shop, ["tech_cnt"], ["di_cnt", "shoppartyid"], name="rn")
     totals = per_shop.groupBy("tech_cnt").agg(F.count("*").alias("total_shops"))
     return (ranked.join(totals, ["tech_cnt"], "inner")
@@ -67,9 +67,9 @@ def shop_loyalty_by_year(fact: DataFrame, base: DataFrame, first_year: int = 201
 
 def ranked_by_year(lines: DataFrame) -> DataFrame:
     """Loyalty per year and shop from device lines (loyalty_year, shoppartyid, partyid, serialnumber_fuzzy)."""
-    per_shop = (lines.groupBy("loyalty_year", "shoppartyid")
-                .agg(F.count_distinct("serialnumber_fuzzy").alias("di_cnt"),
-                     F.count_distinct("partyid").alias("tech_cnt")))
+    per_shop = materialize(lines.groupBy("loyalty_year", "shoppartyid")
+                           .agg(F.count_distinct("serialnumber_fuzzy").alias("di_cnt"),
+                                F.count_distinct("partyid").alias("tech_cnt")))
     ranked = ordinal_within(per_shop, ["loyalty_year", "tech_cnt"], ["di_cnt", "shoppartyid"], name="rn")
     totals = per_shop.groupBy("loyalty_year", "tech_cnt").agg(F.count("*").alias("total_shops"))
     return (ranked.join(totals, ["loyalty_year", "tech_cnt"], "inner")

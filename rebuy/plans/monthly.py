@@ -15,9 +15,9 @@ at most the calendar's months twice, however many lines it bought, so a single
 very active party cannot overload a task.
 
 Spend and headcount look back 1-359 days from each snapshot. Instead of joining
-snapshots to all history, each (party, day) aggregate is sent to the at most 12
-month starts it can feed, aggregated there, and equi-joined to the snapshots on
-(party, D) or (shop, D).
+snapshots to all history, each (party, day) aggregate feeds at most 12 month starts.
+Spend meets a party's snapshots as one short list, so only days are sent, not the
+rows they spread out to; buyers are counted per (shop, D) and equi-joined.
 """
 
 from __future__ import annotations
@@ -28,11 +28,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebuy.functions import dates
-from rebuy.operators.relational import dense_ids, materialize, pivot_sum
+from rebuy.operators.relational import bounded_broadcast, dense_ids, materialize, pivot_sum
 
 CALENDAR_START = "2013-01-01"
 DEFAULT_AS_OF = "2024-01-15"
 HORIZONS = (3, 6, 12)
+# So many shops' loyalty flags (two numbers each) are sent to every task; more are joined by a shuffle.
+MOST_SHOPS = 1_000_000
 # Product families whose non-device spend becomes features.
 SPEND_FAMILIES = ("TS", "PT", "HT", "ES", "DI")
 # Attributes copied from the latest device purchase before the snapshot, in tie-break order.
@@ -107,15 +109,18 @@ def snapshot_rows(fact: DataFrame, as_of=DEFAULT_AS_OF, start=CALENDAR_START, si
 
     lo = F.greatest(dates.month_index(dates.first_month_start_after(F.col("first_di_purchase"))), F.lit(first_mi))
     spine = (firsts.where(lo <= F.lit(last_mi))
-             .select("partyid", "first_di_purchase", F.explode(F.sequence(lo, F.lit(last_mi))).alias("mi")))
+             .select("partyid", "first_di_purchase", F.sequence(lo, F.lit(last_mi)).alias("months")))
 
     win_type = latest.schema["win"].dataType
-    events = (counts.select("partyid", "mi", "n", F.lit(None).cast(win_type).alias("win"),
+    # Each party's months are sent as one row and spread out where its window is.
+    events = (counts.select("partyid", F.array("mi").alias("months"), "n", F.lit(None).cast(win_type).alias("win"),
                             F.lit(None).cast("timestamp_ntz").alias("first_di_purchase"))
-              .unionByName(latest.select("partyid", "mi", F.lit(0).cast("bigint").alias("n"), "win",
+              .unionByName(latest.select("partyid", F.array("mi").alias("months"), F.lit(0).cast("bigint").alias("n"), "win",
                                          F.lit(None).cast("timestamp_ntz").alias("first_di_purchase")))
-              .unionByName(spine.select("partyid", "mi", F.lit(None).cast("bigint").alias("n"),
-                                        F.lit(None).cast(win_type).alias("win"), "first_di_purchase")))
+              .unionByName(spine.select("partyid", "months", F.lit(None).cast("bigint").alias("n"),
+                                        F.lit(None).cast(win_type).alias("win"), "first_di_purchase"))
+              .repartition("partyid")
+              .select("partyid", F.explode("months").alias("mi"), "n", "win", "first_di_purchase"))
     w = Window.partitionBy("partyid").orderBy("mi")
     to_date = w.rangeBetween(Window.unboundedPreceding, 0)
     horizon = {k: F.coalesce(F.sum("n").over(w.rangeBetween(1, k)), F.lit(0)) for k in HORIZONS}
@@ -198,12 +203,12 @@ def spend_by_bucket(snapshots: DataFrame, fact: DataFrame) -> DataFrame:
     daily = (spend_lines(fact)
              .groupBy("partyid", F.to_date("completedate").alias("day"), "short", "major")
              .agg(F.sum("item_price").alias("spend")))
-    per_month = (_lookback(daily, ["partyid"])
-                 .groupBy("partyid", "date_predict", "short", "major", "bucket")
-                 .agg(F.sum("spend").alias("spend")))
-    spine = snapshots.select("idx", "partyid", "date_predict")
-    return (per_month.join(spine, ["partyid", "date_predict"], "inner")
-            .select("idx", "partyid", "short", "major", "bucket", F.col("spend").cast("decimal(28,2)").alias("spend")))
+    of_party = snapshots.groupBy("partyid").agg(F.collect_list(F.struct("idx", "date_predict")).alias("snapshots"))
+    fed = F.filter("snapshots", lambda s: F.datediff(s["date_predict"], F.col("day")).between(1, dates.LOOKBACK_MAX_DAYS))
+    return (daily.join(of_party, "partyid").select("partyid", "day", "short", "major", "spend", F.explode(fed).alias("snapshot"))
+            .groupBy("snapshot.idx", "partyid", "short", "major",
+                     dates.recency_bucket(F.datediff("snapshot.date_predict", "day")).alias("bucket"))
+            .agg(F.sum("spend").cast("decimal(28,2)").alias("spend")))
 
 
 def spend_column_name(short: Column, major: Column, bucket: Column) -> Column:
@@ -223,7 +228,7 @@ def spend_matrix(spend_long: DataFrame, names: list[str] | None = None) -> DataF
 def shop_buyers_by_bucket(fact: DataFrame, key: str = "shoppartyid") -> DataFrame:
     """Distinct buyers per (shop, month start, bucket), counted once per shop and month."""
     visits = (fact.where(F.col("partyid").isNotNull() & F.col(key).isNotNull())
-              .select(key, F.to_date("completedate").alias("day"), "partyid").distinct())
+              .select(key, F.to_date("completedate").alias("day"), "partyid").distinct().repartition(key, "partyid"))
     return (_lookback(visits, [key]).select(key, "date_predict", "bucket", "partyid").distinct()
             .groupBy(key, "date_predict")
             .agg(*[F.count(F.when(F.col("bucket") == b, 1)).alias(f"tech_{b}") for b in range(4)]))
@@ -278,9 +283,10 @@ def with_loyalty_of_year(snapshots: DataFrame, flags: DataFrame) -> DataFrame:
 
 def monthly_tables(fact: DataFrame, loyalty: DataFrame, as_of=DEFAULT_AS_OF, start=CALENDAR_START,
                    idx_offset: int = 0, since=None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Training, spend (wide) and headcount tables over one materialised set of snapshots."""
-    snaps = materialize(monthly_snapshots(fact, as_of, start, idx_offset, since))
-    training = with_loyalty(snaps, loyalty)
+    """Training, spend (wide) and headcount tables over one set of snapshots, which is stored with its ids."""
+    snaps = monthly_snapshots(fact, as_of, start, idx_offset, since)
+    flags = materialize(loyalty.select("shoppartyid", "loyalty"))
+    training = with_loyalty(snaps, bounded_broadcast(flags, MOST_SHOPS))
     spend = spend_matrix(spend_by_bucket(snaps, fact))
     headcount = shop_headcount(snaps, fact)
     return training, spend, headcount

@@ -282,10 +282,8 @@ def backfill_update_features(store: TableStore, fact: DataFrame, history: DataFr
                              updates: str = UPDATES) -> DataFrame:
     """Compute the update features of a stored training table (monthly or yearly), store them, and fill in its columns."""
     snaps = store.read(training).select("idx", "partyid", "date_predict")
-    features = materialize(devices.update_features(devices.snapshot_serials(snaps, fact),
-                                                   devices.release_updates(history)))
-    require_unique(features, ["idx"], "update feature")
-    store.overwrite(updates, features)
+    require_unique(snaps, ["idx"], "update feature")  # every snapshot gets one row
+    features = store.overwrite(updates, devices.update_features(devices.snapshot_serials(snaps, fact), devices.release_updates(history)))
     return publish_changes(store, training, lambda rows: update_training_features(rows, features),
                            list(monthly.UPDATE_FEATURE_COLUMNS))
 

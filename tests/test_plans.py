@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rebuy import jobs
 from rebuy.operators.relational import materialize
-from rebuy.plans import fact
+from rebuy.plans import fact, monthly
 from rebuy.sources.raw import load_sources
 from tests.conftest import as_bag
 
@@ -49,6 +49,17 @@ def test_lookups_do_not_send_the_sale_lines_again(spark, sf001):
     assert plan.index("HashAggregate") < re.search(r"Join", plan).start()
 
 
+def test_lookback_sends_days_not_months(spark, sf001):
+    plan = plan_text(jobs.spend_by_bucket(spark, sf001))
+    sent = re.findall(r"Exchange hashpartitioning\((.*)\)", plan)
+    assert sent and not any("date_predict" in keys or "bucket" in keys for keys in sent)
+
+
+def test_snapshot_months_spread_out_behind_the_last_shuffle(spark, sf001):
+    plan = plan_text(monthly.snapshot_rows(fact.order_fact(load_sources(spark, sf001))))
+    assert plan.index("Generate explode") < plan.index("Exchange")
+
+
 def test_every_party_of_a_key_gives_a_row(spark, sf001):
     """With an identity map that repeats its rows and names further parties, as joining it to every line would."""
     src = load_sources(spark, sf001)
