@@ -125,7 +125,8 @@ def replace_differences(store: TableStore, fresh: DataFrame, months: Iterable[st
     stored = store.read(FACT, months)
     content = [c for c in stored.columns if c != "idx"]
     sides = (stored.withColumn("side", F.lit("stored"))
-             .unionByName(fresh.select(*content, F.lit(None).cast("long").alias("idx"), F.lit("fresh").alias("side"))))
+             .unionByName(fresh.select(*content, F.lit(None).cast("long").alias("idx"), F.lit("fresh").alias("side")))
+             .repartition(*content))  # serves the numbering and the grouping
     repeat = F.row_number().over(Window.partitionBy(*content, "side").orderBy("idx"))
     both = (sides.withColumn("repeat", repeat).groupBy(*content, "repeat")
             .agg(F.max("idx").alias("idx"), F.bool_or(F.col("side") == "fresh").alias("wanted")))
