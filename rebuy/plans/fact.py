@@ -117,6 +117,8 @@ def sale_lines_valid(src: Sources, since: str = EARLIEST, keep: tuple[str, ...]
         buyers = with_lookups(buyers, src)
 
     orders_enriched = orders.join(buyers.withColumnRenamed("client_key", "bpn"), ["bpn", "custidclientguid"], "inner")
+    if details.isStreaming:  # every micro-batch reads the orders again
+        orders_enriched = materialize(orders_enriched)
     lines = (details
              .join(line_types, ["bpn", "line_guid"], "inner")
              .join(orders_enriched, ["bpn", "order_guid"], "inner")
