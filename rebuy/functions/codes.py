@@ -29,6 +29,11 @@ COUNTRIES = {"100": "Canada", "130": "U.S.", "387": "U.K."}
 # Customer type and position codes.
 SHOP_ACCOUNT, PERSON_ACCOUNT, OWNER_POSITION = 3, 4, 157
 
+# A GUID as the extracts write it.
+GUID = r"\A[0-9A-F]{8}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{12}\z"
+# So many bytes follow a text that is no such GUID, which makes it longer than a packed one.
+NOT_PACKED = 17
+
 
 def first_keyword_model(text: Column, keywords=MODEL_KEYWORDS, exact_code=ZEUS_CATALOGUE_CODE,
                         exact_model="ZEUS", default=DEFAULT_MODEL) -> Column:
@@ -87,3 +92,18 @@ def shop_owner(custtype: Column, position: Column) -> Column:
 
 def phone_without_hyphens(phone: Column) -> Column:
     return F.replace(phone, F.lit("-"), F.lit(""))
+
+
+def packed_id(text: Column) -> Column:
+    """A GUID as 16 bytes instead of 36, for joins that send many of them. Two texts are equal if their packed
+    forms are: any other text keeps its own bytes and gets longer than a packed GUID."""
+    return F.when(text.rlike(GUID), F.unhex(F.replace(text, F.lit("-"), F.lit("")))).otherwise(
+        F.concat(text.cast("binary"), F.lit(bytes(NOT_PACKED))))
+
+
+def id_text(packed: Column) -> Column:
+    """The text that ``packed_id`` was given."""
+    digits = F.hex(packed)
+    guid = F.concat_ws("-", *[F.substring(digits, at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
+    return F.when(F.octet_length(packed) == 16, guid).otherwise(
+        F.substring(packed, F.lit(1), F.octet_length(packed) - NOT_PACKED).cast("string"))

@@ -29,6 +29,8 @@ SALE_LINE_COLUMNS = ["bpn", "order_guid", "line_guid", "custidclientguid", "comp
                      "serialnumber", "listprice", "miscallowance", "linetypeid", "custtypeid", "positiontypeid",
                      "shopref", "birthdate", "callday", "shop_type_text", "line", "curr_item_price", "base_model",
                      "tier", "company"]
+# GUIDs among them, which the joins send packed.
+PACKED_COLUMNS = ("order_guid", "line_guid", "custidclientguid", "shopref")
 
 FACT_KEY_COLUMNS = ["bpn", "guid", "item_sku", "serialnumber_raw", "serialnumber_cut", "serialnumber_adj",
                     "completedate", "year", "month", "predict_quarter", "age", "callday", "shop_type", "shopguid",
@@ -36,6 +38,8 @@ FACT_KEY_COLUMNS = ["bpn", "guid", "item_sku", "serialnumber_raw", "serialnumber
                     "item_price", "base_model", "tier", "country"]
 FACT_COLUMNS = FACT_KEY_COLUMNS + ["first_purchase_year", "time_gap", "idx", "serialnumber_fuzzy", "partyid",
                                    "shoppartyid"]
+# Those that follow from the raw serial or the completion date, so they need not be sent.
+FOLLOWING_COLUMNS = ("serialnumber_cut", "serialnumber_adj", "year", "month", "predict_quarter")
 # What a buyer's keys say about each of its lines; a key can have several parties.
 BUYER_LOOKUPS = ("first_purchase_year", "parties", "shop_parties")
 
@@ -100,14 +104,14 @@ def sale_lines_valid(src: Sources, since: str = EARLIEST, keep: tuple[str, ...]
     orders = (src.order_headers
               .where((F.col("orderstatus") == COMPLETED_STATUS) & (F.col("ordertypeid") == SALE_ORDER_TYPE)
                      & (F.col("isdeleted") == 0) & (F.col("completedate") >= F.lit(since).cast("timestamp_ntz")))
-              .select(F.col("client_key").alias("bpn"), F.col("clientguid").alias("order_guid"),
-                      "custidclientguid", "completedate"))
+              .select(F.col("client_key").alias("bpn"), codes.packed_id(F.col("clientguid")).alias("order_guid"),
+                      codes.packed_id(F.col("custidclientguid")).alias("custidclientguid"), "completedate"))
     details = (src.order_details.where((F.col("isdeleted") == 0) & (F.col("quantity") > 0))
-               .select(F.col("client_key").alias("bpn"), F.col("clientguid").alias("line_guid"),
-                       F.col("orderidclientguid").alias("order_guid"), "partnumber", "serialnumber", "listprice",
-                       "miscallowance", "quantity"))
+               .select(F.col("client_key").alias("bpn"), codes.packed_id(F.col("clientguid")).alias("line_guid"),
+                       codes.packed_id(F.col("orderidclientguid")).alias("order_guid"), "partnumber", "serialnumber",
+                       "listprice", "miscallowance", "quantity"))
     line_types = (src.line_types.where((F.col("isdeleted") == 0) & F.col("linetypeid").isin(*codes.LINE_TYPES))
-                  .select(F.col("client_key").alias("bpn"), F.col("orderdetailid").alias("line_guid"), "linetypeid"))
+                  .select(F.col("client_key").alias("bpn"), codes.packed_id(F.col("orderdetailid")).alias("line_guid"), "linetypeid"))
     items = bounded_broadcast(
         src.item_catalog.where(~((F.col("item") == EXCLUDED_ITEM) & (F.col("curr_item_price") == EXCLUDED_PRICE)))
         .select(F.col("item").alias("partnumber"), "line", "curr_item_price", "base_model", "tier"))
@@ -115,6 +119,7 @@ def sale_lines_valid(src: Sources, since: str = EARLIEST, keep: tuple[str, ...]
     buyers = buyer_dimension(src)
     if set(keep) & set(BUYER_LOOKUPS):
         buyers = with_lookups(buyers, src)
+    buyers = buyers.withColumns({c: codes.packed_id(F.col(c)) for c in ("custidclientguid", "shopref")})
 
     orders_enriched = orders.join(buyers.withColumnRenamed("client_key", "bpn"), ["bpn", "custidclientguid"], "inner")
     if details.isStreaming:  # every micro-batch reads the orders again
@@ -124,7 +129,8 @@ def sale_lines_valid(src: Sources, since: str = EARLIEST, keep: tuple[str, ...]
              .join(orders_enriched, ["bpn", "order_guid"], "inner")
              .join(items, ["partnumber"], "inner")
              .join(franchises, ["bpn"], "left"))
-    return (lines.where(~F.col("placeholder")) if strict else lines).select(*SALE_LINE_COLUMNS, *keep)
+    return (lines.where(~F.col("placeholder")) if strict else lines).select(
+        *[codes.id_text(F.col(c)).alias(c) if c in PACKED_COLUMNS else F.col(c) for c in SALE_LINE_COLUMNS], *keep)
 
 
 def fact_key_columns(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -159,6 +165,13 @@ def fact_key_columns(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return lines.select(*[derived[k].alias(k) for k in FACT_KEY_COLUMNS], *keep)
 
 
+def with_following_columns(lines: DataFrame) -> DataFrame:
+    """Fact lines with ``FOLLOWING_COLUMNS``, from their raw serial and completion date."""
+    day = F.col("completedate")
+    return (serials.with_repaired_serials(lines)
+            .withColumns({"year": F.year(day), "month": F.month(day), "predict_quarter": F.quarter(day)}))
+
+
 def first_purchase_year(purchase_log: DataFrame) -> DataFrame:
     """Earliest UTC year per web-store user id (exact text). Partial aggregation
     collapses repeats before the shuffle."""
@@ -213,8 +226,10 @@ def order_fact(src: Sources, since: str = EARLIEST, idx_offset: int = 0, strict:
     """Build the order-line fact from ``since`` on, with ids above ``idx_offset``. ``strict`` leaves out all
     sales to cash and walk-in customers, which the standard rule mostly keeps."""
     # Sorting reads its input twice, first for the ranges, so the joins are stored.
-    lines = materialize(identified_lines(src, since, strict))
-    return dense_ids(lines, _id_order(FACT_KEY_COLUMNS), offset=idx_offset, expand=rows_of_lines,
+    lines = materialize(identified_lines(src, since, strict).drop(*FOLLOWING_COLUMNS))
+    # Columns that follow from others change neither the order nor which lines are equal.
+    order = [c for c in FACT_KEY_COLUMNS if c not in FOLLOWING_COLUMNS]
+    return dense_ids(lines, _id_order(order), offset=idx_offset, expand=lambda sent: rows_of_lines(with_following_columns(sent)),
                      then=_id_order(["partyid", "shoppartyid"])).select(*FACT_COLUMNS)
 
 

@@ -97,3 +97,14 @@ def test_epoch_micros_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [1615689000000000, 1615692600250001]
+
+
+def test_packed_ids_tell_all_texts_apart(spark):
+    """Ids made up for the test: a GUID takes 16 bytes, and whatever else stands in its place comes back as it was."""
+    guid = "3F6FE90F-D781-4113-83E2-40000000000A"
+    texts = [guid, guid.lower(), guid + "\n", guid.replace("-", ""), guid[:-1] + "G", "A" * 16, "", " ", "é", None]
+    packed = spark.createDataFrame([(t,) for t in texts], "id string").select("id", codes.packed_id(F.col("id")).alias("packed"))
+    rows = packed.select("id", "packed", codes.id_text(F.col("packed")).alias("text")).collect()
+    assert [r.text for r in rows] == texts
+    assert [r.id for r in rows if r.packed is not None and len(r.packed) == 16] == [guid]
+    assert len({bytes(r.packed) for r in rows if r.packed is not None}) == len(texts) - 1

@@ -60,6 +60,14 @@ def test_snapshot_months_spread_out_behind_the_last_shuffle(spark, sf001):
     assert plan.index("Generate explode") < plan.index("Exchange")
 
 
+def test_joins_send_packed_ids(spark, sf001):
+    """The GUIDs of orders, lines and buyers are sent as 16 bytes each, and become text again at the end."""
+    lines = fact.sale_lines_valid(load_sources(spark, sf001)).select("order_guid", "line_guid", "custidclientguid", "shopref")
+    plan = plan_text(lines)
+    above = plan[:plan.index("Join")]
+    assert above.count("concat_ws(-") == len(lines.columns) and plan.count("unhex(") >= 6
+
+
 def test_every_party_of_a_key_gives_a_row(spark, sf001):
     """With an identity map that repeats its rows and names further parties, as joining it to every line would."""
     src = load_sources(spark, sf001)
