@@ -217,12 +217,16 @@ def spend_column_name(short: Column, major: Column, bucket: Column) -> Column:
 
 def spend_matrix(spend_long: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Wide spend: idx, partyid, then one column per family_major_bucket (sorted), 0 when absent.
-    When the column names must be discovered, the long table is stored once so
-    discovery and the pivot read it instead of recomputing the lookback."""
-    if names is None:
-        spend_long = materialize(spend_long)
+    When the column names must be discovered, each snapshot's spend is stored once as a map by name. That
+    takes no shuffle after ``spend_by_bucket``, and neither discovery nor the columns need another."""
     named = spend_long.withColumn("name", spend_column_name(F.col("short"), F.col("major"), F.col("bucket")))
-    return pivot_sum(named, ["idx", "partyid"], "name", "spend", names=names, fill=0)
+    if names is not None:
+        return pivot_sum(named, ["idx", "partyid"], "name", "spend", names=names, fill=0)
+    kind = spend_long.schema["spend"].dataType
+    by_name = named.groupBy("idx", "partyid", "name").agg(F.sum("spend").cast(kind).alias("spend"))
+    stored = materialize(by_name.groupBy("idx", "partyid").agg(F.map_from_entries(F.collect_list(F.struct("name", "spend"))).alias("spends")))
+    found = sorted(r[0] for r in stored.select(F.explode(F.map_keys("spends"))).distinct().collect())
+    return stored.select("idx", "partyid", *[F.coalesce(F.try_element_at("spends", F.lit(n)), F.lit(0)).cast(kind).alias(n) for n in found])
 
 
 def shop_buyers_by_bucket(fact: DataFrame, key: str = "shoppartyid") -> DataFrame:

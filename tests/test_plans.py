@@ -68,6 +68,15 @@ def test_joins_send_packed_ids(spark, sf001):
     assert above.count("concat_ws(-") == len(lines.columns) and plan.count("unhex(") >= 6
 
 
+def test_discovered_spend_columns_need_no_shuffle(spark):
+    long = spark.createDataFrame([(1, 7, "TS", "AB", 0, 5), (1, 7, "TS", "AB", 3, 2), (2, 7, "PT", None, 0, 4), (2, 7, "PT", None, 0, 1)],
+                                 "idx long, partyid long, short string, major string, bucket int, spend int")
+    wide = monthly.spend_matrix(long.withColumn("spend", F.col("spend").cast("decimal(28,2)")))
+    assert wide.columns == ["idx", "partyid", "PT_0", "TS_AB_0", "TS_AB_3"]
+    assert [tuple(r) for r in wide.orderBy("idx").collect()] == [(1, 7, 0, 5, 2), (2, 7, 5, 0, 0)]
+    assert "Exchange" not in plan_text(wide)
+
+
 def test_every_party_of_a_key_gives_a_row(spark, sf001):
     """With an identity map that repeats its rows and names further parties, as joining it to every line would."""
     src = load_sources(spark, sf001)
