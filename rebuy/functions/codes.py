@@ -3,9 +3,10 @@ line types, countries, shop types, product codes and customer roles."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Device model keywords, in priority order: the first one contained in the
@@ -107,3 +108,13 @@ def id_text(packed: Column) -> Column:
     guid = F.concat_ws("-", *[F.substring(digits, at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
     return F.when(F.octet_length(packed) == 16, guid).otherwise(
         F.substring(packed, F.lit(1), F.octet_length(packed) - NOT_PACKED).cast("string"))
+
+
+def with_packed_ids(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """``df`` with these GUID columns packed."""
+    return df.withColumns({c: packed_id(F.col(c)) for c in columns})
+
+
+def with_id_texts(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """``df`` with these packed columns as text again."""
+    return df.withColumns({c: id_text(F.col(c)) for c in columns})

@@ -26,7 +26,8 @@ def _store(spark: SparkSession, root: str | None) -> TableStore:
 
 
 def _fact(spark, folder):
-    return fact_plan.order_fact(load_sources(spark, folder))
+    """The fact without ids, for jobs that read it several times."""
+    return fact_plan.stored_fact_rows(load_sources(spark, folder))
 
 
 def _fact_rows(spark, folder):
@@ -74,7 +75,7 @@ def first_purchase_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_parties(spark: SparkSession, folder: str) -> DataFrame:
     """Party ids of each fact row's customer and shop from the identity map."""
-    return _fact(spark, folder).select("idx", "bpn", "guid", "shopguid", "partyid", "shoppartyid")
+    return fact_plan.order_fact(load_sources(spark, folder)).select("idx", "bpn", "guid", "shopguid", "partyid", "shoppartyid")
 
 
 def order_fact_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -132,7 +133,7 @@ def monthly_features_build(spark: SparkSession, folder: str, root: str | None =
     """Rebuild the monthly training, spend and headcount tables; returns training."""
     src = load_sources(spark, folder)
     store = _store(spark, root)
-    f = fact_plan.order_fact(src)
+    f = fact_plan.stored_fact_rows(src)
     loyal = loyalty_plan.shop_loyalty(f, devices.installed_base(src.opportunity_list))
     return pipelines.build_monthly(store, f, loyal)
 
@@ -182,14 +183,14 @@ def installed_base_reload(spark: SparkSession, folder: str, root: str | None = N
 def shop_loyalty_reload(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Replace the loyal-shop table for the default year."""
     src = load_sources(spark, folder)
-    f = fact_plan.order_fact(src)
+    f = fact_plan.stored_fact_rows(src)
     return pipelines.reload_shop_loyalty(_store(spark, root), f, devices.installed_base(src.opportunity_list))
 
 
 def shop_loyalty_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Loyalty flags per shop for every year from 2015 to 2024."""
     src = load_sources(spark, folder)
-    return loyalty_plan.shop_loyalty_by_year(fact_plan.order_fact(src), devices.installed_base(src.opportunity_list))
+    return loyalty_plan.shop_loyalty_by_year(fact_plan.stored_fact_rows(src), devices.installed_base(src.opportunity_list))
 
 
 def release_updates_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +207,7 @@ def snapshot_serials(spark: SparkSession, folder: str) -> DataFrame:
 def update_features(spark: SparkSession, folder: str) -> DataFrame:
     """Update count, recency and span for the device behind each snapshot."""
     src = load_sources(spark, folder)
-    f = fact_plan.order_fact(src)
+    f = fact_plan.stored_fact_rows(src)
     s = monthly.monthly_snapshots(f)
     return devices.update_features(devices.snapshot_serials(s, f),
                                    devices.release_updates(devices.device_history(src.device_status)))
@@ -216,7 +217,7 @@ def update_features_backfill(spark: SparkSession, folder: str, root: str | None
     """Store update features and write them into the training table; returns its key and feature columns."""
     src = load_sources(spark, folder)
     store = _store(spark, root)
-    f = fact_plan.order_fact(src)
+    f = fact_plan.stored_fact_rows(src)
     loyal = loyalty_plan.shop_loyalty(f, devices.installed_base(src.opportunity_list))
     pipelines.build_monthly(store, f, loyal)
     out = pipelines.backfill_update_features(store, f, devices.device_history(src.device_status))
@@ -226,7 +227,7 @@ def update_features_backfill(spark: SparkSession, folder: str, root: str | None
 def coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows whose shop, loyalty or update lookups missed."""
     src = load_sources(spark, folder)
-    f = fact_plan.order_fact(src)
+    f = fact_plan.stored_fact_rows(src)
     s = monthly.monthly_snapshots(f)
     loyal = loyalty_plan.shop_loyalty(f, devices.installed_base(src.opportunity_list))
     feats = devices.update_features(devices.snapshot_serials(s, f),
@@ -259,7 +260,7 @@ def customer_tenure(spark: SparkSession, folder: str) -> DataFrame:
 def serial_match_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per year, device lines with a usable serial and how many device history and installed base know."""
     src = load_sources(spark, folder)
-    return reports.serial_match_rates(fact_plan.order_fact(src), devices.device_history(src.device_status),
+    return reports.serial_match_rates(fact_plan.stored_fact_rows(src), devices.device_history(src.device_status),
                                       devices.installed_base(src.opportunity_list))
 
 
@@ -335,7 +336,7 @@ def carried_negatives(spark: SparkSession, folder: str) -> DataFrame:
 def yearly_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly training table: one example per party and year with its prior device."""
     src = load_sources(spark, folder)
-    f = fact_plan.order_fact(src)
+    f = fact_plan.stored_fact_rows(src)
     loyal = loyalty_plan.shop_loyalty(f, devices.installed_base(src.opportunity_list))
     return yearly.yearly_training(yearly.yearly_candidates(f), f, loyal)
 
@@ -355,7 +356,7 @@ def yearly_spend_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def yearly_shop_headcount(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct buyers at each yearly example's shop in four 90-day buckets."""
     src = load_sources(spark, folder)
-    f = fact_plan.order_fact(src)
+    f = fact_plan.stored_fact_rows(src)
     loyal = loyalty_plan.shop_loyalty(f, devices.installed_base(src.opportunity_list))
     return yearly.yearly_headcount(yearly.yearly_training(yearly.yearly_candidates(f), f, loyal), f)
 
@@ -363,7 +364,7 @@ def yearly_shop_headcount(spark: SparkSession, folder: str) -> DataFrame:
 def yearly_features_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rebuild the yearly training, spend and headcount tables; returns training."""
     src = load_sources(spark, folder)
-    f = fact_plan.order_fact(src)
+    f = fact_plan.stored_fact_rows(src)
     loyal = loyalty_plan.shop_loyalty(f, devices.installed_base(src.opportunity_list))
     return yearly.build_yearly(_store(spark, root), f, loyal)
 
@@ -372,7 +373,7 @@ def _yearly_with_updates(spark: SparkSession, folder: str, root: str | None) ->
     """The stored yearly training table with its update features filled in, and the loyalty it was built with."""
     src = load_sources(spark, folder)
     store = _store(spark, root)
-    f = fact_plan.order_fact(src)
+    f = fact_plan.stored_fact_rows(src)
     loyal = materialize(loyalty_plan.shop_loyalty(f, devices.installed_base(src.opportunity_list)))
     yearly.build_yearly(store, f, loyal)
     history = devices.device_history(src.device_status)
@@ -394,7 +395,7 @@ def monthly_loyalty_backfill(spark: SparkSession, folder: str, root: str | None
     """Give each stored monthly snapshot the shop loyalty known at the start of its own year."""
     src = load_sources(spark, folder)
     store = _store(spark, root)
-    f, base = fact_plan.order_fact(src), materialize(devices.installed_base(src.opportunity_list))
+    f, base = fact_plan.stored_fact_rows(src), materialize(devices.installed_base(src.opportunity_list))
     pipelines.build_monthly(store, f, loyalty_plan.shop_loyalty(f, base))
     return pipelines.backfill_loyalty(store, f, base).select("idx", "partyid", "shoppartyid", "date_predict", "year_predict", "loyalty")
 
@@ -404,7 +405,7 @@ def monthly_loyalty_backfill(spark: SparkSession, folder: str, root: str | None
 def repurchase_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on earlier monthly snapshots, hold out a year, score all. Each snapshot has its own year's loyalty."""
     src = load_sources(spark, folder)
-    f, base = fact_plan.order_fact(src), materialize(devices.installed_base(src.opportunity_list))
+    f, base = fact_plan.stored_fact_rows(src), materialize(devices.installed_base(src.opportunity_list))
     known = loyalty_plan.shop_loyalty_as_known(f, base)
     training, spend, headcount = monthly.monthly_tables(f, known.where("loyalty_year IS NULL"))
     feats = devices.update_features(devices.snapshot_serials(training, f),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebuy.functions import codes, dates, serials
-from rebuy.operators.relational import bounded_broadcast, dense_ids, materialize
+from rebuy.operators.relational import bounded_broadcast, dense_ids, materialize, stored_distinct
 from rebuy.sources.raw import Sources
 
 # Order, line and account codes of a completed sale.
@@ -40,6 +40,8 @@ FACT_COLUMNS = FACT_KEY_COLUMNS + ["first_purchase_year", "time_gap", "idx", "se
                                    "shoppartyid"]
 # Those that follow from the raw serial or the completion date, so they need not be sent.
 FOLLOWING_COLUMNS = ("serialnumber_cut", "serialnumber_adj", "year", "month", "predict_quarter")
+# GUIDs of fact rows, which are packed wherever many rows are sent.
+FACT_GUIDS = ("guid", "shopguid")
 # What a buyer's keys say about each of its lines; a key can have several parties.
 BUYER_LOOKUPS = ("first_purchase_year", "parties", "shop_parties")
 
@@ -199,8 +201,12 @@ def identified_lines(src: Sources, since: str = EARLIEST, strict: bool = False)
 
 def rows_of_lines(lines: DataFrame) -> DataFrame:
     """Fact rows without ``idx``: each distinct line once for every pair of its buyer's and its shop's parties."""
-    rows = (lines.distinct()
-            .select(*FACT_KEY_COLUMNS, "first_purchase_year", "shop_parties", F.explode_outer("parties").alias("party"))
+    return rows_of_distinct_lines(lines.distinct())
+
+
+def rows_of_distinct_lines(lines: DataFrame) -> DataFrame:
+    """``rows_of_lines`` for lines without repeats."""
+    rows = (lines.select(*FACT_KEY_COLUMNS, "first_purchase_year", "shop_parties", F.explode_outer("parties").alias("party"))
             .select(*FACT_KEY_COLUMNS, "first_purchase_year", "party", F.explode_outer("shop_parties").alias("shop_party")))
     return rows.select(*FACT_KEY_COLUMNS, "first_purchase_year",
                        (F.col("year") - F.col("first_purchase_year")).cast("int").alias("time_gap"),
@@ -213,6 +219,13 @@ def fact_rows(src: Sources, since: str = EARLIEST, strict: bool = False) -> Data
     return rows_of_lines(identified_lines(src, since, strict))
 
 
+def stored_fact_rows(src: Sources, since: str = EARLIEST, strict: bool = False) -> DataFrame:
+    """``fact_rows`` with their lines stored, for jobs that read them several times. Nothing is sorted, and
+    hardly any line is sent again to drop the repeated ones."""
+    lines = stored_distinct(identified_lines(src, since, strict).drop(*FOLLOWING_COLUMNS))
+    return rows_of_distinct_lines(with_following_columns(lines))
+
+
 def _id_order(columns: list[str]) -> list[Column]:
     return [F.col(k).asc_nulls_first() for k in columns]
 
@@ -226,11 +239,13 @@ def order_fact(src: Sources, since: str = EARLIEST, idx_offset: int = 0, strict:
     """Build the order-line fact from ``since`` on, with ids above ``idx_offset``. ``strict`` leaves out all
     sales to cash and walk-in customers, which the standard rule mostly keeps."""
     # Sorting reads its input twice, first for the ranges, so the joins are stored.
-    lines = materialize(identified_lines(src, since, strict).drop(*FOLLOWING_COLUMNS))
+    lines = materialize(codes.with_packed_ids(identified_lines(src, since, strict).drop(*FOLLOWING_COLUMNS), FACT_GUIDS))
     # Columns that follow from others change neither the order nor which lines are equal.
     order = [c for c in FACT_KEY_COLUMNS if c not in FOLLOWING_COLUMNS]
-    return dense_ids(lines, _id_order(order), offset=idx_offset, expand=lambda sent: rows_of_lines(with_following_columns(sent)),
-                     then=_id_order(["partyid", "shoppartyid"])).select(*FACT_COLUMNS)
+    ranges = [(codes.id_text(F.col(c)) if c in FACT_GUIDS else F.col(c)).asc_nulls_first() for c in order]
+    expand = lambda sent: rows_of_lines(with_following_columns(codes.with_id_texts(sent, FACT_GUIDS)))
+    return dense_ids(lines, _id_order(order), offset=idx_offset, expand=expand, then=_id_order(["partyid", "shoppartyid"]),
+                     ranges=ranges).select(*FACT_COLUMNS)
 
 
 def corrected_serials(src: Sources, corrections: DataFrame, since: str = EARLIEST) -> DataFrame:

@@ -27,7 +27,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rebuy.functions import dates
+from rebuy.functions import codes, dates
 from rebuy.operators.relational import bounded_broadcast, dense_ids, materialize, pivot_sum
 
 CALENDAR_START = "2013-01-01"
@@ -37,6 +37,8 @@ HORIZONS = (3, 6, 12)
 MOST_SHOPS = 1_000_000
 # Product families whose non-device spend becomes features.
 SPEND_FAMILIES = ("TS", "PT", "HT", "ES", "DI")
+# GUIDs of snapshots, which are packed where all snapshots are sent.
+SNAPSHOT_GUIDS = ("guid", "shopguid")
 # Attributes copied from the latest device purchase before the snapshot, in tie-break order.
 LATEST_ATTRS = ["bpn", "guid", "shoppartyid", "shopguid", "country", "item_sku", "item_price", "base_model",
                 "completedate", "tier"]
@@ -141,9 +143,9 @@ def snapshot_rows(fact: DataFrame, as_of=DEFAULT_AS_OF, start=CALENDAR_START, si
 def monthly_snapshots(fact: DataFrame, as_of=DEFAULT_AS_OF, start=CALENDAR_START, idx_offset: int = 0,
                       since=None) -> DataFrame:
     """Snapshots with ``idx`` dense in (date_predict, partyid) order above ``idx_offset``."""
-    rows = snapshot_rows(fact, as_of, start, since)
+    rows = codes.with_packed_ids(snapshot_rows(fact, as_of, start, since), SNAPSHOT_GUIDS)
     numbered = dense_ids(rows, [F.col("date_predict"), F.col("partyid")], name="idx", offset=idx_offset)
-    return numbered.select(
+    return codes.with_id_texts(numbered, SNAPSHOT_GUIDS).select(
         "idx", "partyid", "bpn", "guid", "shoppartyid", "shopguid", "date_predict", "first_di_purchase",
         F.year("date_predict").alias("year_predict"), "country", "item_sku", "item_price", "base_model",
         "completedate", dates.day_gap(F.col("date_predict"), F.col("completedate")).alias("gap_day"), "tier",

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rebuy import jobs
+from rebuy.operators import relational
 from rebuy.operators.relational import materialize
 from rebuy.plans import fact, monthly
 from rebuy.sources.raw import load_sources
@@ -88,3 +89,22 @@ def test_every_party_of_a_key_gives_a_row(spark, sf001):
     assert as_bag(built.drop("idx").collect()) == as_bag(wanted.collect())
     order = [F.col(c).asc_nulls_first() for c in [*fact.FACT_KEY_COLUMNS, "partyid", "shoppartyid", "idx"]]
     assert [r.idx for r in built.orderBy(*order).select("idx").collect()] == list(range(1, built.count() + 1))
+
+
+def test_distinct_rows_are_stored_without_sending_them(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a", [1]), (1, "a", [1]), (1, "b", [1]), (None, None, None), (None, None, None), (2, "a", [])],
+                                 "x int, y string, z array<int>")
+    once = relational.stored_distinct(rows)
+    assert "Exchange hashpartitioning" not in plan_text(once)
+    assert as_bag(once.collect()) == as_bag(rows.distinct().collect())
+    monkeypatch.setattr(relational, "MOST_REPEATED", 1)
+    assert as_bag(relational.stored_distinct(rows).collect()) == as_bag(rows.distinct().collect())
+
+
+def test_features_read_the_fact_without_sorting_it(spark, sf001):
+    """Snapshots and features need no fact ids, so its lines are not sent to be numbered."""
+    src = load_sources(spark, sf001)
+    src = src.with_table("order_details", src.order_details.union(src.order_details))
+    stored = fact.stored_fact_rows(src)
+    assert "idx" not in stored.columns and "Exchange hashpartitioning" not in plan_text(stored)
+    assert as_bag(stored.collect()) == as_bag(fact.fact_rows(src).collect())
