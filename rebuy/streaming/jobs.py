@@ -1,8 +1,9 @@
 """Streaming versions of three batch jobs: latest device status, device sales
 per day and model, and each web-store user's first purchase year.
 
-Each keeps its aggregation state in the stream's checkpoint folder and delivers
-updated groups through a ``ChangelogSink``; the ``current_*`` readers give the
+Sales and first years keep their aggregation state in the stream's checkpoint folder and
+deliver updated groups through a ``ChangelogSink``. Merged status reports can be merged
+again, so their state is the stored log itself. The ``current_*`` readers give the
 result a batch job would give over everything received so far.
 """
 
@@ -35,13 +36,12 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 def stream_device_status(status_stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Merge status reports as they arrive (late ones included: merging is
     order-independent), then return the current latest status per device and release."""
-    run_until_caught_up(devices.merge_reports(status_stream), ChangelogSink(store, STATUS_LOG), checkpoint)
+    run_until_caught_up(status_stream, ChangelogSink(store, STATUS_LOG, devices.merge_reports), checkpoint)
     return current_device_status(store)
 
 
 def current_device_status(store: TableStore) -> DataFrame:
-    merged = current_values(store.read(STATUS_LOG), devices.HISTORY_KEYS)
-    return devices.latest_history(merged).select(*STATUS_COLUMNS)
+    return devices.latest_history(devices.merge_reports(store.read(STATUS_LOG))).select(*STATUS_COLUMNS)
 
 
 # ---- device sales ------------------------------------------------------------

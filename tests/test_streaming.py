@@ -12,6 +12,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from rebuy.plans import devices, fact
+from rebuy.sources.raw import SCHEMAS
 from rebuy.sources.store import TableStore
 from rebuy.streaming import jobs as streams
 from rebuy.streaming.changelog import ChangelogSink
@@ -70,3 +71,22 @@ def test_status_merge_is_order_independent(spark):
     remerged = devices.latest_history(devices.merge_reports(halves[0].unionByName(halves[1])))
     direct = devices.device_history(status)
     assert sorted(tuple(r) for r in remerged.collect()) == sorted(tuple(r) for r in direct.collect())
+
+
+def test_status_stream_keeps_its_log_only_and_resumes_to_the_batch_result(spark):
+    """The reports are made up for the test; some come late, some twice."""
+    base = tempfile.mkdtemp(prefix="rebuy-status-")
+    landing, checkpoint = os.path.join(base, "landing"), os.path.join(base, "checkpoint")
+    store = TableStore(spark, os.path.join(base, "warehouse"))
+    device = "414243313233444546343536"
+    rows = [(i, device, f"19.{2 + 2 * (i % 2)}.{i % 3}", f"2020-0{1 + i * 7 % 5}-10 00:00:00", str(i % 3), f"D{i % 9}") for i in range(24)]
+    reports = spark.createDataFrame([*rows, *rows[3:6]], "recordid long, deviceid string, bundlenumber string, "
+                                                         "bundleupdatedate string, subscribedstatus string, dealerid string")
+    status = reports.select(*[(F.col(f.name) if f.name in reports.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                              for f in SCHEMAS["device_status"].fields])
+    for part in range(2):
+        status.where(F.col("recordid") % 2 == part).coalesce(1).write.parquet(os.path.join(landing, f"part{part}"))
+        got = streams.stream_device_status(streams.read_stream(spark, landing + "/*", "device_status"), store, checkpoint)
+    expected = devices.device_history(status).select(*streams.STATUS_COLUMNS)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect())) and expected.count() == 2
+    assert len(store.tags(streams.STATUS_LOG)) == 2 and not os.path.exists(os.path.join(checkpoint, "state"))
