@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebuy.functions import codes, dates, serials
-from rebuy.operators.relational import bounded_broadcast, dense_ids, materialize, stored_distinct
+from rebuy.operators.relational import bounded_broadcast, dense_ids, materialize, named_rows, stored_distinct
 from rebuy.sources.raw import Sources
 
 # Order, line and account codes of a completed sale.
@@ -248,6 +248,26 @@ def order_fact(src: Sources, since: str = EARLIEST, idx_offset: int = 0, strict:
                      ranges=ranges).select(*FACT_COLUMNS)
 
 
+def narrowed(src: Sources, lines: DataFrame | None) -> Sources:
+    """``src`` with only the order details ``lines``, their types and their orders, so that joining few lines sends few
+    rows. Tables of which too much is named stay whole: the joins drop the rest."""
+    if lines is None:
+        return src
+    lines = materialize(lines)
+    types = named_rows(src.line_types, ["client_key", "orderdetailid"], lines.select("client_key", "clientguid"))
+    orders = named_rows(src.order_headers, ["client_key", "clientguid"], lines.select("client_key", "orderidclientguid"))
+    few = {"order_details": lines, "line_types": types, "order_headers": orders}
+    for name, rows in few.items():
+        src = src if rows is None else src.with_table(name, rows)
+    return src
+
+
+def recent_sources(src: Sources, since: str) -> Sources:
+    """``src`` narrowed to the lines of orders completed from ``since`` on."""
+    orders = src.order_headers.where(F.col("completedate") >= F.lit(since).cast("timestamp_ntz")).select("client_key", "clientguid")
+    return narrowed(src, named_rows(src.order_details, ["client_key", "orderidclientguid"], orders))
+
+
 def corrected_serials(src: Sources, corrections: DataFrame, since: str = EARLIEST) -> DataFrame:
     """What the corrections of order lines say about each fact row made from those lines:
     (fact_row, guess, contradictory), with the row's 25 descriptive columns as ``fact_row``.
@@ -257,6 +277,7 @@ def corrected_serials(src: Sources, corrections: DataFrame, since: str = EARLIES
     """
     by_line = corrections.select(F.col("client_key").alias("bpn"), F.col("orderdetailid").alias("line_guid"),
                                  "serialnumber_guess", "correcteddate").distinct()
+    src = narrowed(src, named_rows(src.order_details, ["client_key", "clientguid"], by_line.select("bpn", "line_guid")))
     lines = sale_lines_valid(src, since).join(by_line, ["bpn", "line_guid"])
     guess = F.col("serialnumber_guess")
     by_date = (fact_key_columns(lines, ("serialnumber_guess", "correcteddate"))
@@ -270,7 +291,15 @@ def corrected_serials(src: Sources, corrections: DataFrame, since: str = EARLIES
 
 def with_corrected_serials(fact: DataFrame, corrected: DataFrame) -> DataFrame:
     """The fact with ``serialnumber_fuzzy`` as ``corrected_serials`` says, or the cleaned serial
-    where that gives none; rows whose lines were never corrected keep theirs."""
+    where that gives none; rows whose lines were never corrected keep theirs, and few corrections leave them unsent."""
+    named = corrected.select("fact_row.*")
+    touched = named_rows(fact, FACT_KEY_COLUMNS, named)
+    if touched is not None:
+        return _joined_serials(touched, corrected).unionByName(named_rows(fact, FACT_KEY_COLUMNS, named, "left_anti"))
+    return _joined_serials(fact, corrected)
+
+
+def _joined_serials(fact: DataFrame, corrected: DataFrame) -> DataFrame:
     fixes = corrected.select("fact_row", F.col("guess").alias("__guess"))
     joined = fact.join(fixes, F.struct(*FACT_KEY_COLUMNS) == F.col("fact_row"), "left")
     final = F.when(F.col("fact_row").isNull(), F.col("serialnumber_fuzzy")).otherwise(

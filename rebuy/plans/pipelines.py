@@ -59,7 +59,7 @@ def _corrected(store: TableStore, src: Sources, fact: DataFrame, since: str = fa
     """``fact`` with the stored corrections to its order lines from ``since`` on."""
     if not store.exists(CORRECTIONS):
         return fact
-    return fact_plan.with_corrected_serials(fact, fact_plan.corrected_serials(src, store.read(CORRECTIONS), since))
+    return fact_plan.with_corrected_serials(fact, materialize(fact_plan.corrected_serials(src, store.read(CORRECTIONS), since)))
 
 
 def load_serial_corrections(store: TableStore, src: Sources, corrections: DataFrame) -> DataFrame:
@@ -155,6 +155,8 @@ def catch_up_orders(store: TableStore, src: Sources, changed_since) -> DataFrame
         return store.read(FACT)
     redone = src.with_table("order_headers", src.order_headers.where(month.isin(months)))
     fresh = fact_plan.fact_rows(redone, since=months[0])
+    if store.exists(CORRECTIONS):  # which read the rows twice
+        fresh = materialize(fresh)
     return replace_differences(store, _corrected(store, redone, fresh, months[0]), months)
 
 
@@ -172,6 +174,7 @@ def refresh_order_fact(store: TableStore, src: Sources, as_of) -> DataFrame:
     cutoff = previous_month_start(as_of)
     old = store.read(FACT)
     mark = _max_idx(old.where(F.col("completedate") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")))
+    src = fact_plan.recent_sources(src, cutoff.isoformat())
     fresh = fact_plan.order_fact(src, since=cutoff.isoformat(), idx_offset=mark)
     return store.replace_partitions_from(FACT, _corrected(store, src, fresh, cutoff.isoformat()), cutoff.isoformat())
 

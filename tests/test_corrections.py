@@ -9,9 +9,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from rebuy.operators import relational
+from rebuy.operators.relational import materialize
 from rebuy.plans import fact, pipelines
 from rebuy.sources.raw import SERIAL_CORRECTIONS, load_sources
 from rebuy.sources.store import TableStore
+from tests.conftest import as_bag
 
 EARLY, LATE = dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 9)
 
@@ -51,3 +54,22 @@ def test_corrections_stay_on_their_lines_when_ids_move(spark, sf001):
     fewer = src.with_table("order_headers", src.order_headers.where(F.col("clientguid") != first.order_guid))
     for _ in range(2):
         serials_are_right(pipelines.refresh_order_fact(store, fewer, "2024-01-15"))
+
+
+def test_refreshes_and_corrections_read_only_the_lines_they_concern(spark, sf001, monkeypatch):
+    src, since = load_sources(spark, sf001), "2023-12-01"
+    wanted = as_bag(fact.sale_lines_valid(src, since).collect())
+    recent = fact.recent_sources(src, since)
+    assert wanted and as_bag(fact.sale_lines_valid(recent, since).collect()) == wanted
+    for name in ("order_details", "line_types", "order_headers"):
+        assert 10 * recent.table(name).count() < src.table(name).count()
+
+    built = materialize(fact.fact_rows(src))
+    row = built.where("serialnumber_adj IS NOT NULL").select(F.struct(*fact.FACT_KEY_COLUMNS).alias("fact_row")).limit(1)
+    fixes = materialize(row.select("fact_row", F.lit("FIXED").alias("guess")))
+    touched = relational.named_rows(built, fact.FACT_KEY_COLUMNS, fixes.select("fact_row.*"))
+    assert 0 < 10 * touched.count() < built.count()
+    found = as_bag(fact.with_corrected_serials(built, fixes).collect())
+    monkeypatch.setattr(relational, "MOST_NAMED", 0)
+    assert as_bag(fact.with_corrected_serials(built, fixes).collect()) == found and "FIXED" in str(found)
+    assert as_bag(fact.sale_lines_valid(fact.recent_sources(src, since), since).collect()) == wanted
